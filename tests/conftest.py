@@ -60,7 +60,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return v
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
