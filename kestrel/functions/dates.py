@@ -20,7 +20,7 @@ def parse_date(c: Column, fmt: str = "yyyy-M-d", shape: str = r"^\d{4}-\d{1,2}-\
     and text of another shape give null."""
     c = c.cast("string")
     ok = c.rlike(shape) if shape else F.lit(True)
-    return F.when(ok, F.try_to_date(c, F.lit(fmt)))
+    return F.when(ok, F.try_to_date(c, fmt))
 
 
 def normalize_date(c: Column, in_fmt: str = "yyyy-M-d", out_fmt: str = "yyyy-MM-dd",

@@ -43,7 +43,8 @@ def _norm(v):
     import datetime
 
     import numpy as np
-    if v is None:
+    import pandas as pd
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
