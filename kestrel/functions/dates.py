@@ -102,3 +102,13 @@ def expand_hours(first: Column, last: Column) -> Column:
     hours = F.when(first.isNotNull() & last.isNotNull() & (first <= last), F.sequence(first, last))
     return F.transform(F.coalesce(hours, F.array().cast("array<int>")),
                        lambda h: F.format_string("%02d", h))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of day (0-23) of an instant in UTC, whatever the session time zone."""
+    return F.floor(F.pmod(F.unix_micros(ts), F.lit(86_400_000_000)) / 3_600_000_000).cast("int")

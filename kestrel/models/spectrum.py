@@ -82,3 +82,63 @@ def principal_components(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if vecs[k, c] < 0:
             vecs[:, c] = -vecs[:, c]
     return vals, vecs
+
+
+def fit_sparse_pca(entries: DataFrame, n_rows: int, k: int) -> dict:
+    """Principal components of standardized sparse rows.
+
+    ``entries`` are the training rows' nonzero ``(i, j, v)``; every one of
+    the ``n_rows`` rows counts, empty ones too. Columns are centred on their
+    mean and divided by their sample deviation (constant columns drop out),
+    so the covariance is ``(G - n mu mu^T) / ((n - 1) sigma sigma^T)`` with
+    ``G = A^T A`` summed on the cluster. Returns the columns kept, their
+    means and deviations, the top ``k`` eigenvalues and unit loadings
+    (largest entry of each positive).
+    """
+    stats = entries.groupBy("j").agg(F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("q"))
+    rows = sorted(stats.collect(), key=lambda r: r["j"])
+    n = float(n_rows)
+    cols, mu, sd = [], [], []
+    for r in rows:
+        m = r["s"] / n
+        var = (r["q"] - n * m * m) / (n - 1) if n > 1 else 0.0
+        if var > 0:
+            cols.append(r["j"])
+            mu.append(m)
+            sd.append(np.sqrt(var))
+    kept = entries.join(entries.sparkSession.createDataFrame([(c,) for c in cols], "j int"), "j", "left_semi")
+    dense, active = gram_dense(kept)
+    pos = {c: a for a, c in enumerate(active)}
+    g = np.zeros((len(cols), len(cols)))
+    idx = [pos.get(c) for c in cols]
+    for a, ia in enumerate(idx):
+        for b, ib in enumerate(idx):
+            if ia is not None and ib is not None:
+                g[a, b] = dense[ia, ib]
+    mu_a, sd_a = np.array(mu), np.array(sd)
+    cov = (g - n * np.outer(mu_a, mu_a)) / (n - 1) / np.outer(sd_a, sd_a)
+    vals, vecs = principal_components(cov)
+    k = min(k, len(cols))
+    return {"cols": cols, "mean": mu_a, "std": sd_a, "values": vals[:k], "loadings": vecs[:, :k]}
+
+
+def project_sparse(spark: SparkSession, entries: DataFrame, rows: DataFrame, pca: dict,
+                   key: str = "i") -> DataFrame:
+    """Scores of every row of ``rows`` (``key``) on the fitted components:
+    ``z . V = sum_j v_j V_j / sigma_j - sum_j mu_j V_j / sigma_j``. The
+    loadings table (kept columns x components, a bounded size) is broadcast
+    and joined to the nonzero entries; rows without entries get the offset."""
+    v = pca["loadings"] / pca["std"][:, None]
+    offset = -(pca["mean"][:, None] * v).sum(axis=0)
+    k = v.shape[1]
+    load = spark.createDataFrame(
+        [(int(c), [float(x) for x in v[a]]) for a, c in enumerate(pca["cols"])], "j int, w array<double>")
+    part = (entries.join(F.broadcast(load), "j")
+            .select(key, F.transform("w", lambda w: w * F.col("v")).alias("p")))
+    summed = part.groupBy(key).agg(
+        F.array(*[F.sum(F.col("p")[c]) for c in range(k)]).alias("p"))
+    base = F.array(*[F.lit(float(o)) for o in offset])
+    return (rows.join(summed, key, "left")
+            .select("*", F.when(F.col("p").isNull(), base)
+                    .otherwise(F.zip_with("p", base, lambda a, b: a + b)).alias("features"))
+            .drop("p"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import expand_hours
+from kestrel.functions.dates import expand_hours, utc_date, utc_hour
 from kestrel.operators import relational as R
 from kestrel.session import scratch_folder
 from kestrel.sources.periods import month_label, read_periods, write_by_period
@@ -64,7 +64,7 @@ def latest_feedback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_item_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users and clicks per item and UTC day."""
     log = _log(spark, data_dir, "item_id", "user_id", "clicks", "logged_at")
-    return (log.groupBy("item_id", F.to_date("logged_at").alias("day"))
+    return (log.groupBy("item_id", utc_date(F.col("logged_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
                  F.round(F.sum("clicks"), 9).alias("clicks")))
 
@@ -72,8 +72,8 @@ def daily_item_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour label from each user's first to last feedback hour of a day."""
     log = _log(spark, data_dir, "user_id", "logged_at")
-    span = log.groupBy("user_id", F.to_date("logged_at").alias("day")).agg(
-        F.min(F.hour("logged_at")).alias("a"), F.max(F.hour("logged_at")).alias("b"))
+    span = log.groupBy("user_id", utc_date(F.col("logged_at")).alias("day")).agg(
+        F.min(utc_hour(F.col("logged_at"))).alias("a"), F.max(utc_hour(F.col("logged_at"))).alias("b"))
     return span.select("user_id", "day", F.explode(expand_hours(F.col("a"), F.col("b"))).alias("hour"))
 
 

@@ -137,3 +137,25 @@ def spam_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     score_auc = C.auc(test)
     return C.hard_metrics(test).select(
         "rows", "accuracy", "precision", "label_auc", F.lit(score_auc).cast("double").alias("score_auc"))
+
+
+PCA_COMPONENTS = 100
+
+
+def spam_pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed TF-IDF message features (IDF from training rows), standardized
+    with training statistics and reduced to the top 100 principal components
+    of the training rows; one row per message with its split and scores."""
+    clean = _clean(spark, data_dir).withColumn("split", _split(F.col("y"), F.col("msg_id"))).persist()
+    counts = FE.term_counts(clean, "msg_id", "tokens")
+    train_ids = clean.filter(F.col("split") == "train").select("msg_id")
+    n_train = train_ids.count()
+    idf = FE.idf_weights(counts.join(train_ids, "msg_id", "left_semi"), "msg_id", n_train)
+    weights = (counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
+               .select(F.col("msg_id").alias("i"), F.col("bucket").alias("j"),
+                       (F.col("count") * F.coalesce("idf", F.log(F.lit(n_train + 1.0)))).alias("v")))
+    train_entries = weights.join(train_ids.withColumnRenamed("msg_id", "i"), "i", "left_semi")
+    pca = SP.fit_sparse_pca(train_entries, n_train, PCA_COMPONENTS)
+    docs = clean.select(F.col("msg_id").alias("i"), "split", "y")
+    out = SP.project_sparse(spark, weights, docs, pca)
+    return out.select(F.col("i").alias("msg_id"), "split", "y", "features")

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.dates import utc_date
+
 
 def month_label(ts: Column) -> Column:
-    """Unpadded ``year-month`` label of a timestamp or date."""
-    return F.concat_ws("-", F.year(ts).cast("string"), F.month(ts).cast("string"))
+    """Unpadded ``year-month`` label (UTC) of a timestamp."""
+    d = utc_date(ts)
+    return F.concat_ws("-", F.year(d).cast("string"), F.month(d).cast("string"))
 
 
 def month_labels(first: str, last: str) -> list[str]:
