@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.models.spectrum import covariance
+
 # A plain decimal number, optionally signed, optionally in exponent form.
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -74,22 +78,32 @@ def _with_vector(df: DataFrame, features: str) -> DataFrame:
 
 
 def fit_least_squares(train: DataFrame, features: str = "z", label: str = "label",
-                      l1: float = 0.0, l2: float = 0.0, iters: int = 1000):
+                      l1: float = 0.0, l2: float = 0.0, iters: int = 1000,
+                      n_features: int | None = None):
     """Linear regression with intercept minimizing
     ``1/(2n) sum (label - b - w.x)^2 + l1 |w|_1 + l2 / 2 |w|^2``.
 
-    Without an L1 term the normal equations are solved exactly; with one,
-    OWL-QN iterates. Returns ``(intercept, [w...])``.
+    Without an L1 term the normal equations are solved exactly from one
+    aggregation of first and second moments (a small p x p system). With
+    one, ``LinearRegression``'s OWL-QN iterates; its L1 term is on the scale
+    above (its L2 term is not, hence the exact path for ridge). Returns
+    ``(intercept, [w...])``.
     """
-    if l1 and l2:
-        reg, alpha = l1 + l2, l1 / (l1 + l2)
-    elif l1:
-        reg, alpha = l1, 1.0
-    else:
-        reg, alpha = l2, 0.0
+    if not l1:
+        p = n_features or len(train.select(features).first()[0])
+        both = train.select(F.concat(F.col(features), F.array(F.col(label))).alias("_v"))
+        cov, mean, n = covariance(both, "_v", p + 1)
+        scale = (n - 1) / n
+        szz, szy = cov[:p, :p] * scale, cov[:p, p] * scale
+        a = szz + l2 * np.eye(p)
+        w, *_ = np.linalg.lstsq(a, szy, rcond=None)
+        b = float(mean[p] - mean[:p] @ w)
+        return b, [float(x) for x in w]
+    reg, alpha = (l1 + l2, l1 / (l1 + l2)) if l2 else (l1, 1.0)
+    if l2:
+        raise ValueError("elastic net is not supported: the L2 part would be rescaled")
     lr = LinearRegression(featuresCol="_vec", labelCol=label, fitIntercept=True, standardization=False,
-                          regParam=reg, elasticNetParam=alpha, maxIter=iters, tol=1e-10,
-                          solver="normal" if alpha == 0.0 else "auto")
+                          regParam=reg, elasticNetParam=alpha, maxIter=iters, tol=1e-10)
     model = lr.fit(_with_vector(train, features))
     return float(model.intercept), [float(x) for x in model.coefficients]
 

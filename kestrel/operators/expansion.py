@@ -92,8 +92,12 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
 
     compact = compact.persist()
     deg = G.degrees(compact).persist()
-    stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("vol")).first()
+    stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("vol"),
+                    F.count(F.when(F.col("kind") == G.USER, 1)).alias("users")).first()
     n, vol = int(stats["n"]), float(stats["vol"] or 0.0)
+    if int(stats["users"]) < p.k or p.k >= n:
+        # No prefix can ever hold k users: no step can accept.
+        return _write_empty(spark, result_path, users_only, compact, deg)
 
     # Resume after the last written step, if any.
     step, r, r_rows = 0, None, None
@@ -127,15 +131,21 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
         r_rows = r.count()
         if r_rows == 0:
             break
+    if result is None:
+        return _write_empty(spark, result_path, users_only, compact, deg)
     compact.unpersist()
     deg.unpersist()
-    if result is None:
-        schema = USERS_RESULT_SCHEMA if users_only else RESULT_SCHEMA
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(result_path)
-        result = spark.read.parquet(result_path)
     return result
 
 
+def _write_empty(spark, result_path, users_only, *cached):
+    for df in cached:
+        df.unpersist()
+    schema = USERS_RESULT_SCHEMA if users_only else RESULT_SCHEMA
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(result_path)
+    return spark.read.parquet(result_path)
+
+
 def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
     size, ranked = accepted_prefix(q, s, n, vol, p)
     if size is None:
