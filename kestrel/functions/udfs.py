@@ -64,3 +64,16 @@ def average_sql(table: str, col: str, name: str = "merge_average", buckets: int
     return (f"SELECT {name}(s, n) AS average_{col} FROM ("
             f"SELECT sum({col}) AS s, count({col}) AS n FROM {table} "
             f"GROUP BY pmod(hash({key}), {buckets}))")
+
+
+def map_batches(df: DataFrame, setup: Callable[[], object],
+                fn: Callable[[object, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Zero or more output rows per input row, with a costly ``setup`` (a
+    model, a lexicon, a connection) done once per partition rather than per
+    row. ``fn(state, batch)`` maps one Arrow batch to a pandas frame of
+    ``schema``."""
+    def run(batches):
+        state = setup()
+        for batch in batches:
+            yield fn(state, batch)
+    return df.mapInPandas(run, schema)

@@ -124,6 +124,16 @@ def regression_metrics(scored: DataFrame, mean_label: float, label: str = "label
                     (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("sst"))).alias("r2")))
 
 
+def _num(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def dot_expr(vec: str, weights: list[float]) -> str:
+    """SQL text of ``vec . weights`` as plain arithmetic, so that it compiles
+    into the generated code of the stage (no lambda functions)."""
+    return "(" + " + ".join(f"{vec}[{k}] * {_num(w)}" for k, w in enumerate(weights)) + ")"
+
+
 def fit_logistic_gd(train: DataFrame, n: int, features: str = "z", target: str = "y",
                     steps: int = 100, reg: float = 0.001) -> tuple[float, list[float]]:
     """Logistic regression by full-batch gradient descent from zero with
@@ -131,14 +141,14 @@ def fit_logistic_gd(train: DataFrame, n: int, features: str = "z", target: str =
     One aggregation per step."""
     b, w = 0.0, [0.0] * n
     for t in range(1, steps + 1):
-        p = 1.0 / (1.0 + F.exp(-(F.lit(b) + dot(F.col(features), w))))
-        e = p - F.col(target)
-        r = train.agg(F.count(F.lit(1)).alias("m"), F.sum(e).alias("gb"),
-                      *[F.sum(e * F.col(features)[k]).alias(f"g{k}") for k in range(n)]).first()
-        m = r["m"] or 1
+        e = f"(1.0D / (1.0D + exp(-({_num(b)} + {dot_expr(features, w)}))) - {target})"
+        aggs = [F.expr("count(1)"), F.expr(f"sum({e})")]
+        aggs += [F.expr(f"sum({e} * {features}[{k}])") for k in range(n)]
+        r = train.agg(*aggs).first()
+        m = r[0] or 1
         step = 1.0 / math.sqrt(t)
-        gb = (r["gb"] or 0.0) / m
-        gw = [(r[f"g{k}"] or 0.0) / m + reg * w[k] for k in range(n)]
+        gb = (r[1] or 0.0) / m
+        gw = [(r[2 + k] or 0.0) / m + reg * w[k] for k in range(n)]
         b -= step * gb
         w = [w[k] - step * gw[k] for k in range(n)]
     return b, w
@@ -153,13 +163,13 @@ def fit_perceptron(points: DataFrame, n: int, features: str = "x", target: str =
     w = [1.0] * n
     out = []
     for epoch in range(1, max_epochs + 1):
-        y = F.col(target)
-        wrong = (y * dot(F.col(features), w)) <= 0
-        r = points.agg(F.sum(wrong.cast("long")).alias("k"),
-                       *[F.sum(F.when(wrong, y * F.col(features)[k]).otherwise(0.0)).alias(f"u{k}")
-                         for k in range(n)]).first()
-        k = int(r["k"] or 0)
-        w = [w[i] + (r[f"u{i}"] or 0.0) for i in range(n)]
+        wrong = f"({target} * {dot_expr(features, w)} <= 0)"
+        aggs = [F.expr(f"count_if({wrong})")]
+        aggs += [F.expr(f"sum(CASE WHEN {wrong} THEN {target} * {features}[{k}] ELSE 0.0D END)")
+                 for k in range(n)]
+        r = points.agg(*aggs).first()
+        k = int(r[0] or 0)
+        w = [w[i] + (r[1 + i] or 0.0) for i in range(n)]
         out.append((epoch, k, list(w), k == 0))
         if k == 0:
             break

@@ -54,7 +54,8 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
                     p: ExpansionParams) -> tuple[int | None, DataFrame]:
     """Run the sweep on one step's untruncated ``q`` (with degrees).
 
-    Returns the accepted prefix size (or None) and the ranked candidates.
+    Returns the accepted prefix size and the ranked candidates (cached;
+    the caller releases them), or ``(None, None)``.
     Only vertices whose rounded score reaches the mass threshold can end an
     accepted prefix, and every vertex ranked before them scores higher, so
     the ranking is computed over those vertices alone; their number is at
@@ -67,14 +68,17 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
     ranked = ranked_running_totals(
         cand, G.score_order(),
         {"volume": F.col("degree"),
-         "users": F.when(F.col("kind") == G.USER, 1).otherwise(0).cast("long")})
+         "users": F.when(F.col("kind") == G.USER, 1).otherwise(0).cast("long")}).persist()
     ok = ranked.filter(
         F.col("rank").between(lo, hi)
         & (F.col("users") >= p.k)
         & (F.col("volume") >= p.min_volume)
         & (F.col("volume") < F.lit(vol * 5.0 / 6.0)))
     size = ok.agg(F.min("rank")).first()[0]
-    return (int(size) if size is not None else None), ranked
+    if size is None:
+        ranked.unpersist()
+        return None, None
+    return int(size), ranked
 
 
 def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str,
@@ -165,4 +169,5 @@ def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
                        F.col("degree").cast("double").alias("degree"),
                        F.lit(step).cast("int").alias("step")))
     out.write.mode("overwrite").parquet(result_path)
+    ranked.unpersist()
     return spark.read.parquet(result_path)

@@ -53,3 +53,11 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 def first_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first n rows in a repeatable order (the order must be total)."""
     return top_k(df, order, n, "position")
+
+
+def sql(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the
+    given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -99,3 +99,26 @@ def test_holdout_split_is_repeatable_and_disjoint(spark):
     counts = {r[0]: r[1] for r in ids.groupBy("s").count().collect()}
     assert set(counts) == {"train", "test"} and sum(counts.values()) == 10000
     assert 1700 < counts["test"] < 2300
+
+
+def test_map_batches_sets_up_once_per_partition(spark):
+    import pandas as pd
+
+    from kestrel.functions.udfs import map_batches
+    df = spark.range(100).repartition(4).selectExpr("id", "concat('w', id % 3) AS word")
+
+    def setup():
+        return {"w0": "zero", "w1": "one"}
+
+    def fn(lex, batch: pd.DataFrame) -> pd.DataFrame:
+        out = batch[batch["word"].isin(lex)]
+        return pd.DataFrame({"id": out["id"], "lemma": out["word"].map(lex)})
+    got = map_batches(df, setup, fn, "id long, lemma string").collect()
+    assert len(got) == 67 and {r["lemma"] for r in got} == {"zero", "one"}
+
+
+def test_sql_over_named_frames(spark):
+    from kestrel.operators.relational import sql
+    a = spark.createDataFrame([(1, 10.0), (2, None)], "k int, v double")
+    out = sql(spark, "SELECT count(*) AS n, avg(v) AS m FROM a_view WHERE k > 0", a_view=a).first()
+    assert (out["n"], out["m"]) == (2, 10.0)

@@ -94,3 +94,17 @@ def test_gzip_and_sequence_file_round_trips(spark):
     seq = ingest.sequence_file_roundtrip(spark, data_dir())
     staff = spark.read.parquet(f"{data_dir()}/staff.parquet").select("staff_id", "name")
     assert sorted(map(tuple, seq.collect())) == sorted(map(tuple, staff.collect()))
+
+
+def test_delimited_and_edge_lists(spark, tmp_path):
+    from kestrel.sources.delimited import read_delimited, read_edges
+    # Made-up files: a name list with blanks after commas, and two edge lists.
+    (tmp_path / "people.txt").write_text("Ann, 30\nBob,19\n")
+    got = read_delimited(spark, str(tmp_path / "people.txt"), ",", "name string, age string").collect()
+    assert [tuple(r) for r in got] == [("Ann", "30"), ("Bob", "19")]
+    (tmp_path / "e1").write_text("1 4\n1 5\n2 4\n")
+    e = read_edges(spark, str(tmp_path / "e1"), " ", id_base=1).orderBy("item_id", "user_id").collect()
+    assert [tuple(r) for r in e] == [(0, 3, 1.0), (0, 4, 1.0), (1, 3, 1.0)]
+    (tmp_path / "e2").write_text("1,7,x\n2,8,y\n")
+    e2 = read_edges(spark, str(tmp_path / "e2"), ",", extra_fields=1).orderBy("item_id").collect()
+    assert [tuple(r) for r in e2] == [(1, 7, 1.0), (2, 8, 1.0)]
