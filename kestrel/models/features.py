@@ -31,9 +31,10 @@ def term_counts(docs: DataFrame, doc: str, tokens: str, buckets: int = BUCKETS)
 
 
 def idf_weights(counts: DataFrame, doc: str, n_docs: int | Column) -> DataFrame:
-    """``(bucket, df, idf)`` from term counts; ``n_docs`` is N."""
+    """``(bucket, df, idf)`` from term counts (one row per document and
+    bucket, as :func:`term_counts` gives); ``n_docs`` is N."""
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
-    return (counts.groupBy("bucket").agg(F.count_distinct(doc).alias("df"))
+    return (counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
             .select("bucket", "df", F.log((n + 1) / (F.col("df") + 1)).alias("idf")))
 
 

@@ -10,8 +10,9 @@ tried in order; the first prefix with at least k users, total degree in
 is accepted and its first k vertices are the audience.
 
 Every step's q is written under a state folder in the shared checkpoint
-root; reading it back cuts the lineage, and a restarted run resumes after
-the last step that was written. Only scalars (counts, the accepted prefix
+root (each attempt in its own folder, so nothing is overwritten); reading
+it back cuts the lineage, and a restarted run resumes after the last step
+that was committed. Only scalars (counts, the accepted prefix
 size) reach the driver.
 """
 
@@ -83,19 +84,20 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
 
 def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str,
            users_only: bool = False) -> DataFrame:
-    """Run the expansion and return the audience, read back from
-    ``state_dir/result``.
+    """Run the expansion on compact edges ``(item_id, user_id, w)`` and
+    return the audience, read back from ``state_dir/result``.
 
     Columns: ``rank, kind, vertex_id, score, degree, step``; with
     ``users_only`` the prefix's first k users, ranked among users:
     ``rank, user_id, score, degree, step``.
     """
     result_path = f"{state_dir}/result"
-    if fs.is_complete(spark, result_path):
-        return spark.read.parquet(result_path)
+    done = fs.committed_attempt(spark, result_path)
+    if done:
+        return spark.read.parquet(done)
 
-    compact = compact.persist()
     deg = G.degrees(compact).persist()
+    compact = G.annotate(compact, deg).persist()
     stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("vol"),
                     F.count(F.when(F.col("kind") == G.USER, 1)).alias("users")).first()
     n, vol = int(stats["n"]), float(stats["vol"] or 0.0)
@@ -106,17 +108,18 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     # Resume after the last written step, if any.
     step, r, r_rows = 0, None, None
     for t in range(p.steps, 0, -1):
-        if fs.is_complete(spark, f"{state_dir}/q/step={t}"):
+        last = fs.committed_attempt(spark, f"{state_dir}/q/step={t}")
+        if last:
             step = t
             break
     if step == 0:
         r = G.seed_vector(deg, list(p.seeds))
         r_rows = len(p.seeds)
     else:
-        r = G.truncate(spark.read.parquet(f"{state_dir}/q/step={step}"), p.epsilon)
+        q = spark.read.parquet(last)
+        r = G.truncate(q, p.epsilon)
         r_rows = r.count()
         # The sweep of the last written step may not have run yet.
-        q = spark.read.parquet(f"{state_dir}/q/step={step}")
         found = _sweep_and_write(spark, q, q.count(), n, vol, p, step, users_only, result_path)
         if found is not None:
             return found
@@ -124,8 +127,8 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     result = None
     while step < p.steps:
         step += 1
-        path = f"{state_dir}/q/step={step}"
-        G.lazy_step(r, compact, deg, r_rows).write.mode("overwrite").parquet(path)
+        path = fs.new_attempt(f"{state_dir}/q/step={step}")
+        G.lazy_step(r, compact, r_rows).write.parquet(path)
         q = spark.read.parquet(path)
         s = q.count()
         result = _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path)
@@ -146,8 +149,9 @@ def _write_empty(spark, result_path, users_only, *cached):
     for df in cached:
         df.unpersist()
     schema = USERS_RESULT_SCHEMA if users_only else RESULT_SCHEMA
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(result_path)
-    return spark.read.parquet(result_path)
+    path = fs.new_attempt(result_path)
+    spark.createDataFrame([], schema).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
@@ -168,6 +172,7 @@ def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
                        F.col("score_r").alias("score"),
                        F.col("degree").cast("double").alias("degree"),
                        F.lit(step).cast("int").alias("step")))
-    out.write.mode("overwrite").parquet(result_path)
+    path = fs.new_attempt(result_path)
+    out.write.parquet(path)
     ranked.unpersist()
-    return spark.read.parquet(result_path)
+    return spark.read.parquet(path)

@@ -8,12 +8,13 @@ symmetric adjacency matrix A, degrees, the lazy transition matrix
 ``M = (A D^-1 + I) / 2`` and walk vectors ``(kind, vertex_id, mass)`` are all
 DataFrames. Zeros are never stored.
 
-A walk step is two joins of the mass vector with the compact edges (items
-spread to users, users to items) and one keyed sum. When the vector's row
-count is known to be small it is broadcast, so the edge table is streamed
-without any shuffle; beyond that it is a shuffle join, where adaptive
-execution splits hot items (one seed item may own a large share of all
-edges) across tasks.
+A walk step is two joins of the mass vector with the edges (items spread
+to users, users to items) and one keyed sum. The edges carry both endpoint
+degrees (``annotate``), so a step never joins the degree table. When the
+vector's counted size is under a fixed bound it is broadcast and the edge
+table is streamed without any shuffle; beyond that it is a shuffle join,
+where adaptive execution splits hot items (one item may own a large share
+of all edges) across tasks.
 """
 
 from __future__ import annotations
@@ -81,20 +82,29 @@ def volume(deg: DataFrame) -> Column:
     return F.sum(deg["degree"])
 
 
-def transition_matrix(compact: DataFrame, deg: DataFrame) -> DataFrame:
-    """Lazy walk matrix ``M = (A D^-1 + I) / 2`` as
-    ``(row_kind, row_id, col_kind, col_id, value)``; every column sums to 1."""
+def annotate(compact: DataFrame, deg: DataFrame) -> DataFrame:
+    """Compact edges with both endpoint degrees:
+    ``(item_id, user_id, w, d_item, d_user)``. Built once per graph, so that
+    walk steps carry target degrees along and never re-join the degree
+    table. The degree side has one row per vertex; a hot item's many edge
+    rows are split across tasks by adaptive skew-join handling."""
     item_deg = deg.filter(F.col("kind") == ITEM).select(
         F.col("vertex_id").alias("item_id"), F.col("degree").alias("d_item"))
     user_deg = deg.filter(F.col("kind") == USER).select(
         F.col("vertex_id").alias("user_id"), F.col("degree").alias("d_user"))
-    e = compact.join(item_deg, "item_id").join(user_deg, "user_id")
-    to_item_row = e.select(F.lit(ITEM).alias("row_kind"), F.col("item_id").alias("row_id"),
-                           F.lit(USER).alias("col_kind"), F.col("user_id").alias("col_id"),
-                           (F.col("w") / (2 * F.col("d_user"))).alias("value"))
-    to_user_row = e.select(F.lit(USER).alias("row_kind"), F.col("user_id").alias("row_id"),
-                           F.lit(ITEM).alias("col_kind"), F.col("item_id").alias("col_id"),
-                           (F.col("w") / (2 * F.col("d_item"))).alias("value"))
+    return compact.join(item_deg, "item_id").join(user_deg, "user_id")
+
+
+def transition_matrix(edges: DataFrame, deg: DataFrame) -> DataFrame:
+    """Lazy walk matrix ``M = (A D^-1 + I) / 2`` as
+    ``(row_kind, row_id, col_kind, col_id, value)`` from annotated edges;
+    every column sums to 1."""
+    to_item_row = edges.select(F.lit(ITEM).alias("row_kind"), F.col("item_id").alias("row_id"),
+                               F.lit(USER).alias("col_kind"), F.col("user_id").alias("col_id"),
+                               (F.col("w") / (2 * F.col("d_user"))).alias("value"))
+    to_user_row = edges.select(F.lit(USER).alias("row_kind"), F.col("user_id").alias("row_id"),
+                               F.lit(ITEM).alias("col_kind"), F.col("item_id").alias("col_id"),
+                               (F.col("w") / (2 * F.col("d_item"))).alias("value"))
     diag = deg.select(F.col("kind").alias("row_kind"), F.col("vertex_id").alias("row_id"),
                       F.col("kind").alias("col_kind"), F.col("vertex_id").alias("col_id"),
                       F.lit(0.5).alias("value"))
@@ -112,39 +122,42 @@ def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
 
-def spread(mass: DataFrame, compact: DataFrame, rows: int | None = None,
-           value: Column | None = None) -> DataFrame:
+def spread(mass: DataFrame, edges: DataFrame, rows: int | None = None,
+           value: Column | None = None, with_degree: bool = False) -> DataFrame:
     """Push ``value`` (default ``mass``) of each vertex along its edges,
-    scaled by edge weight: ``(kind, vertex_id, c)`` contributions, unsummed.
+    scaled by edge weight: ``(kind, vertex_id, c)`` contributions, unsummed;
+    with ``with_degree`` (annotated edges) also the target's ``degree``.
 
     ``rows`` is the known row count of ``mass``; it decides the broadcast.
     """
     value = F.col("mass") if value is None else value
     src = mass.select("kind", "vertex_id", value.alias("p")).filter(F.col("p") != 0)
     small = _maybe_broadcast(src, rows)
-    from_items = (compact.join(small.filter(F.col("kind") == ITEM)
-                               .select(F.col("vertex_id").alias("item_id"), "p"), "item_id")
+    to_user = [F.col("d_user").alias("degree")] if with_degree else []
+    to_item = [F.col("d_item").alias("degree")] if with_degree else []
+    from_items = (edges.join(small.filter(F.col("kind") == ITEM)
+                             .select(F.col("vertex_id").alias("item_id"), "p"), "item_id")
                   .select(F.lit(USER).alias("kind"), F.col("user_id").alias("vertex_id"),
-                          (F.col("w") * F.col("p")).alias("c")))
-    from_users = (compact.join(small.filter(F.col("kind") == USER)
-                               .select(F.col("vertex_id").alias("user_id"), "p"), "user_id")
+                          (F.col("w") * F.col("p")).alias("c"), *to_user))
+    from_users = (edges.join(small.filter(F.col("kind") == USER)
+                             .select(F.col("vertex_id").alias("user_id"), "p"), "user_id")
                   .select(F.lit(ITEM).alias("kind"), F.col("item_id").alias("vertex_id"),
-                          (F.col("w") * F.col("p")).alias("c")))
+                          (F.col("w") * F.col("p")).alias("c"), *to_item))
     return from_items.unionByName(from_users)
 
 
-def lazy_step(mass: DataFrame, compact: DataFrame, deg: DataFrame,
-              rows: int | None = None) -> DataFrame:
+def lazy_step(mass: DataFrame, edges: DataFrame, rows: int | None = None) -> DataFrame:
     """One lazy walk step ``q = M r``:
     ``q(v) = r(v)/2 + sum_x A(v, x) r(x) / (2 d(x))``.
 
-    ``mass`` is ``(kind, vertex_id, mass, degree)``; so is the result, which
-    holds the vertices with nonzero ``q``.
-    """
-    moved = spread(mass, compact, rows, F.col("mass") / (2 * F.col("degree")))
-    stay = mass.select("kind", "vertex_id", (F.col("mass") / 2).alias("c"))
-    q = moved.unionByName(stay).groupBy(*KEY).agg(F.sum("c").alias("mass"))
-    return q.filter(F.col("mass") != 0).join(deg, KEY)
+    ``mass`` is ``(kind, vertex_id, mass, degree)`` and ``edges`` are
+    annotated edges; the result has the same columns and holds the vertices
+    with nonzero ``q``. One shuffle: the keyed sum (partially combined
+    before it)."""
+    moved = spread(mass, edges, rows, F.col("mass") / (2 * F.col("degree")), with_degree=True)
+    stay = mass.select("kind", "vertex_id", (F.col("mass") / 2).alias("c"), "degree")
+    q = moved.unionByName(stay).groupBy(*KEY).agg(F.sum("c").alias("mass"), F.max("degree").alias("degree"))
+    return q.filter(F.col("mass") != 0)
 
 
 def walk_count_step(walks: DataFrame, compact: DataFrame, rows: int | None = None) -> DataFrame:

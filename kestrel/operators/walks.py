@@ -28,9 +28,10 @@ def iterate(spark: SparkSession, state_dir: str, start: DataFrame, start_rows: i
     vec, rows = start, start_rows
     paths = []
     for t in range(1, steps + 1):
-        path = f"{state_dir}/step={t}"
-        if not fs.is_complete(spark, path):
-            step(vec, rows).write.mode("overwrite").parquet(path)
+        path = fs.committed_attempt(spark, f"{state_dir}/step={t}")
+        if path is None:
+            path = fs.new_attempt(f"{state_dir}/step={t}")
+            step(vec, rows).write.parquet(path)
         paths.append(path)
         out = spark.read.parquet(path)
         vec = keep(out) if keep else out

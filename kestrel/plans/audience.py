@@ -72,11 +72,11 @@ def _walk_output(df: DataFrame, value: str) -> DataFrame:
 def lazy_walk_propagation(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Seed mass spread by ``M = (A D^-1 + I) / 2`` for three untruncated steps."""
     log, compact = _unit_graph(spark, data_dir)
-    compact = compact.persist()
     deg = G.degrees(compact).persist()
+    edges = G.annotate(compact, deg).persist()
     state = state_folder(spark, "lazy_walk_propagation", input_signature(log), steps)
     out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
-                  lambda r, n: G.lazy_step(r, compact, deg, n), steps)
+                  lambda r, n: G.lazy_step(r, edges, n), steps)
     return _walk_output(out, "mass")
 
 
@@ -85,11 +85,11 @@ def truncated_walk_mass(spark: SparkSession, data_dir: str, steps: int = 3,
     """The lazy walk, keeping after each step only mass of at least
     ``degree * epsilon``; reports the kept mass."""
     log, compact = _unit_graph(spark, data_dir)
-    compact = compact.persist()
     deg = G.degrees(compact).persist()
+    edges = G.annotate(compact, deg).persist()
     state = state_folder(spark, "truncated_walk_mass", input_signature(log), steps, epsilon)
     out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
-                  lambda r, n: G.truncate(G.lazy_step(r, compact, deg, n), epsilon), steps)
+                  lambda r, n: G.truncate(G.lazy_step(r, edges, n), epsilon), steps)
     return _walk_output(out, "mass")
 
 
@@ -108,7 +108,7 @@ def walk_count_propagation(spark: SparkSession, data_dir: str, steps: int = 19)
 def _one_step(spark, data_dir):
     _, compact = _unit_graph(spark, data_dir)
     deg = G.degrees(compact)
-    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), compact, deg, len(SEED_ITEMS))
+    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), G.annotate(compact, deg), len(SEED_ITEMS))
     return deg, G.with_score(q)
 
 
@@ -178,7 +178,8 @@ def graph_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``M = (A D^-1 + I) / 2`` as coordinate rows."""
     _, compact = _unit_graph(spark, data_dir)
-    m = G.transition_matrix(compact, G.degrees(compact))
+    deg = G.degrees(compact)
+    m = G.transition_matrix(G.annotate(compact, deg), deg)
     return m.withColumn("value", _round(F.col("value")))
 
 

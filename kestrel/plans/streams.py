@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.session import state_folder
 from kestrel.sources.tables import input_signature, read_table
-from kestrel.streaming.counts import clicks_by_item, run_complete, stream_files, word_counts
+from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     state = state_folder(spark, "streaming_word_count", input_signature(read_table(spark, data_dir, "messages")))
     lines = stream_files(spark, data_dir, name_glob="messages.parquet").select(F.col("line").alias("value"))
     run_complete(word_counts(lines), f"{state}/result", f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/result")
+    out = latest_result(spark, f"{state}/result")
+    return out if out is not None else spark.createDataFrame([], "word string, count bigint")
 
 
 def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,5 +27,7 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
                          input_signature(read_table(spark, data_dir, "feedback_log")))
     log = stream_files(spark, data_dir, name_glob="feedback_log.parquet").select("item_id", "clicks", "logged_at")
     run_complete(clicks_by_item(log), f"{state}/result", f"{state}/checkpoint")
-    out = spark.read.parquet(f"{state}/result")
+    out = latest_result(spark, f"{state}/result")
+    if out is None:
+        out = spark.createDataFrame([], "item_id bigint, rows bigint, clicks double, last_seen timestamp")
     return out.select("item_id", "rows", F.round("clicks", 9).alias("clicks"), "last_seen")

@@ -36,7 +36,7 @@ def export_search_index(spark: SparkSession, root: str, key: str, prefix: str, c
     src = spark.read.parquet(root)
     index = F.concat(F.lit(f"{prefix}_"), F.col(key).cast("string"))
     lines = bulk_lines(src, index, columns, routing)
-    lines.repartition("index").write.partitionBy("index").text(out)
+    lines.hint("rebalance", "index").write.partitionBy("index").text(out)
 
 
 def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -53,8 +53,9 @@ def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, root: str, key: str) -> None:
-    """Parquet in ``key=value`` folders, rows clustered by key first."""
-    df.repartition(key).write.partitionBy(key).parquet(root)
+    """Parquet in ``key=value`` folders. Rows are rebalanced by key first:
+    few files per folder, and a hot key is split over several tasks."""
+    df.hint("rebalance", key).write.partitionBy(key).parquet(root)
 
 
 def audit_partitions(spark: SparkSession, root: str, key: str) -> DataFrame:

@@ -29,3 +29,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` committed (``_SUCCESS`` present)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh ``run-<id>`` subfolder of ``folder`` for one write attempt.
+    Writing each attempt to its own folder means nothing is ever
+    overwritten or deleted; readers take a committed attempt."""
+    import uuid
+    return f"{folder.rstrip('/')}/run-{uuid.uuid4().hex[:16]}"
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A committed (``_SUCCESS``) ``run-*`` subfolder of ``folder``, or None.
+    When several exist (a retried write) they hold the same rows; the first
+    by name is taken."""
+    for name in sorted(list_names(spark, folder)):
+        if name.startswith("run-") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None

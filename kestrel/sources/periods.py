@@ -37,9 +37,11 @@ def month_labels(first: str, last: str) -> list[str]:
 def write_by_period(df: DataFrame, root: str, key: str, mode: str = "error") -> None:
     """Write ``df`` as Parquet into one ``key=label`` folder per label.
 
-    Rows are first clustered by the key so that each folder gets few files.
+    Rows are rebalanced by the key first, so each folder gets few files,
+    while adaptive execution splits a hot label over several tasks instead
+    of sending all its rows to one.
     """
-    df.repartition(key).write.mode(mode).partitionBy(key).parquet(root)
+    df.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(root)
 
 
 def read_periods(spark: SparkSession, root: str, key: str, first: str, last: str,

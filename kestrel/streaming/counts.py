@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.sources.fs import committed_attempt, list_names, new_attempt
+
 
 def stream_files(spark: SparkSession, folder: str, fmt: str = "parquet", name_glob: str | None = None,
                  schema: T.StructType | None = None, max_files: int = 1) -> DataFrame:
@@ -52,7 +54,9 @@ def run_complete(result: DataFrame, out: str, checkpoint: str, name: str | None
     result to ``out`` on every trigger, until the available input is done
     (or forever when ``available_now`` is False)."""
     def emit(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        # Each trigger's complete result goes to its own folder; nothing is
+        # overwritten, and a retried trigger writes a second, equal attempt.
+        batch.write.parquet(new_attempt(f"{out}/epoch={epoch:012d}"))
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
@@ -62,3 +66,13 @@ def run_complete(result: DataFrame, out: str, checkpoint: str, name: str | None
     query = writer.start()
     if available_now:
         query.awaitTermination()
+
+
+def latest_result(spark: SparkSession, out: str) -> DataFrame | None:
+    """The complete result of the last committed trigger under ``out``."""
+    for name in sorted(list_names(spark, out), reverse=True):
+        if name.startswith("epoch="):
+            path = committed_attempt(spark, f"{out}/{name}")
+            if path:
+                return spark.read.parquet(path)
+    return None

@@ -114,7 +114,8 @@ def test_expansion_resumes_from_written_steps(spark, tmp_path):
 
 def test_transition_columns_sum_to_one(spark):
     _, compact = audience._unit_graph(spark, data_dir())
-    m = G.transition_matrix(compact, G.degrees(compact))
+    deg = G.degrees(compact)
+    m = G.transition_matrix(G.annotate(compact, deg), deg)
     sums = m.groupBy("col_kind", "col_id").agg(F.sum("value").alias("s"))
     assert sums.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
 

@@ -4,7 +4,7 @@ loses nor double counts what it already processed."""
 from pyspark.sql import functions as F
 
 from kestrel.session import scratch_folder
-from kestrel.streaming.counts import clicks_by_item, run_complete, stream_files, word_counts
+from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
 
 
 def test_word_count_stream_equals_batch_across_restarts(spark):
@@ -19,7 +19,7 @@ def test_word_count_stream_equals_batch_across_restarts(spark):
     def run():
         lines = stream_files(spark, f"{src}/*", schema=schema)
         run_complete(word_counts(lines), f"{root}/out", f"{root}/ckpt")
-        return {r["word"]: r["count"] for r in spark.read.parquet(f"{root}/out").collect()}
+        return {r["word"]: r["count"] for r in latest_result(spark, f"{root}/out").collect()}
 
     assert run() == {"a": 1, "b": 3, "c\ta": 1}
     spark.createDataFrame([(x,) for x in batches[2]], "value string").coalesce(1).write.parquet(f"{src}/f2")
