@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import checkpoint_root
+
 
 def ranked_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
                           rank_col: str = "rank", parts: int | None = None) -> DataFrame:
@@ -26,10 +28,15 @@ def ranked_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Co
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(sums)
     base = df.select("*", *[e.alias(f"_x_{n}") for n, e in sums.items()])
+    checkpoint_root(spark)
+    # The range bounds come from a sample, and the rows reaching the sampler
+    # may arrive in a different order if recomputed; so the range assignment
+    # is materialized once (a reliable checkpoint, which also survives lost
+    # executors) and both branches below read that same assignment.
     ranged = (base.repartitionByRange(parts, *order)
-              .withColumn("_part", F.spark_partition_id()))
-    # One row per range: its size and totals, then exclusive offsets. Both
-    # branches read the same range exchange, which Spark runs once and reuses.
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    # One row per range: its size and totals, then exclusive offsets.
     per_part = ranged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

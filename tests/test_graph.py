@@ -156,3 +156,18 @@ def test_ranked_running_totals_equals_single_window(spark):
     for r in want.collect():
         assert g[r["id"]][0] == r["rank"]
         assert g[r["id"]][1] == pytest.approx(r["run"], rel=1e-12)
+
+
+def test_ranked_running_totals_on_shuffled_input(spark):
+    # Input straight out of an aggregation: its row order may change if recomputed.
+    base = spark.range(60000).select((F.col("id") % 20011).alias("id"), (F.col("id") % 7).alias("g"))
+    agg = base.groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("w"),
+                                 F.max("g").cast("double").alias("score"))
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = ranked_running_totals(agg, order, {"run": F.col("w")}, parts=8)
+    from pyspark.sql import Window
+    win = Window.orderBy(*order)
+    want = agg.select("id", F.row_number().over(win).alias("rank"),
+                      F.sum("w").over(win.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+    diff = got.select("id", "rank", "run").exceptAll(want.select("id", "rank", "run"))
+    assert diff.count() == 0 and got.count() == 20011
