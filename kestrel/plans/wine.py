@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import holdout_split
 from kestrel.models import linear as L
 from kestrel.models import spectrum as SP
+from kestrel.session import right_size
 from kestrel.sources.tables import read_table
 
 N_FEATURES = 11
@@ -125,7 +126,8 @@ def wine_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for good wine by 100 decaying gradient steps."""
     z = _standardized(spark, data_dir)
     train = (z.filter(F.col("split") == "train")
-             .select("z", (F.col("label") >= GOOD_QUALITY).cast("double").alias("y")).persist())
+             .select("z", (F.col("label") >= GOOD_QUALITY).cast("double").alias("y")))
+    train = right_size(train, train.count()).persist()
     b, w = L.fit_logistic_gd(train, N_FEATURES, "z", "y", steps=100, reg=0.001)
     train.unpersist()
     return _terms(spark, b, w)
@@ -135,7 +137,8 @@ def wine_perceptron(spark: SparkSession, data_dir: str, max_epochs: int = 50) ->
     """Batch perceptron on unscaled features with a bias term."""
     pts = wine_points(spark, data_dir).select(
         F.concat(F.array(F.lit(1.0)), F.col("features")).alias("x"),
-        F.when(F.col("label") >= GOOD_QUALITY, 1.0).otherwise(-1.0).alias("y")).persist()
+        F.when(F.col("label") >= GOOD_QUALITY, 1.0).otherwise(-1.0).alias("y"))
+    pts = right_size(pts, pts.count()).persist()
     epochs = L.fit_perceptron(pts, N_FEATURES + 1, "x", "y", max_epochs)
     pts.unpersist()
     return spark.createDataFrame(epochs, "epoch int, mistakes bigint, weights array<double>, converged boolean")

@@ -67,3 +67,11 @@ def state_folder(spark: SparkSession, job: str, *key_parts) -> str:
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{job}/run-{os.getpid()}-{hashlib.sha1(os.urandom(16)).hexdigest()[:12]}"
+
+
+def right_size(df, rows: int, rows_per_partition: int = 1_000_000):
+    """Fewer partitions for a small cached input that many jobs will scan
+    (about ``rows_per_partition`` rows each; never more than it has). With
+    one partition an ungrouped aggregate needs no exchange at all."""
+    want = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
