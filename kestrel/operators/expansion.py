@@ -176,3 +176,30 @@ def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
     out.write.parquet(path)
     ranked.unpersist()
     return spark.read.parquet(path)
+
+
+def trace(spark: SparkSession, state_dir: str, p: ExpansionParams) -> DataFrame:
+    """Per written step of an expansion: nonzero entries of q, their mass,
+    the entries and mass kept by the truncation, and how many vertices reach
+    the sweep's score threshold. Read from the step folders, so it also
+    describes a run that stopped early."""
+    rows = None
+    for t in range(1, p.steps + 1):
+        path = fs.committed_attempt(spark, f"{state_dir}/q/step={t}")
+        if path is None:
+            break
+        q = G.with_score(spark.read.parquet(path))
+        kept = q["mass"] >= q["degree"] * F.lit(p.epsilon)
+        one = q.agg(F.lit(t).cast("int").alias("step"),
+                    F.count(F.lit(1)).alias("nonzero"),
+                    F.sum("mass").alias("mass"),
+                    F.count(F.when(kept, 1)).alias("kept"),
+                    F.coalesce(F.sum(F.when(kept, F.col("mass"))), F.lit(0.0)).alias("kept_mass"),
+                    F.count(F.when(F.col("score_r") >= F.lit(p.min_score), 1)).alias("above_threshold"),
+                    F.count(F.when((F.col("score_r") >= F.lit(p.min_score)) & (F.col("kind") == G.USER), 1))
+                    .alias("users_above_threshold"))
+        rows = one if rows is None else rows.unionByName(one)
+    if rows is None:
+        return spark.createDataFrame([], "step int, nonzero bigint, mass double, kept bigint, kept_mass double, "
+                                         "above_threshold bigint, users_above_threshold bigint")
+    return rows

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
-from kestrel.operators.expansion import ExpansionParams, expand
+from kestrel.operators.expansion import ExpansionParams, expand, trace
 from kestrel.operators.ranking import ranked_running_totals
 from kestrel.operators.walks import iterate
 from kestrel.session import state_folder
@@ -50,6 +50,19 @@ def feedback_audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame
     return expand(spark, compact, UNIT_EXPANSION, state)
 
 
+def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the flagship walk evolved, step by step: nonzero entries and mass
+    of q, what the truncation kept, and how many vertices (and users) score
+    high enough to end an accepted prefix. Runs (or resumes) the expansion
+    first, then reads its step folders; useful for choosing epsilon and c4."""
+    log, compact = _unit_graph(spark, data_dir)
+    state = state_folder(spark, "feedback_audience_expansion", input_signature(log), UNIT_EXPANSION)
+    expand(spark, compact, UNIT_EXPANSION, state)
+    return trace(spark, state, UNIT_EXPANSION).select(
+        "step", "nonzero", _round(F.col("mass")).alias("mass"), "kept",
+        _round(F.col("kept_mass")).alias("kept_mass"), "above_threshold", "users_above_threshold")
+
+
 def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same expansion, returning the accepted prefix's first k users."""
     log, compact = _unit_graph(spark, data_dir)

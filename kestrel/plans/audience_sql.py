@@ -150,3 +150,16 @@ GRAPH_VERTICES_SQL = """
 SELECT 'item' AS kind, item_id AS vertex_id, min(logged_at) AS first_seen FROM feedback_log GROUP BY item_id
 UNION ALL
 SELECT 'user', user_id, min(logged_at) FROM feedback_log GROUP BY user_id"""
+
+
+AUDIENCE_EXPANSION_TRACE_SQL = FEEDBACK_AUDIENCE_EXPANSION_SQL.split("first_ok AS")[0].rstrip().rstrip(",") + """,
+last_step AS (SELECT coalesce((SELECT min(step) FROM acc), 100) AS last)
+SELECT q.step::INT AS step, count(*)::BIGINT AS nonzero, round(sum(q.mass), 12) AS mass,
+       count(*) FILTER (WHERE q.mass >= q.d * 0.0001)::BIGINT AS kept,
+       round(coalesce(sum(q.mass) FILTER (WHERE q.mass >= q.d * 0.0001), 0), 12) AS kept_mass,
+       count(*) FILTER (WHERE q.sr >= 12.0 / 420000)::BIGINT AS above_threshold,
+       count(*) FILTER (WHERE q.sr >= 12.0 / 420000 AND q.kind = 'user')::BIGINT AS users_above_threshold
+FROM q, last_step
+WHERE q.step <= last_step.last
+  AND (SELECT count(*) FROM deg WHERE kind = 'user') >= 500 AND 500 < (SELECT n FROM g)
+GROUP BY q.step"""
