@@ -27,8 +27,12 @@ def gram_dense(entries: DataFrame) -> tuple[np.ndarray, list[int]]:
         raise ValueError(f"{len(cols)} active columns: the Gram matrix is too large to solve locally")
     pos = {c: k for k, c in enumerate(cols)}
     dense = np.zeros((len(cols), len(cols)))
-    for row in g.toLocalIterator():
-        dense[pos[row["i"]], pos[row["j"]]] = row["v"]
+    # At most (active columns)^2 cells, fetched in Arrow batches.
+    cells = g.toPandas()
+    if len(cells):
+        rows = cells["i"].map(pos).to_numpy()
+        cols_ = cells["j"].map(pos).to_numpy()
+        dense[rows, cols_] = cells["v"].to_numpy()
     return dense, cols
 
 
