@@ -3,7 +3,8 @@
 # Parsed matrix: row ids of lines whose first token is an integer, and the
 # summed (i, j) entries of well-formed 'j:v' tokens with 0 <= j < 5000.
 MATRIX_CTES = r"""
-t AS (SELECT line_no, string_split_regex(trim(value), '\s+') AS toks FROM sparse_rows),
+t AS (SELECT line_no, string_split_regex(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS toks
+      FROM sparse_rows),
 l AS (SELECT line_no, toks[1]::BIGINT AS i, toks FROM t WHERE regexp_matches(toks[1], '^[+-]?[0-9]+$')),
 rowids AS (SELECT DISTINCT i FROM l),
 tok AS (SELECT line_no, i, unnest(toks[2:]) AS tok FROM l),

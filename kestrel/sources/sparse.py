@@ -33,7 +33,7 @@ def parse_sparse_lines(lines: DataFrame, value: str = "value", n_cols: int = 500
     and decimal ``v``; others are skipped. Equal ``(i, j)`` add up across
     lines, and sums with absolute value below 1e-9 are dropped.
     """
-    tokens = F.split(F.trim(F.col(value)), r"\s+")
+    tokens = F.split(F.regexp_replace(F.col(value), r"^\s+|\s+$", ""), r"\s+")
     parsed = (lines.select(tokens.alias("t"))
               .filter(F.element_at("t", 1).rlike(r"^[+-]?[0-9]+$"))
               .select(F.element_at("t", 1).try_cast("bigint").alias("i"), "t")

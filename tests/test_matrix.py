@@ -78,3 +78,10 @@ def test_row_dot_only_chosen_present_rows(spark):
     chosen = spark.createDataFrame([(0,), (3,), (99,)], "i long")
     got = {r["i"]: r["dot"] for r in M.row_dot(m, x, chosen).collect()}
     assert got == {0: pytest.approx(1.0), 3: 0.0}
+
+
+def test_rows_led_by_tabs_and_spaces(spark):
+    lines = spark.createDataFrame([("\t7 1:2.0\t3:1 ",), (" \t8",)], "value string")
+    m = parse_sparse_lines(lines, "value", N)
+    assert sorted(r["i"] for r in m.rows.collect()) == [7, 8]
+    assert sorted(map(tuple, m.entries.collect())) == [(7, 1, 2.0), (7, 3, 1.0)]
