@@ -16,7 +16,7 @@ from kestrel.operators.expansion import ExpansionParams, expand, trace
 from kestrel.operators.ranking import ranked_running_totals
 from kestrel.operators.walks import iterate
 from kestrel.session import state_folder
-from kestrel.sources.tables import input_signature, read_table
+from kestrel.sources.tables import read_table, table_signature
 
 # The seed catalogue: items 1 to 36.
 SEED_ITEMS = tuple(range(1, 37))
@@ -45,8 +45,8 @@ def feedback_audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame
     """The 500 vertices closest to the seed items by a truncated lazy walk,
     from the first step whose sweep accepts; the audience is written to the
     job's state folder and read back."""
-    log, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "feedback_audience_expansion", input_signature(log), UNIT_EXPANSION)
+    _, compact = _unit_graph(spark, data_dir)
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
     return expand(spark, compact, UNIT_EXPANSION, state)
 
 
@@ -55,8 +55,8 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     of q, what the truncation kept, and how many vertices (and users) score
     high enough to end an accepted prefix. Runs (or resumes) the expansion
     first, then reads its step folders; useful for choosing epsilon and c4."""
-    log, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "feedback_audience_expansion", input_signature(log), UNIT_EXPANSION)
+    _, compact = _unit_graph(spark, data_dir)
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
     expand(spark, compact, UNIT_EXPANSION, state)
     return trace(spark, state, UNIT_EXPANSION).select(
         "step", "nonzero", _round(F.col("mass")).alias("mass"), "kept",
@@ -65,8 +65,8 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same expansion, returning the accepted prefix's first k users."""
-    log, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "audience_users_only", input_signature(log), UNIT_EXPANSION)
+    _, compact = _unit_graph(spark, data_dir)
+    state = state_folder(spark, "audience_users_only", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
     return expand(spark, compact, UNIT_EXPANSION, state, users_only=True)
 
 
@@ -74,7 +74,7 @@ def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expansion with click weights on edges, degrees and volume."""
     log = _log(spark, data_dir, "item_id", "user_id", "clicks")
     compact = G.compact_edges(G.weighted_edges(log, "clicks"))
-    state = state_folder(spark, "click_weighted_expansion", input_signature(log), CLICK_EXPANSION)
+    state = state_folder(spark, "click_weighted_expansion", table_signature(spark, data_dir, "feedback_log"), CLICK_EXPANSION)
     return expand(spark, compact, CLICK_EXPANSION, state)
 
 
@@ -84,10 +84,10 @@ def _walk_output(df: DataFrame, value: str) -> DataFrame:
 
 def lazy_walk_propagation(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Seed mass spread by ``M = (A D^-1 + I) / 2`` for three untruncated steps."""
-    log, compact = _unit_graph(spark, data_dir)
+    _, compact = _unit_graph(spark, data_dir)
     deg = G.degrees(compact).persist()
     edges = G.annotate(compact, deg).persist()
-    state = state_folder(spark, "lazy_walk_propagation", input_signature(log), steps)
+    state = state_folder(spark, "lazy_walk_propagation", table_signature(spark, data_dir, "feedback_log"), steps)
     out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
                   lambda r, n: G.lazy_step(r, edges, n), steps)
     return _walk_output(out, "mass")
@@ -97,10 +97,10 @@ def truncated_walk_mass(spark: SparkSession, data_dir: str, steps: int = 3,
                         epsilon: float = 0.0001) -> DataFrame:
     """The lazy walk, keeping after each step only mass of at least
     ``degree * epsilon``; reports the kept mass."""
-    log, compact = _unit_graph(spark, data_dir)
+    _, compact = _unit_graph(spark, data_dir)
     deg = G.degrees(compact).persist()
     edges = G.annotate(compact, deg).persist()
-    state = state_folder(spark, "truncated_walk_mass", input_signature(log), steps, epsilon)
+    state = state_folder(spark, "truncated_walk_mass", table_signature(spark, data_dir, "feedback_log"), steps, epsilon)
     out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
                   lambda r, n: G.truncate(G.lazy_step(r, edges, n), epsilon), steps)
     return _walk_output(out, "mass")
@@ -108,10 +108,10 @@ def truncated_walk_mass(spark: SparkSession, data_dir: str, steps: int = 3,
 
 def walk_count_propagation(spark: SparkSession, data_dir: str, steps: int = 19) -> DataFrame:
     """Number of t-step walks from the seed set, ``A^t r`` for t = 1..19."""
-    log, compact = _unit_graph(spark, data_dir)
+    _, compact = _unit_graph(spark, data_dir)
     compact = compact.persist()
     deg = G.degrees(compact)
-    state = state_folder(spark, "walk_count_propagation", input_signature(log), steps)
+    state = state_folder(spark, "walk_count_propagation", table_signature(spark, data_dir, "feedback_log"), steps)
     start = G.seed_vector(deg, list(SEED_ITEMS)).select("kind", "vertex_id", "mass")
     out = iterate(spark, state, start, len(SEED_ITEMS),
                   lambda r, n: G.walk_count_step(r, compact, n), steps)

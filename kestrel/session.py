@@ -75,3 +75,28 @@ def right_size(df, rows: int, rows_per_partition: int = 1_000_000):
     one partition an ungrouped aggregate needs no exchange at all."""
     want = max(1, -(-rows // rows_per_partition))
     return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20,
+                 max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings for running kestrel's jobs on a large cluster.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (at least two per core, at most ``max_partitions``) and adaptive
+    execution merges small ones and splits skewed ones at run time; scans
+    split files into pieces of the same size. Broadcasts chosen by Spark
+    itself stay small; kestrel's own broadcasts are of bounded sides only.
+    """
+    parts = max(2 * cores, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        **BASE_CONF,
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 << 20),
+    }

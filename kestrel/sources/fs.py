@@ -47,3 +47,13 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
         if name.startswith("run-") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
             return f"{folder.rstrip('/')}/{name}"
     return None
+
+
+def content_signature(spark: SparkSession, path: str) -> tuple:
+    """``(path, bytes, files, modified)`` of a file or folder from one
+    metadata call, used to key resumable state to the data it was built
+    from without listing every file on the driver."""
+    fsys, p = _fs_and_path(spark, path)
+    summary = fsys.getContentSummary(p)
+    return (str(fsys.makeQualified(p)), int(summary.getLength()), int(summary.getFileCount()),
+            int(fsys.getFileStatus(p).getModificationTime()))

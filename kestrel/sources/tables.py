@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.sources.fs import content_signature
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` as a DataFrame (columns pruned and filters
     pushed into the scan by Catalyst as the query needs them)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_parquet(spark: SparkSession, *paths: str, columns: list[str] | None = None,
@@ -22,6 +24,11 @@ def read_parquet(spark: SparkSession, *paths: str, columns: list[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def input_signature(df: DataFrame) -> tuple[str, ...]:
-    """The files behind a DataFrame, used to key resumable state."""
-    return tuple(sorted(df.inputFiles()))
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_signature(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Size, file count and modification time of a table, from one metadata
+    call; keys resumable state to the data it was computed from."""
+    return content_signature(spark, table_path(data_dir, name))
