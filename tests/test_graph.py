@@ -17,14 +17,15 @@ def _log(spark, pairs):
 
 
 def _dense(pairs):
-    items = sorted({i for i, _ in pairs})
-    users = sorted({u for _, u in pairs})
+    triples = [(p[0], p[1], p[2] if len(p) > 2 else 1.0) for p in pairs]
+    items = sorted({i for i, _, _ in triples})
+    users = sorted({u for _, u, _ in triples})
     verts = [("item", i) for i in items] + [("user", u) for u in users]
     pos = {v: k for k, v in enumerate(verts)}
     a = np.zeros((len(verts), len(verts)))
-    for i, u in pairs:
-        a[pos[("item", i)], pos[("user", u)]] += 1
-        a[pos[("user", u)], pos[("item", i)]] += 1
+    for i, u, w in triples:
+        a[pos[("item", i)], pos[("user", u)]] += w
+        a[pos[("user", u)], pos[("item", i)]] += w
     return verts, pos, a
 
 
@@ -171,3 +172,53 @@ def test_ranked_running_totals_on_shuffled_input(spark):
                       F.sum("w").over(win.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
     diff = got.select("id", "rank", "run").exceptAll(want.select("id", "rank", "run"))
     assert diff.count() == 0 and got.count() == 20011
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_weighted_expansion_matches_brute_force(spark, tmp_path, seed):
+    rng = np.random.default_rng(seed)
+    # Made-up click weights between 0.1 and 1.0 on random pairs.
+    pairs = [(i, u, float(np.round(rng.uniform(0.1, 1.0), 2))) for i, u in _random_pairs(seed)]
+    p = ExpansionParams(seeds=(1, 2, 3), k=6, epsilon=0.001, c4=1400, steps=10)
+    want = brute_expansion(pairs, p)
+    assert want
+    log = spark.createDataFrame(pairs, "item_id long, user_id long, clicks double")
+    compact = G.compact_edges(G.weighted_edges(log, "clicks"))
+    got = expand(spark, compact, p, str(tmp_path / f"w{seed}"))
+    assert sorted((r["rank"], r["kind"], r["vertex_id"], r["step"]) for r in got.collect()) == want
+
+
+def test_transition_matrix_from_matrix_operators(spark):
+    from kestrel.operators import matrix as M
+    pairs = _random_pairs(4)
+    compact = G.compact_edges(G.unit_edges(_log(spark, pairs)))
+    deg = G.degrees(compact)
+    # Number the vertices, then M = (A D^-1 + I) / 2 from the generic operators.
+    ids = deg.select("kind", "vertex_id").orderBy("kind", "vertex_id").collect()
+    num = spark.createDataFrame([(r[0], r[1], k) for k, r in enumerate(ids)], "kind string, vertex_id long, n long")
+    adj = (G.adjacency(compact)
+           .join(num.withColumnRenamed("kind", "a_kind").withColumnRenamed("vertex_id", "a_id")
+                 .withColumnRenamed("n", "i"), ["a_kind", "a_id"])
+           .join(num.withColumnRenamed("kind", "b_kind").withColumnRenamed("vertex_id", "b_id")
+                 .withColumnRenamed("n", "j"), ["b_kind", "b_id"])
+           .select("i", "j", F.col("weight").alias("v")))
+    d = deg.join(num, ["kind", "vertex_id"]).select(F.col("n").alias("i"), F.col("degree").alias("d"))
+    walk = M.matmul(adj, M.inverse_diagonal(d))
+    both = walk.unionByName(M.identity(spark, len(ids))).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    lazy = {(r["i"], r["j"]): r["v"] for r in M.scale(both, 0.5).collect()}
+    ref = G.transition_matrix(G.annotate(compact, deg), deg)
+    pos = {(r[0], r[1]): k for k, r in enumerate(ids)}
+    got = {(pos[(r["row_kind"], r["row_id"])], pos[(r["col_kind"], r["col_id"])]): r["value"] for r in ref.collect()}
+    assert got.keys() == lazy.keys()
+    assert all(got[k] == pytest.approx(lazy[k], rel=1e-12) for k in got)
+
+
+def test_results_do_not_depend_on_partitioning(spark, tmp_path):
+    pairs = _random_pairs(9)
+    p = ExpansionParams(seeds=(1, 2), k=4, epsilon=0.001, c4=2800, steps=10)
+    outs = []
+    for parts in (1, 5):
+        log = _log(spark, pairs).repartition(parts)
+        compact = G.compact_edges(G.unit_edges(log))
+        outs.append(sorted(map(tuple, expand(spark, compact, p, str(tmp_path / f"p{parts}")).collect())))
+    assert outs[0] == outs[1] and outs[0]
