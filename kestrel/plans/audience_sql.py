@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect, over a view ``feedback_log``) stating what
-the audience jobs return; the tests compare each job with its statement."""
+"""SQL statements (DuckDB dialect, over a view ``feedback_log``) of what the
+audience jobs return; the tests compare each job with its statement."""
 
 # Unit-weight graph: compact edges, degrees, vertex count and volume, and the
 # lazy walk matrix as (source -> target, factor) rows.

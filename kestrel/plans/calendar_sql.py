@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the calendar jobs over ``campaigns`` and
+"""SQL statements (DuckDB) for the calendar jobs over ``campaigns`` and
 ``site_stats``. Week rules: weeks start on Monday, week 1 starts on the
 year's first Monday."""
 

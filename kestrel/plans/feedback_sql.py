@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a view ``feedback_log``) for the feedback
+"""SQL statements (DuckDB, over a view ``feedback_log``) for the feedback
 reporting jobs."""
 
 CLICKS_PER_ITEM_SQL = """

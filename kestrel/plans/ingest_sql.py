@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest jobs."""
+"""SQL statements (DuckDB) for the ingest jobs."""
 
 _STUDENT_FIELDS = [
     ("school", "s"), ("sex", "s"), ("age", "i"), ("address", "s"), ("famsize", "s"), ("pstatus", "s"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the lookup jobs."""
+"""SQL statements (DuckDB) for the lookup jobs."""
 
 MERGE_IDS_BY_TYPE_SQL = """
 SELECT typeid, string_agg(metaid, ',' ORDER BY link_id) AS metaids

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a view ``sparse_rows``) for the matrix jobs."""
+"""SQL statements (DuckDB, over a view ``sparse_rows``) for the matrix jobs."""
 
 # Parsed matrix: row ids of lines whose first token is an integer, and the
 # summed (i, j) entries of well-formed 'j:v' tokens with 0 <= j < 5000.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a view ``messages``) for the message jobs
+"""SQL statements (DuckDB, over a view ``messages``) for the message jobs
 that need no term hashing."""
 
 # label = first tab field trimmed; text = the other fields joined by spaces.

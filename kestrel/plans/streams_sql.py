@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: each equals the same
+"""SQL statements (DuckDB) for the streaming jobs: each equals the same
 aggregate over the whole table as a batch."""
 
 STREAMING_WORD_COUNT_SQL = """

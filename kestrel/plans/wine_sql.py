@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a view ``wine_lines``) for the wine jobs
+"""SQL statements (DuckDB, over a view ``wine_lines``) for the wine jobs
 that SQL can state exactly."""
 
 # Points: exactly 12 ';' fields, each a decimal number once trimmed.

@@ -67,6 +67,7 @@ def test_tokens_and_cleaning(spark):
 
 
 def test_label_parsing(spark):
+    # Made-up message lines: padded label, extra tab, empty line, no tab.
     df = spark.createDataFrame([(" ham \tsee\tyou",), ("SPAM\tWIN",), ("",), ("no tab",)], "line string")
     got = df.select(T.parse_label(F.col("line")), T.binary_label(T.parse_label(F.col("line"))),
                     T.parse_text(F.col("line"))).collect()
@@ -81,7 +82,7 @@ def test_lexicon_and_stopwords_keep_order_and_repeats(spark):
     assert _one(spark, T.remove_stopwords(toks, ["you", "to", "is"])) == ["are", "going", "win", "win"]
 
 
-def test_murmur3_reference_vectors():
+def test_murmur3_published_vectors():
     assert murmur3_32(b"", 0) == 0
     assert murmur3_32(b"hello", 0) == 613153351
     assert murmur3_32(b"The quick brown fox jumps over the lazy dog", 0x9747B28C) == 0x2FA826CD

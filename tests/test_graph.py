@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from kestrel.operators import graph as G
 from kestrel.operators.expansion import ExpansionParams, expand
 from kestrel.operators.ranking import ranked_running_totals

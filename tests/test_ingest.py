@@ -6,7 +6,7 @@ import datetime
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from support import data_dir
 from kestrel.plans import ingest
 from kestrel.session import scratch_folder
 from kestrel.sources import jdbc as J

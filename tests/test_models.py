@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from kestrel.models import linear as L
 from kestrel.models import spectrum as SP
 from kestrel.plans import messages, wine

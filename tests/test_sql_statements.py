@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement beside it agrees with that
+"""Every job that has a SQL statement beside it agrees with that
 statement, run by DuckDB over the same tables, on the regular tables and on
 the small copy with nulls, repeated rows and repeated keys."""
 
@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, odd_dir
+from support import assert_same_rows, data_dir, duck, odd_dir
 
 PLAN_MODULES = ["audience", "feedback", "calendar", "lookups", "matrix", "messages", "wine",
                 "ingest", "streams"]
@@ -25,7 +25,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 @pytest.mark.parametrize("module,job,const", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, module, job, const, folder):
+def test_job_matches_sql_statement(spark, module, job, const, folder):
     plans = importlib.import_module(f"kestrel.plans.{module}")
     sql = getattr(importlib.import_module(f"kestrel.plans.{module}_sql"), const)
     where = data_dir("0.01") if folder == "sf" else odd_dir()

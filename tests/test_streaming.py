@@ -28,7 +28,7 @@ def test_word_count_stream_equals_batch_across_restarts(spark):
 
 
 def test_clicks_stream_equals_batch(spark):
-    from conftest import data_dir
+    from support import data_dir
     from kestrel.plans.streams import streaming_clicks_per_item
     got = {r["item_id"]: tuple(r)[1:] for r in streaming_clicks_per_item(spark, data_dir()).collect()}
     log = spark.read.parquet(f"{data_dir()}/feedback_log.parquet")
