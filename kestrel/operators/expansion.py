@@ -83,9 +83,11 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
 
 
 def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str,
-           users_only: bool = False) -> DataFrame:
+           users_only: bool = False, buckets: int = 1) -> DataFrame:
     """Run the expansion on compact edges ``(item_id, user_id, w)`` and
-    return the audience, read back from ``state_dir/result``.
+    return the audience, read back from ``state_dir/result``. The graph is
+    written once under ``state_dir/graph`` in ``buckets`` hash buckets per
+    side (see :func:`graph.materialize`).
 
     Columns: ``rank, kind, vertex_id, score, degree, step``; with
     ``users_only`` the prefix's first k users, ranked among users:
@@ -96,14 +98,13 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     if done:
         return spark.read.parquet(done)
 
-    deg = G.degrees(compact).persist()
-    compact = G.annotate(compact, deg).persist()
+    graph, deg = G.materialize(spark, compact, f"{state_dir}/graph", buckets)
     stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("vol"),
                     F.count(F.when(F.col("kind") == G.USER, 1)).alias("users")).first()
     n, vol = int(stats["n"]), float(stats["vol"] or 0.0)
     if int(stats["users"]) < p.k or p.k >= n:
         # No prefix can ever hold k users: no step can accept.
-        return _write_empty(spark, result_path, users_only, compact, deg)
+        return _write_empty(spark, result_path, users_only)
 
     # Resume after the last written step, if any.
     step, r, r_rows = 0, None, None
@@ -128,7 +129,7 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     while step < p.steps:
         step += 1
         path = fs.new_attempt(f"{state_dir}/q/step={step}")
-        G.lazy_step(r, compact, r_rows).write.parquet(path)
+        G.lazy_step(r, graph, r_rows).write.parquet(path)
         q = spark.read.parquet(path)
         s = q.count()
         result = _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path)
@@ -139,15 +140,11 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
         if r_rows == 0:
             break
     if result is None:
-        return _write_empty(spark, result_path, users_only, compact, deg)
-    compact.unpersist()
-    deg.unpersist()
+        return _write_empty(spark, result_path, users_only)
     return result
 
 
-def _write_empty(spark, result_path, users_only, *cached):
-    for df in cached:
-        df.unpersist()
+def _write_empty(spark, result_path, users_only):
     schema = USERS_RESULT_SCHEMA if users_only else RESULT_SCHEMA
     path = fs.new_attempt(result_path)
     spark.createDataFrame([], schema).write.parquet(path)

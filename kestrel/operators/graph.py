@@ -19,9 +19,13 @@ of all edges) across tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.sources import fs
+
 ITEM = "item"
 USER = "user"
 KEY = ["kind", "vertex_id"]
@@ -118,51 +122,112 @@ def seed_vector(deg: DataFrame, seeds: list[int], kind: str = ITEM) -> DataFrame
             .select("kind", "vertex_id", F.lit(1.0).alias("mass"), "degree"))
 
 
+@dataclass
+class WalkGraph:
+    """Annotated edges ready for walk steps.
+
+    ``by_item`` and ``by_user`` hold the same edges; when ``buckets`` is set
+    they are stored in ``ib=`` / ``ub=`` folders by a hash of the item or
+    user id, and a step joins on (bucket, id) as well, so Spark's dynamic
+    partition pruning reads only the buckets holding the vector's vertices
+    instead of the whole edge table.
+    """
+    by_item: DataFrame
+    by_user: DataFrame
+    buckets: int = 0
+
+
+def in_memory(edges: DataFrame) -> WalkGraph:
+    """A walk graph over annotated edges as they are (no bucket folders)."""
+    return WalkGraph(edges, edges, 0)
+
+
+def bucket_of(col: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def materialize(spark, compact: DataFrame, folder: str, buckets: int) -> tuple[WalkGraph, DataFrame]:
+    """Write the degrees and the bucketed annotated edges under ``folder``
+    once (each write in its own attempt folder; a committed one is reused by
+    a restarted run) and return ``(graph, degrees)`` read back from there.
+
+    Writes are rebalanced on the bucket, so a hot item's bucket is split
+    over several tasks and files rather than sent to one."""
+    def once(name, build):
+        path = fs.committed_attempt(spark, f"{folder}/{name}")
+        if path is None:
+            path = fs.new_attempt(f"{folder}/{name}")
+            build(path)
+        return spark.read.parquet(path)
+
+    deg = once("degrees", lambda path: degrees(compact).write.parquet(path))
+    edges = annotate(compact, deg)
+    buckets = max(1, int(buckets))
+    if buckets == 1:
+        # Small graphs: one copy, no bucket folders.
+        stored = once("edges", lambda path: edges.write.parquet(path))
+        return in_memory(stored), deg
+    by_item = once("by_item", lambda path: edges.withColumn("ib", bucket_of(F.col("item_id"), buckets))
+                   .hint("rebalance", "ib").write.partitionBy("ib").parquet(path))
+    by_user = once("by_user", lambda path: edges.withColumn("ub", bucket_of(F.col("user_id"), buckets))
+                   .hint("rebalance", "ub").write.partitionBy("ub").parquet(path))
+    return WalkGraph(by_item.withColumn("ib", F.col("ib").cast("int")),
+                     by_user.withColumn("ub", F.col("ub").cast("int")), buckets), deg
+
+
+def buckets_for(input_bytes: int, bytes_per_bucket: int = 512 << 20, most: int = 4096) -> int:
+    """Bucket count for a walk graph built from ``input_bytes`` of log."""
+    return max(1, min(most, -(-int(input_bytes) // bytes_per_bucket)))
+
+
 def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
 
-def spread(mass: DataFrame, edges: DataFrame, rows: int | None = None,
+def spread(mass: DataFrame, graph: WalkGraph, rows: int | None = None,
            value: Column | None = None, with_degree: bool = False) -> DataFrame:
     """Push ``value`` (default ``mass``) of each vertex along its edges,
     scaled by edge weight: ``(kind, vertex_id, c)`` contributions, unsummed;
-    with ``with_degree`` (annotated edges) also the target's ``degree``.
+    with ``with_degree`` also the target's ``degree``.
 
     ``rows`` is the known row count of ``mass``; it decides the broadcast.
     """
     value = F.col("mass") if value is None else value
     src = mass.select("kind", "vertex_id", value.alias("p")).filter(F.col("p") != 0)
-    small = _maybe_broadcast(src, rows)
+    items = src.filter(F.col("kind") == ITEM).select(F.col("vertex_id").alias("item_id"), "p")
+    users = src.filter(F.col("kind") == USER).select(F.col("vertex_id").alias("user_id"), "p")
+    item_keys, user_keys = ["item_id"], ["user_id"]
+    if graph.buckets:
+        items = items.withColumn("ib", bucket_of(F.col("item_id"), graph.buckets))
+        users = users.withColumn("ub", bucket_of(F.col("user_id"), graph.buckets))
+        item_keys, user_keys = ["ib", "item_id"], ["ub", "user_id"]
     to_user = [F.col("d_user").alias("degree")] if with_degree else []
     to_item = [F.col("d_item").alias("degree")] if with_degree else []
-    from_items = (edges.join(small.filter(F.col("kind") == ITEM)
-                             .select(F.col("vertex_id").alias("item_id"), "p"), "item_id")
+    from_items = (graph.by_item.join(_maybe_broadcast(items, rows), item_keys)
                   .select(F.lit(USER).alias("kind"), F.col("user_id").alias("vertex_id"),
                           (F.col("w") * F.col("p")).alias("c"), *to_user))
-    from_users = (edges.join(small.filter(F.col("kind") == USER)
-                             .select(F.col("vertex_id").alias("user_id"), "p"), "user_id")
+    from_users = (graph.by_user.join(_maybe_broadcast(users, rows), user_keys)
                   .select(F.lit(ITEM).alias("kind"), F.col("item_id").alias("vertex_id"),
                           (F.col("w") * F.col("p")).alias("c"), *to_item))
     return from_items.unionByName(from_users)
 
 
-def lazy_step(mass: DataFrame, edges: DataFrame, rows: int | None = None) -> DataFrame:
+def lazy_step(mass: DataFrame, graph: WalkGraph, rows: int | None = None) -> DataFrame:
     """One lazy walk step ``q = M r``:
     ``q(v) = r(v)/2 + sum_x A(v, x) r(x) / (2 d(x))``.
 
-    ``mass`` is ``(kind, vertex_id, mass, degree)`` and ``edges`` are
-    annotated edges; the result has the same columns and holds the vertices
-    with nonzero ``q``. One shuffle: the keyed sum (partially combined
-    before it)."""
-    moved = spread(mass, edges, rows, F.col("mass") / (2 * F.col("degree")), with_degree=True)
+    ``mass`` is ``(kind, vertex_id, mass, degree)``; the result has the same
+    columns and holds the vertices with nonzero ``q``. One shuffle: the
+    keyed sum (partially combined before it)."""
+    moved = spread(mass, graph, rows, F.col("mass") / (2 * F.col("degree")), with_degree=True)
     stay = mass.select("kind", "vertex_id", (F.col("mass") / 2).alias("c"), "degree")
     q = moved.unionByName(stay).groupBy(*KEY).agg(F.sum("c").alias("mass"), F.max("degree").alias("degree"))
     return q.filter(F.col("mass") != 0)
 
 
-def walk_count_step(walks: DataFrame, compact: DataFrame, rows: int | None = None) -> DataFrame:
+def walk_count_step(walks: DataFrame, graph: WalkGraph, rows: int | None = None) -> DataFrame:
     """One step of ``A r``: ``(kind, vertex_id, mass)`` where mass counts walks."""
-    moved = spread(walks, compact, rows)
+    moved = spread(walks, graph, rows)
     return moved.groupBy(*KEY).agg(F.sum("c").alias("mass")).filter(F.col("mass") != 0)
 
 

@@ -41,13 +41,18 @@ def _round(c, places=SCORE_PLACES):
     return F.round(c, places)
 
 
+def _buckets(spark, data_dir):
+    """Walk-graph buckets sized from the log's stored bytes."""
+    return G.buckets_for(table_signature(spark, data_dir, "feedback_log")[1])
+
+
 def feedback_audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 vertices closest to the seed items by a truncated lazy walk,
     from the first step whose sweep accepts; the audience is written to the
     job's state folder and read back."""
     _, compact = _unit_graph(spark, data_dir)
     state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
-    return expand(spark, compact, UNIT_EXPANSION, state)
+    return expand(spark, compact, UNIT_EXPANSION, state, buckets=_buckets(spark, data_dir))
 
 
 def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     first, then reads its step folders; useful for choosing epsilon and c4."""
     _, compact = _unit_graph(spark, data_dir)
     state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
-    expand(spark, compact, UNIT_EXPANSION, state)
+    expand(spark, compact, UNIT_EXPANSION, state, buckets=_buckets(spark, data_dir))
     return trace(spark, state, UNIT_EXPANSION).select(
         "step", "nonzero", _round(F.col("mass")).alias("mass"), "kept",
         _round(F.col("kept_mass")).alias("kept_mass"), "above_threshold", "users_above_threshold")
@@ -67,7 +72,7 @@ def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same expansion, returning the accepted prefix's first k users."""
     _, compact = _unit_graph(spark, data_dir)
     state = state_folder(spark, "audience_users_only", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
-    return expand(spark, compact, UNIT_EXPANSION, state, users_only=True)
+    return expand(spark, compact, UNIT_EXPANSION, state, users_only=True, buckets=_buckets(spark, data_dir))
 
 
 def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir, "item_id", "user_id", "clicks")
     compact = G.compact_edges(G.weighted_edges(log, "clicks"))
     state = state_folder(spark, "click_weighted_expansion", table_signature(spark, data_dir, "feedback_log"), CLICK_EXPANSION)
-    return expand(spark, compact, CLICK_EXPANSION, state)
+    return expand(spark, compact, CLICK_EXPANSION, state, buckets=_buckets(spark, data_dir))
 
 
 def _walk_output(df: DataFrame, value: str) -> DataFrame:
@@ -85,11 +90,10 @@ def _walk_output(df: DataFrame, value: str) -> DataFrame:
 def lazy_walk_propagation(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Seed mass spread by ``M = (A D^-1 + I) / 2`` for three untruncated steps."""
     _, compact = _unit_graph(spark, data_dir)
-    deg = G.degrees(compact).persist()
-    edges = G.annotate(compact, deg).persist()
     state = state_folder(spark, "lazy_walk_propagation", table_signature(spark, data_dir, "feedback_log"), steps)
-    out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
-                  lambda r, n: G.lazy_step(r, edges, n), steps)
+    graph, deg = G.materialize(spark, compact, f"{state}/graph", _buckets(spark, data_dir))
+    out = iterate(spark, f"{state}/steps", G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
+                  lambda r, n: G.lazy_step(r, graph, n), steps)
     return _walk_output(out, "mass")
 
 
@@ -98,30 +102,28 @@ def truncated_walk_mass(spark: SparkSession, data_dir: str, steps: int = 3,
     """The lazy walk, keeping after each step only mass of at least
     ``degree * epsilon``; reports the kept mass."""
     _, compact = _unit_graph(spark, data_dir)
-    deg = G.degrees(compact).persist()
-    edges = G.annotate(compact, deg).persist()
     state = state_folder(spark, "truncated_walk_mass", table_signature(spark, data_dir, "feedback_log"), steps, epsilon)
-    out = iterate(spark, state, G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
-                  lambda r, n: G.truncate(G.lazy_step(r, edges, n), epsilon), steps)
+    graph, deg = G.materialize(spark, compact, f"{state}/graph", _buckets(spark, data_dir))
+    out = iterate(spark, f"{state}/steps", G.seed_vector(deg, list(SEED_ITEMS)), len(SEED_ITEMS),
+                  lambda r, n: G.truncate(G.lazy_step(r, graph, n), epsilon), steps)
     return _walk_output(out, "mass")
 
 
 def walk_count_propagation(spark: SparkSession, data_dir: str, steps: int = 19) -> DataFrame:
     """Number of t-step walks from the seed set, ``A^t r`` for t = 1..19."""
     _, compact = _unit_graph(spark, data_dir)
-    compact = compact.persist()
-    deg = G.degrees(compact)
     state = state_folder(spark, "walk_count_propagation", table_signature(spark, data_dir, "feedback_log"), steps)
+    graph, deg = G.materialize(spark, compact, f"{state}/graph", _buckets(spark, data_dir))
     start = G.seed_vector(deg, list(SEED_ITEMS)).select("kind", "vertex_id", "mass")
-    out = iterate(spark, state, start, len(SEED_ITEMS),
-                  lambda r, n: G.walk_count_step(r, compact, n), steps)
+    out = iterate(spark, f"{state}/steps", start, len(SEED_ITEMS),
+                  lambda r, n: G.walk_count_step(r, graph, n), steps)
     return out.select("step", "kind", "vertex_id", F.col("mass").alias("walks"))
 
 
 def _one_step(spark, data_dir):
     _, compact = _unit_graph(spark, data_dir)
     deg = G.degrees(compact)
-    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), G.annotate(compact, deg), len(SEED_ITEMS))
+    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), G.in_memory(G.annotate(compact, deg)), len(SEED_ITEMS))
     return deg, G.with_score(q)
 
 

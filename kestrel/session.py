@@ -44,17 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     in local mode, when it is unset, a fresh folder is made and registered.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
-        return path.rstrip("/")
+        return (sc.getCheckpointDir() or path).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-    path = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return sc.getCheckpointDir() or path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def state_folder(spark: SparkSession, job: str, *key_parts) -> str:

@@ -222,3 +222,16 @@ def test_results_do_not_depend_on_partitioning(spark, tmp_path):
         compact = G.compact_edges(G.unit_edges(log))
         outs.append(sorted(map(tuple, expand(spark, compact, p, str(tmp_path / f"p{parts}")).collect())))
     assert outs[0] == outs[1] and outs[0]
+
+
+def test_bucketed_graph_gives_same_audience_and_prunes(spark, tmp_path):
+    pairs = _random_pairs(3)
+    p = ExpansionParams(seeds=(1, 2), k=4, epsilon=0.001, c4=2800, steps=10)
+    want = brute_expansion(pairs, p)
+    compact = G.compact_edges(G.unit_edges(_log(spark, pairs)))
+    got = expand(spark, compact, p, str(tmp_path / "bucketed"), buckets=8)
+    assert sorted((r["rank"], r["kind"], r["vertex_id"], r["step"]) for r in got.collect()) == want
+    graph, deg = G.materialize(spark, compact, str(tmp_path / "g"), 8)
+    step = G.lazy_step(G.seed_vector(deg, [1, 2]), graph, 2)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
