@@ -85,7 +85,8 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
 def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str,
            users_only: bool = False, buckets: int = 1) -> DataFrame:
     """Run the expansion on compact edges ``(item_id, user_id, w)`` and
-    return the audience, read back from ``state_dir/result``. The graph is
+    return the audience, read back from ``state_dir/result`` (or
+    ``state_dir/users_result``). The graph is
     written once under ``state_dir/graph`` in ``buckets`` hash buckets per
     side (see :func:`graph.materialize`).
 
@@ -93,7 +94,9 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     ``users_only`` the prefix's first k users, ranked among users:
     ``rank, user_id, score, degree, step``.
     """
-    result_path = f"{state_dir}/result"
+    # The walk (graph and steps) is shared by both outputs; each output has
+    # its own result folder.
+    result_path = f"{state_dir}/{'users_result' if users_only else 'result'}"
     done = fs.committed_attempt(spark, result_path)
     if done:
         return spark.read.parquet(done)

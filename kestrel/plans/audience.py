@@ -71,7 +71,9 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same expansion, returning the accepted prefix's first k users."""
     _, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "audience_users_only", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
+    # Same walk as the unweighted expansion, so the same state folder.
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"),
+                         UNIT_EXPANSION)
     return expand(spark, compact, UNIT_EXPANSION, state, users_only=True, buckets=_buckets(spark, data_dir))
 
 

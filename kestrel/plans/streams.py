@@ -11,11 +11,15 @@ from kestrel.session import state_folder
 from kestrel.sources.tables import read_table, table_signature
 from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
 
+# New files taken per micro-batch: each trigger rewrites the complete
+# result, so few large triggers beat many small ones.
+FILES_PER_TRIGGER = 100
+
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every space-separated word of the message lines."""
     state = state_folder(spark, "streaming_word_count", table_signature(spark, data_dir, "messages"))
-    lines = stream_files(spark, data_dir, name_glob="messages.parquet").select(F.col("line").alias("value"))
+    lines = stream_files(spark, data_dir, name_glob="messages.parquet", max_files=FILES_PER_TRIGGER).select(F.col("line").alias("value"))
     run_complete(word_counts(lines), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")
     return out if out is not None else spark.createDataFrame([], "word string, count bigint")
@@ -25,7 +29,7 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rows, click sums and last event time per item."""
     state = state_folder(spark, "streaming_clicks_per_item",
                          table_signature(spark, data_dir, "feedback_log"))
-    log = stream_files(spark, data_dir, name_glob="feedback_log.parquet").select("item_id", "clicks", "logged_at")
+    log = stream_files(spark, data_dir, name_glob="feedback_log.parquet", max_files=FILES_PER_TRIGGER).select("item_id", "clicks", "logged_at")
     run_complete(clicks_by_item(log), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")
     if out is None:
