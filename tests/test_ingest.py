@@ -108,3 +108,14 @@ def test_delimited_and_edge_lists(spark, tmp_path):
     (tmp_path / "e2").write_text("1,7,x\n2,8,y\n")
     e2 = read_edges(spark, str(tmp_path / "e2"), ",", extra_fields=1).orderBy("item_id").collect()
     assert [tuple(r) for r in e2] == [(1, 7, 1.0), (2, 8, 1.0)]
+
+
+def test_inferred_json_read_keeps_bad_lines(spark, tmp_path):
+    # Made-up JSON lines, one of them truncated.
+    (tmp_path / "p.json").write_text('{"a": 1, "b": "x"}\n{"a": 2, "c": [1, 2]}\n{"a": 3, "b": \n')
+    df = JS.read_json_lines(spark, str(tmp_path / "p.json"))
+    assert set(df.columns) == {"_corrupt_record", "a", "b", "c"}
+    everything = df.collect()
+    rows = {r["a"]: r for r in everything if r["a"] is not None}
+    assert sorted(rows) == [1, 2] and rows[2]["c"] == [1, 2]
+    assert sum(r["_corrupt_record"] is not None for r in everything) == 1

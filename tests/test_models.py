@@ -169,3 +169,22 @@ def test_spam_models_beat_majority_rate(spark):
     assert svm["test"]["accuracy"] >= majority
     cm = messages.spam_confusion_matrix(spark, data_dir()).collect()
     assert len(cm) == 4 and sum(r["rows"] for r in cm) == test["rows"]
+
+
+def test_spectrum_running_shares(spark):
+    vals = np.array([4.0, 3.0, 2.0, 1.0])
+    rows = SP.spectrum_rows(spark, vals, top=3).collect()
+    assert [r["i"] for r in rows] == [1, 2, 3]
+    assert [r["share"] for r in rows] == pytest.approx([0.4, 0.7, 0.9])
+    assert [r["squared_share"] for r in rows] == pytest.approx([16 / 30, 25 / 30, 29 / 30])
+
+
+def test_regression_metrics_formulas(spark):
+    # Made-up labels and predictions.
+    rows = [(3.0, 2.5), (5.0, 5.5), (4.0, 4.0), (6.0, 5.0)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    m = L.regression_metrics(df, mean_label=4.5).first()
+    y, p = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    sse, sst = ((y - p) ** 2).sum(), ((y - 4.5) ** 2).sum()
+    assert (m["rows"], m["sse"], m["mse"], m["sst"]) == (4, pytest.approx(sse), pytest.approx(sse / 4), pytest.approx(sst))
+    assert m["r2"] == pytest.approx(1 - sse / sst)
