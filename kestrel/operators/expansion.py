@@ -66,10 +66,9 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
         return None, None
     lo, hi = (p.k + 1, s) if s > p.k else (p.k, p.k)
     cand = G.with_score(q).filter(F.col("score_r") >= F.lit(p.min_score))
-    ranked = ranked_running_totals(
-        cand, G.score_order(),
-        {"volume": F.col("degree"),
-         "users": F.when(F.col("kind") == G.USER, 1).otherwise(0).cast("long")}).persist()
+    running = {"volume": F.col("degree"),
+               "users": F.when(F.col("kind") == G.USER, 1).otherwise(0).cast("long")}
+    ranked = ranked_running_totals(cand, G.score_order(), running, rows=s).persist()
     ok = ranked.filter(
         F.col("rank").between(lo, hi)
         & (F.col("users") >= p.k)
@@ -86,9 +85,9 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
            users_only: bool = False, buckets: int = 1) -> DataFrame:
     """Run the expansion on compact edges ``(item_id, user_id, w)`` and
     return the audience, read back from ``state_dir/result`` (or
-    ``state_dir/users_result``). The graph is
-    written once under ``state_dir/graph`` in ``buckets`` hash buckets per
-    side (see :func:`graph.materialize`).
+    ``state_dir/users_result``). The graph is written once under
+    ``state_dir/graph`` in ``buckets`` hash buckets per side (see
+    :func:`graph.materialize`).
 
     Columns: ``rank, kind, vertex_id, score, degree, step``; with
     ``users_only`` the prefix's first k users, ranked among users:

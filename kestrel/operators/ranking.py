@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_root
 
 
+# Rows per range of the distributed ranking.
+ROWS_PER_RANGE = 2_000_000
+
+
 def ranked_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
-                          rank_col: str = "rank", parts: int | None = None) -> DataFrame:
+                          rank_col: str = "rank", parts: int | None = None,
+                          rows: int | None = None) -> DataFrame:
     """Add ``rank`` (1-based, in ``order``) and one running total per entry of
     ``sums`` (name -> expression summed over ranks 1..rank).
 
     ``order`` must be a total order (end it with a unique key) for the
-    ranks to repeat between runs.
+    ranks to repeat between runs. The number of ranges is ``parts``, or
+    about one per ``ROWS_PER_RANGE`` of ``rows`` when the row count is
+    known, never more than ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if parts is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = most if rows is None else max(1, min(most, -(-int(rows) // ROWS_PER_RANGE)))
     names = list(sums)
     base = df.select("*", *[e.alias(f"_x_{n}") for n, e in sums.items()])
     checkpoint_root(spark)
