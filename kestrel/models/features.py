@@ -47,10 +47,15 @@ def tf_idf(counts: DataFrame, doc: str, n_docs: int) -> DataFrame:
                     (F.col("count") * F.col("idf")).alias("weight")))
 
 
+def hashed_tf(df: DataFrame, tokens: str, buckets: int = BUCKETS) -> DataFrame:
+    """Add ``_tf``: raw term counts per hash bucket as a sparse vector."""
+    return HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=buckets).transform(df)
+
+
 def vector_tfidf(df: DataFrame, tokens: str, train: Column, buckets: int = BUCKETS,
                  out: str = "features"):
     """Add a TF-IDF vector column; the IDF is fitted on rows where ``train``
     holds. Returns (transformed frame, fitted IDF model)."""
-    tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=buckets).transform(df)
+    tf = hashed_tf(df, tokens, buckets)
     idf = IDF(inputCol="_tf", outputCol=out).fit(tf.filter(train))
     return idf.transform(tf).drop("_tf"), idf

@@ -11,8 +11,9 @@ from kestrel.functions import text as T
 from kestrel.models import classify as C
 from kestrel.models import features as FE
 from kestrel.models import spectrum as SP
-from kestrel.session import scratch_folder
-from kestrel.sources.tables import read_table
+from kestrel.session import state_folder
+from kestrel.sources import fs
+from kestrel.sources.tables import read_table, table_signature
 
 SEED = 42
 TEST_PERCENT = 20
@@ -94,19 +95,40 @@ def _features(spark, data_dir):
     return feats.persist(), idf
 
 
+LOGISTIC_REG = 0.001
+LOGISTIC_ITERS = 100
+
+
 def _logistic(spark, data_dir):
-    feats, idf = _features(spark, data_dir)
-    model = C.fit_logistic(feats.filter(F.col("split") == "train"))
+    """The spam model: IDF and logistic regression fitted on the training
+    rows, saved under a state folder keyed by the messages table and the
+    settings, and loaded from there by later jobs instead of refitted."""
+    from pyspark.ml.classification import LogisticRegressionModel
+    from pyspark.ml.feature import IDFModel
+    state = state_folder(spark, "spam_logistic_model", table_signature(spark, data_dir, "messages"),
+                         SEED, TEST_PERCENT, FE.BUCKETS, LOGISTIC_REG, LOGISTIC_ITERS)
+    saved = fs.committed_attempt(spark, state)
+    clean = _clean(spark, data_dir).withColumn("split", _split(F.col("y"), F.col("msg_id")))
+    clean = clean.withColumn("label", F.col("y").cast("double"))
+    if saved:
+        idf = IDFModel.load(f"{saved}/idf")
+        model = LogisticRegressionModel.load(f"{saved}/logistic")
+        feats = idf.transform(FE.hashed_tf(clean, "tokens")).drop("_tf")
+    else:
+        feats, idf = FE.vector_tfidf(clean, "tokens", F.col("split") == "train")
+        model = C.fit_logistic(feats.filter(F.col("split") == "train"), reg=LOGISTIC_REG, iters=LOGISTIC_ITERS)
+        path = fs.new_attempt(state)
+        idf.write().save(f"{path}/idf")
+        model.write().save(f"{path}/logistic")
+        fs.mark_complete(spark, path)
     return C.score(model, feats, "logistic"), model, idf
 
 
 def spam_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit IDF and L2 logistic regression on training rows, save the fitted
-    model, and report rows, spam, accuracy and AUC per split."""
-    scored, model, idf = _logistic(spark, data_dir)
-    root = scratch_folder(spark, "spam_classifier")
-    idf.write().save(f"{root}/idf")
-    model.write().save(f"{root}/logistic")
+    """Fit IDF and L2 logistic regression on training rows (the fitted
+    models are saved for the scoring jobs), and report rows, spam, accuracy
+    and AUC per split."""
+    scored, _, _ = _logistic(spark, data_dir)
     return C.split_quality(scored).select("split", "rows", "spam", "accuracy", "auc")
 
 

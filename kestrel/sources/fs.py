@@ -57,3 +57,10 @@ def content_signature(spark: SparkSession, path: str) -> tuple:
     summary = fsys.getContentSummary(p)
     return (str(fsys.makeQualified(p)), int(summary.getLength()), int(summary.getFileCount()),
             int(fsys.getFileStatus(p).getModificationTime()))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write an empty ``_SUCCESS`` marker into ``path`` (for writers, such as
+    model savers, that do not leave one)."""
+    fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(p, False).close()

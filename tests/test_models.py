@@ -188,3 +188,15 @@ def test_regression_metrics_formulas(spark):
     sse, sst = ((y - p) ** 2).sum(), ((y - 4.5) ** 2).sum()
     assert (m["rows"], m["sse"], m["mse"], m["sst"]) == (4, pytest.approx(sse), pytest.approx(sse / 4), pytest.approx(sst))
     assert m["r2"] == pytest.approx(1 - sse / sst)
+
+
+def test_saved_spam_model_is_reused_with_same_results(spark):
+    from kestrel.session import state_folder
+    from kestrel.sources import fs
+    from kestrel.sources.tables import table_signature
+    first = sorted(map(tuple, messages.spam_classifier_training(spark, data_dir()).collect()))
+    state = state_folder(spark, "spam_logistic_model", table_signature(spark, data_dir(), "messages"),
+                         messages.SEED, messages.TEST_PERCENT, 5000, messages.LOGISTIC_REG, messages.LOGISTIC_ITERS)
+    assert fs.committed_attempt(spark, state) is not None
+    again = sorted(map(tuple, messages.spam_logistic(spark, data_dir()).collect()))
+    assert again == first
