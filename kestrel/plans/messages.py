@@ -92,7 +92,7 @@ def _features(spark, data_dir):
     clean = _clean(spark, data_dir).withColumn("split", _split(F.col("y"), F.col("msg_id")))
     clean = clean.withColumn("label", F.col("y").cast("double"))
     feats, idf = FE.vector_tfidf(clean, "tokens", F.col("split") == "train")
-    return feats.persist(), idf
+    return feats, idf
 
 
 LOGISTIC_REG = 0.001
@@ -178,6 +178,7 @@ def spam_pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("count") * F.coalesce("idf", F.log(F.lit(n_train + 1.0)))).alias("v")))
     train_entries = weights.join(train_ids.withColumnRenamed("msg_id", "i"), "i", "left_semi")
     pca = SP.fit_sparse_pca(train_entries, n_train, PCA_COMPONENTS)
+    clean.unpersist()
     docs = clean.select(F.col("msg_id").alias("i"), "split", "y")
     out = SP.project_sparse(spark, weights, docs, pca)
     return out.select(F.col("i").alias("msg_id"), "split", "y", "features")

@@ -34,7 +34,7 @@ def _split_points(spark, data_dir):
 
 
 def _standardized(spark, data_dir):
-    pts = _split_points(spark, data_dir).persist()
+    pts = _split_points(spark, data_dir)
     stats = L.feature_stats(pts.filter(F.col("split") == "train"), N_FEATURES)
     return pts.withColumn("z", L.standardize(F.col("features"), stats))
 
