@@ -9,11 +9,15 @@ tried in order; the first prefix with at least k users, total degree in
 ``[2^(b+1), 5/6 vol)`` and lowest score at least ``(l + 2) 2^(b+1) / c4``
 is accepted and its first k vertices are the audience.
 
-Every step's q is written under a state folder in the shared checkpoint
-root (each attempt in its own folder, so nothing is overwritten); reading
-it back cuts the lineage, and a restarted run resumes after the last step
-that was committed. Only scalars (counts, the accepted prefix
-size) reach the driver.
+Every step writes, under a state folder in the shared checkpoint root, the
+rows of q that later work needs: those the truncation keeps and those
+scoring at least the sweep's threshold (both bounded by the walk's mass
+over epsilon or over the threshold, however many vertices a hot seed
+touches). The step's totals (nonzero entries, mass, kept entries) are
+measured in the same job and stored beside it. Reading the rows back cuts
+the lineage, each attempt has its own folder so nothing is overwritten,
+and a restarted run resumes after the last committed step. Only scalars
+(totals, the accepted prefix size) reach the driver.
 """
 
 from __future__ import annotations
@@ -111,7 +115,7 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     # Resume after the last written step, if any.
     step, r, r_rows = 0, None, None
     for t in range(p.steps, 0, -1):
-        last = fs.committed_attempt(spark, f"{state_dir}/q/step={t}")
+        last = _committed_step(spark, state_dir, t)
         if last:
             step = t
             break
@@ -119,26 +123,23 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
         r = G.seed_vector(deg, list(p.seeds))
         r_rows = len(p.seeds)
     else:
-        q = spark.read.parquet(last)
+        q, stats = last
         r = G.truncate(q, p.epsilon)
-        r_rows = r.count()
+        r_rows = int(stats["kept"])
         # The sweep of the last written step may not have run yet.
-        found = _sweep_and_write(spark, q, q.count(), n, vol, p, step, users_only, result_path)
+        found = _sweep_and_write(spark, q, int(stats["nonzero"]), n, vol, p, step, users_only, result_path)
         if found is not None:
             return found
 
     result = None
     while step < p.steps:
         step += 1
-        path = fs.new_attempt(f"{state_dir}/q/step={step}")
-        G.lazy_step(r, graph, r_rows).write.parquet(path)
-        q = spark.read.parquet(path)
-        s = q.count()
-        result = _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path)
+        q, stats = _write_step(spark, state_dir, step, G.lazy_step(r, graph, r_rows), p)
+        result = _sweep_and_write(spark, q, int(stats["nonzero"]), n, vol, p, step, users_only, result_path)
         if result is not None:
             break
         r = G.truncate(q, p.epsilon)
-        r_rows = r.count()
+        r_rows = int(stats["kept"])
         if r_rows == 0:
             break
     if result is None:
@@ -177,28 +178,52 @@ def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
     return spark.read.parquet(path)
 
 
+STEP_STATS = ("step int, nonzero bigint, mass double, kept bigint, kept_mass double, "
+              "above_threshold bigint, users_above_threshold bigint")
+
+
+def _write_step(spark, state_dir, step, q, p):
+    """Write the rows of one step's q that later work needs, measuring the
+    step's totals in the same job; return the rows read back and the totals."""
+    from pyspark.sql import Observation
+    scored = G.with_score(q)
+    kept = F.col("mass") >= F.col("degree") * F.lit(p.epsilon)
+    above = F.col("score_r") >= F.lit(p.min_score)
+    seen = Observation(f"step{step}")
+    measured = scored.observe(
+        seen, F.count(F.lit(1)).alias("nonzero"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass"),
+        F.count(F.when(kept, 1)).alias("kept"),
+        F.coalesce(F.sum(F.when(kept, F.col("mass"))), F.lit(0.0)).alias("kept_mass"),
+        F.count(F.when(above, 1)).alias("above_threshold"),
+        F.count(F.when(above & (F.col("kind") == G.USER), 1)).alias("users_above_threshold"))
+    path = fs.new_attempt(f"{state_dir}/q/step={step}")
+    measured.filter(kept | above).select("kind", "vertex_id", "mass", "degree").write.parquet(path)
+    stats = {"step": step, **seen.get}
+    stats_path = fs.new_attempt(f"{state_dir}/stats/step={step}")
+    spark.createDataFrame([stats], STEP_STATS).coalesce(1).write.parquet(stats_path)
+    return spark.read.parquet(path), stats
+
+
+def _committed_step(spark, state_dir, step):
+    """``(rows, totals)`` of a committed step, or None."""
+    rows = fs.committed_attempt(spark, f"{state_dir}/q/step={step}")
+    stats = fs.committed_attempt(spark, f"{state_dir}/stats/step={step}")
+    if rows is None or stats is None:
+        return None
+    return spark.read.parquet(rows), spark.read.parquet(stats).first().asDict()
+
+
 def trace(spark: SparkSession, state_dir: str, p: ExpansionParams) -> DataFrame:
-    """Per written step of an expansion: nonzero entries of q, their mass,
-    the entries and mass kept by the truncation, and how many vertices reach
-    the sweep's score threshold. Read from the step folders, so it also
-    describes a run that stopped early."""
-    rows = None
+    """Per committed step of an expansion: nonzero entries of q and their
+    mass, the entries and mass kept by the truncation, and how many vertices
+    (and users) reach the sweep's score threshold, read from the totals
+    stored with each step, so it also describes a run that stopped early."""
+    paths = []
     for t in range(1, p.steps + 1):
-        path = fs.committed_attempt(spark, f"{state_dir}/q/step={t}")
-        if path is None:
+        path = fs.committed_attempt(spark, f"{state_dir}/stats/step={t}")
+        if path is None or fs.committed_attempt(spark, f"{state_dir}/q/step={t}") is None:
             break
-        q = G.with_score(spark.read.parquet(path))
-        kept = q["mass"] >= q["degree"] * F.lit(p.epsilon)
-        one = q.agg(F.lit(t).cast("int").alias("step"),
-                    F.count(F.lit(1)).alias("nonzero"),
-                    F.sum("mass").alias("mass"),
-                    F.count(F.when(kept, 1)).alias("kept"),
-                    F.coalesce(F.sum(F.when(kept, F.col("mass"))), F.lit(0.0)).alias("kept_mass"),
-                    F.count(F.when(F.col("score_r") >= F.lit(p.min_score), 1)).alias("above_threshold"),
-                    F.count(F.when((F.col("score_r") >= F.lit(p.min_score)) & (F.col("kind") == G.USER), 1))
-                    .alias("users_above_threshold"))
-        rows = one if rows is None else rows.unionByName(one)
-    if rows is None:
-        return spark.createDataFrame([], "step int, nonzero bigint, mass double, kept bigint, kept_mass double, "
-                                         "above_threshold bigint, users_above_threshold bigint")
-    return rows
+        paths.append(path)
+    if not paths:
+        return spark.createDataFrame([], STEP_STATS)
+    return spark.read.schema(STEP_STATS).parquet(*paths)
