@@ -61,3 +61,11 @@ def sql(spark, query: str, **tables: DataFrame) -> DataFrame:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def after(df: DataFrame, ts_col: str, instant: str) -> DataFrame:
+    """Rows whose timestamp is strictly later than ``instant`` (ISO text with
+    an offset, such as ``2014-08-26T00:00:00+00:00``); null timestamps drop
+    out. The instant is absolute, so the session time zone does not matter."""
+    cut = F.to_timestamp(F.lit(instant), "yyyy-MM-dd'T'HH:mm:ssXXX")
+    return df.filter(F.col(ts_col) > cut)

@@ -123,3 +123,12 @@ def test_sql_over_named_frames(spark):
     a = spark.createDataFrame([(1, 10.0), (2, None)], "k int, v double")
     out = sql(spark, "SELECT count(*) AS n, avg(v) AS m FROM a_view WHERE k > 0", a_view=a).first()
     assert (out["n"], out["m"]) == (2, 10.0)
+
+
+def test_after_is_strict_and_drops_nulls(spark):
+    import datetime as dt
+
+    from kestrel.operators.relational import after
+    rows = [(1, dt.datetime(2014, 8, 26, 0, 0, 0)), (2, dt.datetime(2014, 8, 26, 0, 0, 1)), (3, None)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp")
+    assert [r["id"] for r in after(df, "ts", "2014-08-26T00:00:00+00:00").collect()] == [2]
