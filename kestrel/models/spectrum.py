@@ -135,12 +135,12 @@ def project_sparse(spark: SparkSession, entries: DataFrame, rows: DataFrame, pca
     v = pca["loadings"] / pca["std"][:, None]
     offset = -(pca["mean"][:, None] * v).sum(axis=0)
     k = v.shape[1]
+    # One column per component keeps the products and sums in generated code.
+    schema = "j int, " + ", ".join(f"w{c} double" for c in range(k))
     load = spark.createDataFrame(
-        [(int(c), [float(x) for x in v[a]]) for a, c in enumerate(pca["cols"])], "j int, w array<double>")
-    part = (entries.join(F.broadcast(load), "j")
-            .select(key, F.transform("w", lambda w: w * F.col("v")).alias("p")))
-    summed = part.groupBy(key).agg(
-        F.array(*[F.sum(F.col("p")[c]) for c in range(k)]).alias("p"))
+        [(int(col),) + tuple(float(x) for x in v[a]) for a, col in enumerate(pca["cols"])], schema)
+    summed = (entries.join(F.broadcast(load), "j").groupBy(key)
+              .agg(F.array(*[F.sum(F.col("v") * F.col(f"w{c}")) for c in range(k)]).alias("p")))
     base = F.array(*[F.lit(float(o)) for o in offset])
     return (rows.join(summed, key, "left")
             .select("*", F.when(F.col("p").isNull(), base)

@@ -132,3 +132,22 @@ def test_after_is_strict_and_drops_nulls(spark):
     rows = [(1, dt.datetime(2014, 8, 26, 0, 0, 0)), (2, dt.datetime(2014, 8, 26, 0, 0, 1)), (3, None)]
     df = spark.createDataFrame(rows, "id int, ts timestamp")
     assert [r["id"] for r in after(df, "ts", "2014-08-26T00:00:00+00:00").collect()] == [2]
+
+
+def test_week_rules_match_python_for_every_day_1990_to_2040(spark):
+    import datetime as dt
+
+    def mondays(year):
+        d = dt.date(year, 1, 1)
+        first = d + dt.timedelta(days=(7 - d.weekday()) % 7)
+        return (dt.date(year, 12, 31) - first).days // 7 + 1
+
+    start, end = dt.date(1990, 1, 1), dt.date(2040, 12, 31)
+    days = spark.range((end - start).days + 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("d"))
+    wy, w = D.week_of(F.col("d"))
+    got = days.select("d", wy.alias("wy"), w.alias("w"), D.weeks_in_year(wy).alias("n")).collect()
+    for r in got:
+        monday = r["d"] - dt.timedelta(days=r["d"].weekday())
+        assert (r["wy"], r["w"]) == (monday.year, (monday.timetuple().tm_yday - 1) // 7 + 1)
+        assert r["n"] == mondays(monday.year)
