@@ -151,3 +151,18 @@ def test_week_rules_match_python_for_every_day_1990_to_2040(spark):
         monday = r["d"] - dt.timedelta(days=r["d"].weekday())
         assert (r["wy"], r["w"]) == (monday.year, (monday.timetuple().tm_yday - 1) // 7 + 1)
         assert r["n"] == mondays(monday.year)
+
+
+def test_tokenizer_matches_unicode_regex_on_messages(spark):
+    import os
+
+    import regex
+    from support import odd_dir
+    msgs = spark.read.parquet(os.path.join(odd_dir(), "messages.parquet"))
+    df = msgs.select(T.parse_text(F.col("line")).alias("t")).select("t", T.tokenize(F.col("t")).alias("k"))
+    pattern = regex.compile(r"[\p{L}\p{M}\p{Nd}]+|[^\s\p{L}\p{M}\p{Nd}]")
+    clean = regex.compile(r"[\p{L}\p{Nd}]{2,}")
+    rows = df.select("t", "k", T.clean_tokens(F.col("k")).alias("c")).collect()
+    for r in rows:
+        assert r["k"] == pattern.findall(r["t"])
+        assert r["c"] == [x for x in r["k"] if clean.fullmatch(x)]

@@ -85,3 +85,40 @@ def test_rows_led_by_tabs_and_spaces(spark):
     m = parse_sparse_lines(lines, "value", N)
     assert sorted(r["i"] for r in m.rows.collect()) == [7, 8]
     assert sorted(map(tuple, m.entries.collect())) == [(7, 1, 2.0), (7, 3, 1.0)]
+
+
+def _python_parse(lines, n_cols=5000):
+    """The parsing rules written directly in Python."""
+    import re
+    num = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    rows, cells = set(), {}
+    for line in lines:
+        toks = line.split()
+        if not toks or not re.fullmatch(r"[+-]?[0-9]+", toks[0]):
+            continue
+        i = int(toks[0])
+        rows.add(i)
+        for t in toks[1:]:
+            j, sep, v = t.partition(":")
+            if sep and re.fullmatch(r"[0-9]+", j) and num.fullmatch(v) and int(j) < n_cols:
+                cells[(i, int(j))] = cells.get((i, int(j)), 0.0) + float(v)
+    return rows, {k: v for k, v in cells.items() if abs(v) >= 1e-9}
+
+
+def test_parser_matches_python_rules(spark):
+    import os
+
+    import numpy as np
+    from support import odd_dir
+    odd = [r[0] for r in spark.read.parquet(os.path.join(odd_dir(), "sparse_rows.parquet")).select("value").collect()]
+    rng = np.random.default_rng(5)
+    # Made-up lines mixing good and malformed tokens.
+    junk = ["7:", "x:1", ":2", "3:abc", "4:1e3", "5:-.5", "6:+2.", "9999:1", "12:1e-12", "12:-1e-12"]
+    made = [" ".join([str(int(rng.integers(0, 50)))] + list(rng.choice(junk, 4))) for _ in range(200)]
+    lines = odd + made
+    m = parse_sparse_lines(spark.createDataFrame([(x,) for x in lines], "value string"), "value", 5000)
+    rows, cells = _python_parse(lines)
+    assert {r["i"] for r in m.rows.collect()} == rows
+    got = {(r["i"], r["j"]): r["v"] for r in m.entries.collect()}
+    assert got.keys() == cells.keys()
+    assert all(abs(got[k] - cells[k]) <= 1e-9 * max(1.0, abs(cells[k])) for k in cells)
