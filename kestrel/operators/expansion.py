@@ -14,7 +14,7 @@ rows of q that later work needs: those the truncation keeps and those
 scoring at least the sweep's threshold (both bounded by the walk's mass
 over epsilon or over the threshold, however many vertices a hot seed
 touches). The step's totals (nonzero entries, mass, kept entries) are
-measured in the same job and stored beside it. Reading the rows back cuts
+measured from the cached step and stored beside it. Reading the rows back cuts
 the lineage, each attempt has its own folder so nothing is overwritten,
 and a restarted run resumes after the last committed step. Only scalars
 (totals, the accepted prefix size) reach the driver.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,22 +184,23 @@ STEP_STATS = ("step int, nonzero bigint, mass double, kept bigint, kept_mass dou
 
 
 def _write_step(spark, state_dir, step, q, p):
-    """Write the rows of one step's q that later work needs, measuring the
-    step's totals in the same job; return the rows read back and the totals."""
-    from pyspark.sql import Observation
-    scored = G.with_score(q)
+    """Write the rows of one step's q that later work needs and the step's
+    totals; return the rows read back and the totals. q is cached for the
+    two passes (totals, then the filtered write); its lineage is one step
+    long, so a lost block is cheap to recompute."""
+    scored = G.with_score(q).persist(StorageLevel.MEMORY_AND_DISK)
     kept = F.col("mass") >= F.col("degree") * F.lit(p.epsilon)
     above = F.col("score_r") >= F.lit(p.min_score)
-    seen = Observation(f"step{step}")
-    measured = scored.observe(
-        seen, F.count(F.lit(1)).alias("nonzero"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass"),
+    totals = scored.agg(
+        F.count(F.lit(1)).alias("nonzero"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass"),
         F.count(F.when(kept, 1)).alias("kept"),
         F.coalesce(F.sum(F.when(kept, F.col("mass"))), F.lit(0.0)).alias("kept_mass"),
         F.count(F.when(above, 1)).alias("above_threshold"),
-        F.count(F.when(above & (F.col("kind") == G.USER), 1)).alias("users_above_threshold"))
+        F.count(F.when(above & (F.col("kind") == G.USER), 1)).alias("users_above_threshold")).first()
     path = fs.new_attempt(f"{state_dir}/q/step={step}")
-    measured.filter(kept | above).select("kind", "vertex_id", "mass", "degree").write.parquet(path)
-    stats = {"step": step, **seen.get}
+    scored.filter(kept | above).select("kind", "vertex_id", "mass", "degree").write.parquet(path)
+    scored.unpersist()
+    stats = {"step": step, **totals.asDict()}
     stats_path = fs.new_attempt(f"{state_dir}/stats/step={step}")
     spark.createDataFrame([stats], STEP_STATS).coalesce(1).write.parquet(stats_path)
     return spark.read.parquet(path), stats

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources import fs
@@ -29,16 +29,13 @@ def iterate(spark: SparkSession, state_dir: str, start: DataFrame, start_rows: i
     paths = []
     for t in range(1, steps + 1):
         path = fs.committed_attempt(spark, f"{state_dir}/step={t}")
-        written = None
         if path is None:
             path = fs.new_attempt(f"{state_dir}/step={t}")
-            seen = Observation(f"walk_step_{t}")
-            step(vec, rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-            written = seen.get["rows"]
+            step(vec, rows).write.parquet(path)
         paths.append(path)
         out = spark.read.parquet(path)
         vec = keep(out) if keep else out
-        # The written row count comes from the write itself; a kept subset needs its own count.
-        rows = written if (written is not None and keep is None) else vec.count()
+        # Counting written Parquet reads only the file footers.
+        rows = vec.count()
     return (spark.read.option("basePath", state_dir).parquet(*paths)
             .withColumn("step", F.col("step").cast("int")))
