@@ -39,9 +39,12 @@ def parse_points(lines: DataFrame, id_col: str, value: str = "value", sep: str =
 
 
 def dot(vec: Column, weights: list[float]) -> Column:
-    """``vec . weights`` for an array column and constant weights."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    return F.aggregate(F.zip_with(vec, w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    """``vec . weights`` for an array column and constant weights, written
+    out term by term."""
+    total = F.lit(0.0)
+    for k, w in enumerate(weights):
+        total = total + vec[k] * F.lit(float(w))
+    return total
 
 
 def feature_stats(points: DataFrame, n: int, features: str = "features") -> list[tuple[float, float]]:
@@ -56,10 +59,13 @@ def feature_stats(points: DataFrame, n: int, features: str = "features") -> list
 def standardize(vec: Column, stats: list[tuple[float, float]]) -> Column:
     """``(x - mean) / std`` per feature with given statistics; 0 where std is 0
     (or undefined)."""
-    means = F.array(*[F.lit(float(m)) for m, _ in stats])
-    stds = F.array(*[F.lit(0.0 if not s or math.isnan(s) else float(s)) for _, s in stats])
-    centred = F.zip_with(vec, means, lambda x, m: x - m)
-    return F.zip_with(centred, stds, lambda c, s: F.when(s == 0, F.lit(0.0)).otherwise(c / s))
+    out = []
+    for k, (m, sd) in enumerate(stats):
+        if not sd or math.isnan(sd):
+            out.append(F.lit(0.0))
+        else:
+            out.append((vec[k] - F.lit(float(m))) / F.lit(float(sd)))
+    return F.array(*out)
 
 
 def column_summary(points: DataFrame, n: int, features: str = "features",
