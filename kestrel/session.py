@@ -40,15 +40,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a folder every executor can reach). Only
-    in local mode, when it is unset, a fresh folder is made and registered.
+    Job state lives directly under the configured folder, so a restarted
+    application finds what an earlier one wrote (Spark's own checkpoints go
+    to a per-context subfolder of it). On a cluster the setting must be
+    made; only in local mode, when it is unset, a fresh folder is made.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if path:
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if base:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(path)
-        return (sc.getCheckpointDir() or path).rstrip("/")
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-ckpt-"))
@@ -56,15 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def state_folder(spark: SparkSession, job: str, *key_parts) -> str:
-    """A per-job folder under the checkpoint root, keyed by the job's inputs
-    and parameters so that a restarted run finds its own earlier state."""
-    digest = hashlib.sha1(repr(key_parts).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{job}/{digest}"
+    """A per-job folder under the checkpoint root, keyed by the library
+    version, the job's inputs and its parameters, so that a restarted run
+    finds its own earlier state and never state written by other code."""
+    from kestrel import __version__
+    digest = hashlib.sha1(repr((__version__,) + key_parts).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/kestrel-state/{job}/{digest}"
 
 
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{job}/run-{os.getpid()}-{hashlib.sha1(os.urandom(16)).hexdigest()[:12]}"
+    return (f"{checkpoint_root(spark)}/kestrel-scratch/{job}/"
+            f"run-{os.getpid()}-{hashlib.sha1(os.urandom(16)).hexdigest()[:12]}")
 
 
 def right_size(df, rows: int, rows_per_partition: int = 1_000_000):

@@ -33,7 +33,7 @@ def test_checkpoint_root_made_when_unset_in_local_mode():
 
 def test_checkpoint_root_reads_existing_setting(spark):
     root = session.checkpoint_root(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
     assert session.state_folder(spark, "job", 1, 2) == session.state_folder(spark, "job", 1, 2)
     assert session.scratch_folder(spark, "job") != session.scratch_folder(spark, "job")
 
