@@ -59,11 +59,14 @@ def register_average(spark: SparkSession, name: str = "merge_average"):
 def average_sql(table: str, col: str, name: str = "merge_average", buckets: int = 64,
                 bucket_key: str | None = None) -> str:
     """SQL calling the registered aggregate: Spark builds one (sum, count)
-    buffer per bucket, skipping nulls, then the aggregate merges them."""
+    buffer per bucket, skipping nulls, then the aggregate merges them. One
+    empty buffer is always added, so an empty table still gives one (null)
+    row."""
     key = bucket_key or col
     return (f"SELECT {name}(s, n) AS average_{col} FROM ("
             f"SELECT sum({col}) AS s, count({col}) AS n FROM {table} "
-            f"GROUP BY pmod(hash({key}), {buckets}))")
+            f"GROUP BY pmod(hash({key}), {buckets}) "
+            f"UNION ALL SELECT CAST(NULL AS BIGINT) AS s, CAST(0 AS BIGINT) AS n)")
 
 
 def map_batches(df: DataFrame, setup: Callable[[], object],

@@ -166,3 +166,23 @@ def test_tokenizer_matches_unicode_regex_on_messages(spark):
     for r in rows:
         assert r["k"] == pattern.findall(r["t"])
         assert r["c"] == [x for x in r["k"] if clean.fullmatch(x)]
+
+
+def test_user_aggregate_skips_nulls_and_is_null_without_values(spark):
+    from kestrel.functions import udfs
+    udfs.register_average(spark, "merge_average")
+    cases = {"some": ([(1, 1000), (2, None), (3, 3000)], 2000.0), "nulls": ([(1, None), (2, None)], None),
+             "empty": ([], None)}
+    for name, (rows, want) in cases.items():
+        spark.createDataFrame(rows, "staff_id long, salary long").createOrReplaceTempView(f"pay_{name}")
+        got = spark.sql(udfs.average_sql(f"pay_{name}", "salary", bucket_key="staff_id")).first()[0]
+        assert got == want, name
+
+
+def test_upper_case_udf_keeps_nulls_and_spaces(spark):
+    from kestrel.functions import udfs
+    udfs.register_scalar(spark, "upper_text", udfs.upper_text, "string")
+    df = spark.createDataFrame([(" zoë  straße",), (None,)], "name string")
+    df.createOrReplaceTempView("names_for_upper")
+    got = [r[0] for r in spark.sql("SELECT upper_text(name) FROM names_for_upper").collect()]
+    assert got == [" ZOË  STRASSE", None]
