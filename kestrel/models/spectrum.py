@@ -132,6 +132,9 @@ def project_sparse(spark: SparkSession, entries: DataFrame, rows: DataFrame, pca
     ``z . V = sum_j v_j V_j / sigma_j - sum_j mu_j V_j / sigma_j``. The
     loadings table (kept columns x components, a bounded size) is broadcast
     and joined to the nonzero entries; rows without entries get the offset."""
+    if not pca["cols"] or pca["loadings"].shape[1] == 0:
+        # Nothing varies in the training rows: every score vector is empty.
+        return rows.withColumn("features", F.array().cast("array<double>"))
     v = pca["loadings"] / pca["std"][:, None]
     offset = -(pca["mean"][:, None] * v).sum(axis=0)
     k = v.shape[1]

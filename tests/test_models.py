@@ -200,3 +200,11 @@ def test_saved_spam_model_is_reused_with_same_results(spark):
     assert fs.committed_attempt(spark, state) is not None
     again = sorted(map(tuple, messages.spam_logistic(spark, data_dir()).collect()))
     assert again == first
+
+
+def test_sparse_pca_with_no_varying_column(spark):
+    entries = spark.createDataFrame([(0, 0, 1.0), (1, 0, 1.0)], "i long, j int, v double")
+    pca = SP.fit_sparse_pca(entries, 2, 3)
+    rows = spark.createDataFrame([(0,), (1,)], "i long")
+    got = SP.project_sparse(spark, entries, rows, pca).collect()
+    assert [r["features"] for r in got] == [[], []]
