@@ -86,7 +86,7 @@ def hard_metrics(scored: DataFrame, label: str = "label") -> DataFrame:
     pos = F.sum((y == 1).cast("long"))
     neg = F.sum((y == 0).cast("long"))
     n = F.count(F.lit(1))
-    acc = (tp + tn) / n
+    acc = F.try_divide(tp + tn, n)
     return scored.agg(
         n.alias("rows"), acc.alias("accuracy"), acc.alias("precision"),
         ((F.try_divide(tp, pos) + F.try_divide(tn, neg)) / 2).alias("label_auc"))

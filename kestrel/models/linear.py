@@ -95,10 +95,18 @@ def fit_least_squares(train: DataFrame, features: str = "z", label: str = "label
     above (its L2 term is not, hence the exact path for ridge). Returns
     ``(intercept, [w...])``.
     """
+    if n_features is None:
+        first = train.select(features).first()
+        if first is None:
+            return None, []
+        n_features = len(first[0])
+    p = n_features
     if not l1:
-        p = n_features or len(train.select(features).first()[0])
         both = train.select(F.concat(F.col(features), F.array(F.col(label))).alias("_v"))
         cov, mean, n = covariance(both, "_v", p + 1)
+        if n == 0:
+            # No training rows: the coefficients are undefined.
+            return None, [None] * p
         scale = (n - 1) / n
         szz, szy = cov[:p, :p] * scale, cov[:p, p] * scale
         a = szz + l2 * np.eye(p)
@@ -108,14 +116,18 @@ def fit_least_squares(train: DataFrame, features: str = "z", label: str = "label
     reg, alpha = (l1 + l2, l1 / (l1 + l2)) if l2 else (l1, 1.0)
     if l2:
         raise ValueError("elastic net is not supported: the L2 part would be rescaled")
+    if train.limit(1).count() == 0:
+        return None, [None] * p
     lr = LinearRegression(featuresCol="_vec", labelCol=label, fitIntercept=True, standardization=False,
                           regParam=reg, elasticNetParam=alpha, maxIter=iters, tol=1e-10)
     model = lr.fit(_with_vector(train, features))
     return float(model.intercept), [float(x) for x in model.coefficients]
 
 
-def predict(df: DataFrame, intercept: float, weights: list[float], features: str = "z") -> Column:
-    """``b + w . x`` for a constant model."""
+def predict(df: DataFrame, intercept: float | None, weights: list[float], features: str = "z") -> Column:
+    """``b + w . x`` for a constant model (null when the model is undefined)."""
+    if intercept is None:
+        return F.lit(None).cast("double")
     return F.lit(intercept) + dot(F.col(features), weights)
 
 
@@ -123,7 +135,7 @@ def regression_metrics(scored: DataFrame, mean_label: float, label: str = "label
                        prediction: str = "prediction") -> DataFrame:
     """``rows, sse, mse, sst, r2``; SST is taken about ``mean_label``."""
     err = F.col(label) - F.col(prediction)
-    dev = F.col(label) - F.lit(mean_label)
+    dev = F.col(label) - F.lit(mean_label).cast("double")
     return (scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("sse"),
                        F.sum(dev * dev).alias("sst"))
             .select("rows", "sse", F.try_divide(F.col("sse"), F.col("rows")).alias("mse"), "sst",

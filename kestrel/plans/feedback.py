@@ -83,7 +83,7 @@ def month_range_read(spark: SparkSession, data_dir: str, first: str = "2024-3",
     of the months ``first`` to ``last`` and count them."""
     root = scratch_folder(spark, "feedback_by_month")
     log = _log(spark, data_dir)
-    write_by_period(log.withColumn("month", month_label(F.col("logged_at"))), root, "month")
-    got = read_periods(spark, root, "month", first, last)
+    schema = write_by_period(log.withColumn("month", month_label(F.col("logged_at"))), root, "month")
+    got = read_periods(spark, root, "month", first, last, schema)
     return got.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
                                     F.round(F.sum("clicks"), 9).alias("clicks"))

@@ -89,8 +89,12 @@ def message_singular_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark, data_dir):
+    """TF-IDF vectors with the IDF fitted on training rows; (None, None)
+    when there are no training rows."""
     clean = _clean(spark, data_dir).withColumn("split", _split(F.col("y"), F.col("msg_id")))
     clean = clean.withColumn("label", F.col("y").cast("double"))
+    if clean.filter(F.col("split") == "train").limit(1).count() == 0:
+        return None, None
     feats, idf = FE.vector_tfidf(clean, "tokens", F.col("split") == "train")
     return feats, idf
 
@@ -110,6 +114,8 @@ def _logistic(spark, data_dir):
     saved = fs.committed_attempt(spark, state)
     clean = _clean(spark, data_dir).withColumn("split", _split(F.col("y"), F.col("msg_id")))
     clean = clean.withColumn("label", F.col("y").cast("double"))
+    if not saved and clean.filter(F.col("split") == "train").limit(1).count() == 0:
+        return None, None, None
     if saved:
         idf = IDFModel.load(f"{saved}/idf")
         model = LogisticRegressionModel.load(f"{saved}/logistic")
@@ -129,18 +135,27 @@ def spam_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     models are saved for the scoring jobs), and report rows, spam, accuracy
     and AUC per split."""
     scored, _, _ = _logistic(spark, data_dir)
+    if scored is None:
+        return spark.createDataFrame([], QUALITY_SCHEMA)
     return C.split_quality(scored).select("split", "rows", "spam", "accuracy", "auc")
 
 
+QUALITY_SCHEMA = "split string, rows bigint, spam bigint, accuracy double, auc double"
+
+
 def spam_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (L-BFGS) quality per split."""
     scored, _, _ = _logistic(spark, data_dir)
+    if scored is None:
+        return spark.createDataFrame([], QUALITY_SCHEMA)
     return C.split_quality(scored).select("split", "rows", "spam", "accuracy", "auc")
 
 
 def spam_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM quality per split, AUC of the margin."""
     feats, _ = _features(spark, data_dir)
+    if feats is None:
+        return spark.createDataFrame([], QUALITY_SCHEMA)
     model = C.fit_svm(feats.filter(F.col("split") == "train"))
     scored = C.score(model, feats, "svm")
     return C.split_quality(scored).select("split", "rows", "spam", "accuracy", "auc")
@@ -149,12 +164,16 @@ def spam_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted class of the logistic model on test rows."""
     scored, _, _ = _logistic(spark, data_dir)
+    if scored is None:
+        scored = spark.createDataFrame([], "split string, label double, predicted int")
     return C.confusion(scored.filter(F.col("split") == "test"))
 
 
 def spam_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, hard-label AUC and score AUC on test rows."""
     scored, _, _ = _logistic(spark, data_dir)
+    if scored is None:
+        scored = spark.createDataFrame([], "split string, label double, predicted int, score double")
     test = scored.filter(F.col("split") == "test")
     score_auc = C.auc(test)
     return C.hard_metrics(test).select(

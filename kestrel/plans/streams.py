@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import state_folder
-from kestrel.sources.tables import read_table, table_signature
+from kestrel.sources import fs
+from kestrel.sources.tables import read_table, table_path, table_signature
 from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
 
 # New files taken per micro-batch: each trigger rewrites the complete
@@ -16,10 +17,18 @@ from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete
 FILES_PER_TRIGGER = 100
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str):
+    """Stream a table stored either as a folder of files or as one file."""
+    path = table_path(data_dir, name)
+    if fs.is_folder(spark, path):
+        return stream_files(spark, path, max_files=FILES_PER_TRIGGER)
+    return stream_files(spark, data_dir, name_glob=f"{name}.parquet", max_files=FILES_PER_TRIGGER)
+
+
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every space-separated word of the message lines."""
     state = state_folder(spark, "streaming_word_count", table_signature(spark, data_dir, "messages"))
-    lines = stream_files(spark, data_dir, name_glob="messages.parquet", max_files=FILES_PER_TRIGGER).select(F.col("line").alias("value"))
+    lines = _table_stream(spark, data_dir, "messages").select(F.col("line").alias("value"))
     run_complete(word_counts(lines), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")
     return out if out is not None else spark.createDataFrame([], "word string, count bigint")
@@ -29,7 +38,7 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rows, click sums and last event time per item."""
     state = state_folder(spark, "streaming_clicks_per_item",
                          table_signature(spark, data_dir, "feedback_log"))
-    log = stream_files(spark, data_dir, name_glob="feedback_log.parquet", max_files=FILES_PER_TRIGGER).select("item_id", "clicks", "logged_at")
+    log = _table_stream(spark, data_dir, "feedback_log").select("item_id", "clicks", "logged_at")
     run_complete(clicks_by_item(log), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")
     if out is None:

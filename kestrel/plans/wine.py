@@ -66,7 +66,8 @@ def wine_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(spark, data_dir, l1=0.0, l2=0.0):
     z = _standardized(spark, data_dir)
-    b, w = L.fit_least_squares(z.filter(F.col("split") == "train"), "z", "label", l1=l1, l2=l2)
+    b, w = L.fit_least_squares(z.filter(F.col("split") == "train"), "z", "label", l1=l1, l2=l2,
+                               n_features=N_FEATURES)
     return z, b, w
 
 
@@ -89,7 +90,8 @@ def wine_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mean_label(z):
-    return float(z.agg(F.avg("label")).first()[0])
+    m = z.agg(F.avg("label")).first()[0]
+    return None if m is None else float(m)
 
 
 def wine_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def wine_regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     mean_label = _mean_label(z)
     out = None
     for name, l1, l2 in (("linear", 0.0, 0.0), ("lasso", LASSO_L1, 0.0), ("ridge", 0.0, RIDGE_L2)):
-        b, w = L.fit_least_squares(train, "z", "label", l1=l1, l2=l2)
+        b, w = L.fit_least_squares(train, "z", "label", l1=l1, l2=l2, n_features=N_FEATURES)
         m = L.regression_metrics(test.withColumn("prediction", L.predict(test, b, w, "z")), mean_label)
         m = m.select(F.lit(name).alias("model"), F.col("rows").alias("test_rows"), "sse", "mse", "sst", "r2")
         out = m if out is None else out.unionByName(m)

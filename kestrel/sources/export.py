@@ -29,11 +29,12 @@ def bulk_lines(df: DataFrame, index: F.Column, columns: list[str], routing: str
 
 
 def export_search_index(spark: SparkSession, root: str, key: str, prefix: str, columns: list[str],
-                        out: str, routing: str | None = None) -> None:
+                        out: str, routing: str | None = None, schema=None) -> None:
     """Write bulk files for every ``key=value`` folder under ``root`` (folders
     starting with ``_`` or ``.`` are skipped by the scan) into
-    ``out/index=<prefix>_<value>/``."""
-    src = spark.read.parquet(root)
+    ``out/index=<prefix>_<value>/``. ``schema`` (data and key columns)
+    lets an empty tree be read."""
+    src = (spark.read.schema(schema) if schema is not None else spark.read).parquet(root)
     index = F.concat(F.lit(f"{prefix}_"), F.col(key).cast("string"))
     lines = bulk_lines(src, index, columns, routing)
     lines.hint("rebalance", "index").write.partitionBy("index").text(out)
@@ -43,6 +44,9 @@ def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
     """Per index: documents, distinct routing values and the sum of the
     documents' ``std_cnt``, read back from written bulk files."""
     lines = spark.read.text(out)
+    if "index" not in lines.columns:
+        # An empty export has no index folders to discover.
+        lines = lines.withColumn("index", F.lit(None).cast("string"))
     is_action = F.col("value").startswith('{"index":')
     routing = F.get_json_object("value", "$.index.routing")
     cnt = F.get_json_object("value", "$.std_cnt").cast("long")
@@ -52,20 +56,24 @@ def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
         F.sum(F.when(~is_action, cnt)).alias("cnt_sum"))
 
 
-def write_partitioned(df: DataFrame, root: str, key: str) -> None:
+def write_partitioned(df: DataFrame, root: str, key: str):
     """Parquet in ``key=value`` folders. Rows are rebalanced by key first:
-    few files per folder, and a hot key is split over several tasks."""
+    few files per folder, and a hot key is split over several tasks.
+    Returns the schema to read the tree back with (key last)."""
     df.hint("rebalance", key).write.partitionBy(key).parquet(root)
+    from pyspark.sql import types as T
+    return T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
 
 
-def audit_partitions(spark: SparkSession, root: str, key: str) -> DataFrame:
+def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> DataFrame:
     """Rows, data files and bytes per ``key=value`` folder, and whether the
     folder still holds a ``_temporary`` folder (an unfinished write).
 
     Rows, files and sizes come from one scan of the file metadata columns;
     the unfinished check is one glob over the tree.
     """
-    scan = spark.read.parquet(root).select(
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    scan = reader.parquet(root).select(
         key, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
     per_file = scan.groupBy(key, "file", "size").agg(F.count(F.lit(1)).alias("rows"))
     per_part = per_file.groupBy(key).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),

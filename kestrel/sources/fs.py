@@ -64,3 +64,8 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     model savers, that do not leave one)."""
     fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
     fs.create(p, False).close()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fsys, p = _fs_and_path(spark, path)
+    return bool(fsys.exists(p) and fsys.getFileStatus(p).isDirectory())

@@ -34,14 +34,17 @@ def month_labels(first: str, last: str) -> list[str]:
     return out
 
 
-def write_by_period(df: DataFrame, root: str, key: str, mode: str = "error") -> None:
+def write_by_period(df: DataFrame, root: str, key: str, mode: str = "error") -> T.StructType:
     """Write ``df`` as Parquet into one ``key=label`` folder per label.
 
     Rows are rebalanced by the key first, so each folder gets few files,
     while adaptive execution splits a hot label over several tasks instead
-    of sending all its rows to one.
+    of sending all its rows to one. Returns the schema to read the folders
+    back with (the key as text).
     """
     df.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(root)
+    return T.StructType([f for f in df.schema.fields if f.name != key]
+                        + [T.StructField(key, T.StringType())])
 
 
 def read_periods(spark: SparkSession, root: str, key: str, first: str, last: str,
