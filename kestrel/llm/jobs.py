@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.archives import read_archives, write_archives
 from kestrel.llm.decontaminate import find_leaks
+from kestrel.llm.jaccard import near_duplicate_classes
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import rate_quality
 from kestrel.llm.secrets import find_secrets
+from kestrel.llm.suffix_lm import score_texts
 from kestrel.llm.token_files import read_tokens, write_tokens
+from kestrel.llm.toxicity import score_toxicity
 from kestrel.llm.urls import judge_urls
 from kestrel.session import scratch_folder
 from kestrel.sources.tables import read_table
@@ -68,3 +71,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules' counts and verdict for every document."""
     return rate_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of three-word shingles and its component of texts that are 90% alike."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.9)
+
+
+def fifth(remainder: int) -> F.Column:
+    """The documents that a job leaves out of its training: a fifth by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree learned from four fifths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=fifth(1))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from labelled ones among four fifths of them."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), fifth(0))
