@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import LOWER, SPACED, find_words, mix, text_bytes, text_slices, window_hashes
@@ -20,7 +20,7 @@ from kestrel.operators.components import connected_components
 from kestrel.session import scratch_folder
 
 SETS = "doc_id long, n_shingles long, class long"
-SEGMENTS = "id long, n long, own long, fragment int, shingles array<long>, keys array<long>"
+SEGMENTS = "id long, n long, fragment int, shingles array<long>"
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, similarity: float = 0.9) -> DataFrame:
@@ -50,12 +50,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, similarity:
         .repartition(fragments, "fragment").sortWithinPartitions("fragment") \
         .mapInArrow(_own_shingles, "id long, own long").groupBy("id").agg(F.sum("own").alias("own"))
     # A text that shares less than the share asked for with all others together links with none.
-    alike = stored(classes.join(own, "id", "left").select("id", "first_doc", "n", F.coalesce("own", F.lit(0)).alias("own"))
-                   .where(f"100 * (n - own) >= {percent} * n"), "alike")
-    segments = stored(docs.join(alike, docs["doc_id"] == alike["first_doc"]).select("id", "text", "n", "own")
-                      .mapInArrow(_segments(shingle_words, percent), SEGMENTS).where("size(shingles) > 0")
+    alike = stored(classes.join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n")
+                   .select("id", "first_doc", "n"), "alike")
+    segments = stored(docs.join(alike, docs["doc_id"] == alike["first_doc"]).select("id", "text", "n")
+                      .mapInArrow(_segments(shingle_words), SEGMENTS).where("size(shingles) > 0")
                       .dropDuplicates(["id", "fragment"]), "segments")
-    keys = stored(segments.select("id", "n", "own", F.explode("keys").alias("key")), "keys")
+    keys = stored(_keys(segments, percent), "keys")
     links = stored(_linked(_with_first(keys, percent), segments, percent), "links")
     # Most groups hang together by now. What is left are pairs across components that share a key.
     part = connected_components(links)
@@ -77,33 +77,44 @@ def _named(sets: DataFrame, named: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), name).alias("component_id"))
 
 
-def _may_link(percent: int, a: str, b: str) -> str:
-    """Whether the sizes, and the shingles that no other text has, leave room for enough overlap."""
-    return (f"{100 + percent} * least({a}.n - {a}.own, {b}.n - {b}.own) >= {percent} * ({a}.n + {b}.n)")
+def _keys(segments: DataFrame, percent: int) -> DataFrame:
+    """Each text's rarest shingles, so many that texts which link have one in common. ``place`` counts the rarer
+    ones before a key, and ``own`` those that no other text has."""
+    every = segments.select("id", "n", F.explode("shingles").alias("key"))
+    text = Window.partitionBy("id")
+    return every.join(every.groupBy("key").agg(F.count("*").alias("texts")), "key") \
+        .withColumn("place", F.row_number().over(text.orderBy("texts", "key")) - 1) \
+        .withColumn("own", F.sum((F.col("texts") == 1).cast("long")).over(text)) \
+        .where(f"texts > 1 AND 100 * (n - place) >= {percent} * n").select("id", "n", "own", "key", "place")
+
+
+def _may_link(percent: int) -> str:
+    """Whether texts x and y can overlap enough if this key is the rarest that they share."""
+    return f"{100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)"
 
 
 def _with_first(keys: DataFrame, percent: int) -> DataFrame:
     """Each text with the most ordinary one that has the same key: as many pairs as texts, however large a group."""
-    first = keys.groupBy("key").agg(F.min(F.struct("own", "id", "n")).alias("f"), F.count("*").alias("texts")) \
+    first = keys.groupBy("key").agg(F.min(F.struct("own", "id", "n", "place")).alias("f"), F.count("*").alias("texts")) \
         .where("texts > 1").select("key", "f.*")
-    return keys.alias("x").join(first.alias("y"), "key").where("x.id != y.id").where(_may_link(percent, "x", "y")) \
+    return keys.alias("x").join(first.alias("y"), "key").where("x.id != y.id").where(_may_link(percent)) \
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
 def _across(keys: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts of different components that share a key. Texts of one size and component are a cell, and
     cells are paired before texts, so a large component costs no more than a small one."""
-    cells = keys.groupBy("key", "component", "n").agg(F.min("own").alias("own"))
+    cells = keys.groupBy("key", "component", "n").agg(F.min("place").alias("place"))
     several = cells.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
     cells = cells.join(several, "key")
     pairs = cells.alias("x").join(cells.alias("y"), "key").where("x.component < y.component") \
-        .where(_may_link(percent, "x", "y")) \
+        .where(_may_link(percent)) \
         .select("key", F.col("x.component").alias("cx"), F.col("x.n").alias("nx"),
                 F.col("y.component").alias("cy"), F.col("y.n").alias("ny"))
     x, y = keys.alias("x"), keys.alias("y")
     return pairs.alias("p").join(x, F.expr("x.key = p.key AND x.component = p.cx AND x.n = p.nx")) \
-        .join(y, F.expr("y.key = p.key AND y.component = p.cy AND y.n = p.ny")).where(_may_link(percent, "x", "y")) \
+        .join(y, F.expr("y.key = p.key AND y.component = p.cy AND y.n = p.ny")).where(_may_link(percent)) \
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -213,9 +224,8 @@ def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield count(rows)
 
 
-def _segments(size: int, percent: int, fragments: int = 8):
-    """A text's shingles by fragment. Its keys are its first shingles in the global order, so many that any text
-    that links with it has one of them among its own keys."""
+def _segments(size: int, fragments: int = 8):
+    """Each text's shingles by fragment."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_slices(batch, "text"):
@@ -227,16 +237,10 @@ def _segments(size: int, percent: int, fragments: int = 8):
                 row, hashes = row[order], hashes[order]
                 part = (hashes >> np.uint64(61)).astype(np.int64)
                 edges = np.searchsorted(row * fragments + part, np.arange((last - first) * fragments + 1))
-                n = np.diff(edges[::fragments])
-                prefix = edges[:-1:fragments] + n - -(-percent * n // 100) + 1
-                ends = np.clip(np.repeat(prefix, fragments), edges[:-1], edges[1:])
-                values = hashes.view(np.int64)
-                repeat = lambda name: batch.column(name)[first:last].take(pa.array(np.repeat(np.arange(last - first), fragments)))
-                keys = np.concatenate([[0], np.cumsum(ends - edges[:-1])])
-                chosen = np.arange(keys[-1]) + np.repeat(edges[:-1] - keys[:-1], np.diff(keys))
+                each = pa.array(np.repeat(np.arange(first, last), fragments))
+                repeat = lambda name: batch.column(name).take(each)
                 yield pa.RecordBatch.from_arrays(
-                    [repeat("id"), repeat("n"), repeat("own"), pa.array(np.tile(np.arange(fragments), last - first), pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values)),
-                     pa.ListArray.from_arrays(pa.array(keys, pa.int32()), pa.array(values[chosen]))],
-                    ["id", "n", "own", "fragment", "shingles", "keys"])
+                    [repeat("id"), repeat("n"), pa.array(np.tile(np.arange(fragments), last - first), pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes.view(np.int64)))],
+                    ["id", "n", "fragment", "shingles"])
     return rows
