@@ -48,7 +48,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, similarity:
     own = docs.mapInArrow(_fragment_rows(shingle_words, fragments), "fragment int, hashes binary, owners binary,"
                                                                    " classes binary") \
         .repartition(fragments, "fragment").sortWithinPartitions("fragment") \
-        .mapInArrow(_own_shingles, "id long, own long").groupBy("id").agg(F.sum("own").alias("own"))
+        .mapInArrow(_own_shingles(fragments), "bucket int, ids binary, own binary") \
+        .repartition(fragments, "bucket").sortWithinPartitions("bucket").mapInArrow(_summed, "id long, own long")
     # A text that shares less than the share asked for with all others together links with none.
     alike = stored(classes.join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n")
                    .select("id", "first_doc", "n"), "alike")
@@ -201,8 +202,8 @@ def _fragment_rows(size: int, fragments: int):
     return rows
 
 
-def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per fragment, how many shingles only one class has."""
+def _own_shingles(buckets: int):
+    """Per fragment, how many shingles only one class has; a row for each bucket of classes, not for each class."""
     def count(rows: list[dict]) -> pa.RecordBatch:
         hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows])
         owner = np.concatenate([np.frombuffer(r["classes"], np.uint64)[np.frombuffer(
@@ -212,16 +213,43 @@ def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         low, high = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
         classes, own = np.unique(low[(low == high) & (low > 0)], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(classes.view(np.int64)), pa.array(own)], ["id", "own"])
-
-    rows: list[dict] = []
-    for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
-        if rows and row["fragment"] != rows[0]["fragment"]:
+        bucket = (classes % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        classes, own, edges = classes[order], own[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        out = [(i, classes[a:b].tobytes(), own[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], t) for i, t in enumerate(
+            (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "ids", "own"])
+
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
+            if rows and row["fragment"] != rows[0]["fragment"]:
+                yield count(rows)
+                rows = []
+            rows.append(row)
+        if rows:
             yield count(rows)
-            rows = []
-        rows.append(row)
+    return fragments
+
+
+def _summed(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The sums over all fragments, folded whenever ``most`` counts have come together."""
+    def folded(rows: list[tuple]) -> tuple:
+        ids, at = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
+        return ids, np.bincount(at, np.concatenate([r[1] for r in rows])).astype(np.int64)
+
+    rows, size, bucket = [], 0, None
+    for row in (r for b in batches for i in range(0, len(b), 64) for r in b[i:i + 64].to_pylist()):
+        if rows and (row["bucket"] != bucket or size > most):
+            rows = [folded(rows)]
+            size = 0
+            if row["bucket"] != bucket:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows.pop()], ["id", "own"])
+        bucket = row["bucket"]
+        rows.append((np.frombuffer(row["ids"], np.int64), np.frombuffer(row["own"], np.int64)))
+        size += len(rows[-1][0])
     if rows:
-        yield count(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in folded(rows)], ["id", "own"])
 
 
 def _segments(size: int, fragments: int = 8):

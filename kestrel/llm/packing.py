@@ -96,49 +96,41 @@ def length_patterns(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_counts(patterns: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
-    """Non-negative uses of each pattern that bring the lengths used closest to ``counts`` (accelerated
-    projected gradient; the step is safe as no column of the problem is longer than its number of parts)."""
+    """Non-negative uses of each pattern that bring the lengths used closest to ``counts``, by accelerated projected
+    gradient. A length's error weighs as its tokens do: short pieces left over still fill gaps later."""
     size = len(counts)
-    used = lambda x: sum(np.bincount(patterns[:, i], x, size) for i in range(3)) * (np.arange(size) > 0)
+    weight = np.arange(size) / size
+    used = lambda x: sum(np.bincount(patterns[:, i], x, size) for i in range(3))
     power = np.ones(len(patterns))
-    for _ in range(20):  # the largest eigenvalue sets the step
-        power = (lambda r: r[patterns].sum(1))(used(power / np.linalg.norm(power)))
+    for _ in range(20):  # the largest eigenvalue bounds the step
+        power = (weight * used(power / np.linalg.norm(power)))[patterns].sum(1)
     step = 1 / (1.05 * np.linalg.norm(power))
     x = y = np.zeros(len(patterns))
     t = 1.0
     for _ in range(steps):
-        gap = used(y) - counts
-        gap[0] = 0
-        nearer = np.maximum(0, y - step * gap[patterns].sum(1))
+        nearer = np.maximum(0, y - step * (weight * (used(y) - counts))[patterns].sum(1))
         t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
         x, y = nearer, nearer + (before - 1) / t * (nearer - x)
     return x
 
 
-def pattern_plan(counts: np.ndarray, rounds: int = 4) -> Plan:
+def pattern_plan(counts: np.ndarray) -> Plan:
     """Sequences that hold every counted piece once, as (lengths, how many such sequences)."""
     left, plan = counts.astype(np.int64).copy(), []
     full = len(left) - 1
     if left[full]:
         plan.append(((full,), int(left[full])))
         left[full] = 0
-    for _ in range(rounds):
-        patterns = length_patterns(left)
-        if not len(patterns):
-            break
-        fitted, placed = fit_counts(patterns, left), 0
-        for i in np.argsort(-fitted, kind="stable"):
-            if fitted[i] < 0.5:
-                break
+    patterns = length_patterns(left)
+    if len(patterns):
+        fitted = fit_counts(patterns, left)
+        for i in np.argsort(-fitted, kind="stable")[:int((fitted >= 1).sum())]:
             parts = tuple(int(p) for p in patterns[i] if p)
-            n = min(int(round(fitted[i])), *(int(left[p]) // parts.count(p) for p in parts))
-            if n > 0:
+            n = min(int(fitted[i]), *(int(left[p]) // parts.count(p) for p in parts))
+            if n:
                 plan.append((parts, n))
-                placed += n
                 for p in parts:
                     left[p] -= n
-        if not placed:
-            break
     return plan + best_fit(left)
 
 
