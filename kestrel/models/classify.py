@@ -49,7 +49,7 @@ def auc(scored: DataFrame, label: str = "label", score_col: str = "score") -> fl
     if not counts["n"] or counts["p"] in (0, counts["n"]):
         return None
     ev = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label,
-                                       metricName="areaUnderROC")
+                                       metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label).cast("double"))))
 
 

@@ -164,13 +164,13 @@ def _sweep_and_write(spark, q, s, n, vol, p, step, users_only, result_path):
                              & (F.col("users") <= p.k))
                .select(F.col("users").cast("int").alias("rank"),
                        F.col("vertex_id").alias("user_id"),
-                       F.col("score_r").alias("score"),
+                       "score",
                        F.col("degree").cast("double").alias("degree"),
                        F.lit(step).cast("int").alias("step")))
     else:
         out = (ranked.filter(F.col("rank") <= p.k)
                .select(F.col("rank").cast("int").alias("rank"), "kind", "vertex_id",
-                       F.col("score_r").alias("score"),
+                       "score",
                        F.col("degree").cast("double").alias("degree"),
                        F.lit(step).cast("int").alias("step")))
     path = fs.new_attempt(result_path)

@@ -24,7 +24,6 @@ SEED_ITEMS = tuple(range(1, 37))
 # variants; both use at most 100 steps with b = 1 and l = 1.
 UNIT_EXPANSION = ExpansionParams(seeds=SEED_ITEMS, k=500, epsilon=0.0001, c4=420000, steps=100)
 CLICK_EXPANSION = ExpansionParams(seeds=SEED_ITEMS, k=10, epsilon=0.1, c4=140, steps=100)
-SCORE_PLACES = 12
 
 
 def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -37,10 +36,6 @@ def _unit_graph(spark, data_dir):
     return log, G.compact_edges(G.unit_edges(log))
 
 
-def _round(c, places=SCORE_PLACES):
-    return F.round(c, places)
-
-
 def _buckets(spark, data_dir):
     """Walk-graph buckets sized from the log's stored bytes."""
     return G.buckets_for(table_signature(spark, data_dir, "feedback_log")[1])
@@ -64,8 +59,8 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
     expand(spark, compact, UNIT_EXPANSION, state, buckets=_buckets(spark, data_dir))
     return trace(spark, state, UNIT_EXPANSION).select(
-        "step", "nonzero", _round(F.col("mass")).alias("mass"), "kept",
-        _round(F.col("kept_mass")).alias("kept_mass"), "above_threshold", "users_above_threshold")
+        "step", "nonzero", "mass", "kept",
+        "kept_mass", "above_threshold", "users_above_threshold")
 
 
 def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +81,7 @@ def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk_output(df: DataFrame, value: str) -> DataFrame:
-    return df.select("step", "kind", "vertex_id", _round(F.col("mass")).alias(value))
+    return df.select("step", "kind", "vertex_id", F.col("mass").alias(value))
 
 
 def lazy_walk_propagation(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
@@ -138,7 +133,7 @@ def sweep_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         {"volume": F.col("degree"),
          "users": F.when(F.col("kind") == G.USER, 1).otherwise(0).cast("long")})
     return ranked.select(F.col("rank").cast("long").alias("rank"), "kind", "vertex_id",
-                         F.col("score_r").alias("score"),
+                         "score",
                          F.col("volume").cast("double").alias("volume"),
                          F.col("users").cast("long").alias("users"))
 
@@ -178,7 +173,7 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
         return log.groupBy(col).agg(F.count(F.lit(1)).alias("degree"),
                                     F.sum(clicks).alias("wd")).select(
             F.lit(kind).alias("kind"), F.col(col).alias("vertex_id"), "degree",
-            F.round("wd", 9).alias("weighted_degree"))
+            F.col("wd").alias("weighted_degree"))
     return side(G.ITEM, "item_id").unionByName(side(G.USER, "user_id"))
 
 
@@ -189,7 +184,7 @@ def graph_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count_distinct("item_id") + F.count_distinct("user_id")).alias("vertices"),
         F.count(F.lit(1)).alias("edges"),
         (2 * F.count(F.lit(1))).alias("volume"),
-        F.round(2 * F.coalesce(F.sum("clicks"), F.lit(0.0)), 9).alias("weighted_volume"))
+        (2 * F.coalesce(F.sum("clicks"), F.lit(0.0))).alias("weighted_volume"))
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +192,7 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     _, compact = _unit_graph(spark, data_dir)
     deg = G.degrees(compact)
     m = G.transition_matrix(G.annotate(compact, deg), deg)
-    return m.withColumn("value", _round(F.col("value")))
+    return m
 
 
 def walk_vertex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +200,8 @@ def walk_vertex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     deg, q = _one_step(spark, data_dir)
     return (deg.join(q.select("kind", "vertex_id", "mass"), G.KEY, "left")
             .select("kind", "vertex_id", F.col("degree").cast("long").alias("degree"),
-                    _round(F.coalesce(F.col("mass"), F.lit(0.0))).alias("mass"),
-                    _round(F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("degree")).alias("score")))
+                    F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass"),
+                    (F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("degree")).alias("score")))
 
 
 def seed_vector(spark: SparkSession, data_dir: str) -> DataFrame:

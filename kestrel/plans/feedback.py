@@ -24,14 +24,14 @@ def _log(spark, data_dir, *cols):
 def clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and click-weight sum per item."""
     out = R.sum_by_key(_log(spark, data_dir, "item_id", "clicks"), "item_id", "clicks", "clicks")
-    return out.select("item_id", "rows", F.round("clicks", 9).alias("clicks"))
+    return out.select("item_id", "rows", "clicks")
 
 
 def click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global count, non-null count, sum and mean of click weights."""
     t = R.totals(_log(spark, data_dir, "clicks"), "clicks")
-    return t.select("rows", "clicked", F.round("total", 9).alias("total"),
-                    F.round("mean", 12).alias("mean"))
+    return t.select("rows", "clicked", "total",
+                    "mean")
 
 
 def users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def top_items_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 items with the highest click-weight sum (ties by item id)."""
     sums = (_log(spark, data_dir, "item_id", "clicks").filter(F.col("clicks").isNotNull())
             .groupBy("item_id").agg(F.sum("clicks").alias("clicks")))
-    top = R.top_k(sums, [F.col("clicks").desc(), F.col("item_id").asc()], TOP_ITEMS)
-    return top.select(F.col("rank").cast("int"), "item_id", F.round("clicks", 9).alias("clicks"))
+    top = R.top_k(sums, [F.round("clicks", 9).desc(), F.col("item_id").asc()], TOP_ITEMS)
+    return top.select(F.col("rank").cast("int"), "item_id", "clicks")
 
 
 def latest_feedback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def daily_item_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir, "item_id", "user_id", "clicks", "logged_at")
     return (log.groupBy("item_id", utc_date(F.col("logged_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
-                 F.round(F.sum("clicks"), 9).alias("clicks")))
+                 F.sum("clicks").alias("clicks")))
 
 
 def user_active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +86,4 @@ def month_range_read(spark: SparkSession, data_dir: str, first: str = "2024-3",
     schema = write_by_period(log.withColumn("month", month_label(F.col("logged_at"))), root, "month")
     got = read_periods(spark, root, "month", first, last, schema)
     return got.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
-                                    F.round(F.sum("clicks"), 9).alias("clicks"))
+                                    F.sum("clicks").alias("clicks"))

@@ -10,7 +10,6 @@ from kestrel.sources.sparse import SparseMatrix, parse_sparse_lines
 from kestrel.sources.tables import read_table
 
 N_COLS = 5000
-PLACES = 9
 
 
 def load_matrix(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> SparseMatrix:
@@ -23,25 +22,25 @@ def load_matrix(spark: SparkSession, data_dir: str, lines: DataFrame | None = No
 def sparse_rows_to_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinate entries ``(i, j, v)``."""
     m = load_matrix(spark, data_dir)
-    return m.entries.select("i", "j", F.round("v", PLACES).alias("v"))
+    return m.entries.select("i", "j", "v")
 
 
 def sparse_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, stored entry count and grand total."""
     s = M.summary(load_matrix(spark, data_dir))
-    return s.withColumn("total", F.round("total", PLACES))
+    return s
 
 
 def sparse_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and entry count of every row (0 for empty rows)."""
-    return M.row_sums(load_matrix(spark, data_dir)).withColumn("total", F.round("total", PLACES))
+    return M.row_sums(load_matrix(spark, data_dir))
 
 
 def sparse_column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of every column 0..4999 (0 for empty columns)."""
-    return M.column_sums(load_matrix(spark, data_dir)).withColumn("total", F.round("total", PLACES))
+    return M.column_sums(load_matrix(spark, data_dir))
 
 
 def sparse_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``A^T A`` for every column pair that shares a row."""
-    return M.gram(load_matrix(spark, data_dir)).withColumn("v", F.round("v", PLACES))
+    return M.gram(load_matrix(spark, data_dir))

@@ -59,8 +59,8 @@ def message_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
     n = clean.count()
     out = FE.tf_idf(FE.term_counts(clean, "msg_id", "tokens"), "msg_id", n)
-    return out.select("msg_id", "bucket", "tf", F.round("idf", 12).alias("idf"),
-                      F.round("weight", 9).alias("weight"))
+    return out.select("msg_id", "bucket", "tf", "idf",
+                      "weight")
 
 
 def _split(y_col, id_col):

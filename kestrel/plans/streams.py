@@ -43,4 +43,4 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     out = latest_result(spark, f"{state}/result")
     if out is None:
         out = spark.createDataFrame([], "item_id bigint, rows bigint, clicks double, last_seen timestamp")
-    return out.select("item_id", "rows", F.round("clicks", 9).alias("clicks"), "last_seen")
+    return out.select("item_id", "rows", "clicks", "last_seen")

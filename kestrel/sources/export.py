@@ -9,12 +9,18 @@ are written partitioned by their index name, never one job per folder.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources import fs
 
 
+#: The folder of rows whose key is null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
 def bulk_lines(df: DataFrame, index: F.Column, columns: list[str], routing: str | None = None,
                doc_id: str | None = None) -> DataFrame:
     """``(index, value)`` where value is ``action + '\\n' + document``."""
@@ -69,8 +75,9 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
     """Rows, data files and bytes per ``key=value`` folder, and whether the
     folder still holds a ``_temporary`` folder (an unfinished write).
 
-    Rows, files and sizes come from one scan of the file metadata columns;
-    the unfinished check is one glob over the tree.
+    Every folder has a row, with zeros where it holds no data file. Rows,
+    files and sizes come from one scan of the file metadata columns; the
+    folders and unfinished writes are found by one glob each.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     scan = reader.parquet(root).select(
@@ -79,11 +86,17 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
     per_part = per_file.groupBy(key).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
                                          F.sum("size").alias("bytes"))
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + f"/{key}=*/_temporary")
     fsys, _ = fs._fs_and_path(spark, root)
-    hits = fsys.globStatus(pattern) or []
-    unfinished = sorted({h.getPath().getParent().getName().split("=", 1)[1] for h in hits})
-    flags = spark.createDataFrame([(v,) for v in unfinished], "value string")
-    flagged = per_part.join(F.broadcast(flags), per_part[key].cast("string") == flags["value"], "left")
-    return flagged.select(key, F.col("rows").cast("long"), F.col("files").cast("long"),
-                          F.col("bytes").cast("long"), F.col("value").isNotNull().alias("unfinished"))
+
+    def folders(inside: str = "") -> set[str]:
+        found = fsys.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{key}=*{inside}")) or []
+        paths = [h.getPath().getParent() if inside else h.getPath() for h in found]
+        return {unquote(p.getName().split("=", 1)[1]) for p in paths}
+
+    unfinished = folders("/_temporary")
+    known = spark.createDataFrame([(v, v in unfinished) for v in sorted(folders())], "value string, unfinished boolean")
+    per_part = per_part.withColumn("value", F.coalesce(F.col(key).cast("string"), F.lit(NULL_FOLDER))).drop(key)
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return known.join(per_part, "value", "left").select(
+        F.when(F.col("value") != NULL_FOLDER, F.col("value")).cast(scan.schema[key].dataType).alias(key),
+        count("rows"), count("files"), count("bytes"), "unfinished")
