@@ -53,6 +53,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, similarity:
     # A text that shares less than the share asked for with all others together links with none.
     alike = stored(classes.join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n")
                    .select("id", "first_doc", "n"), "alike")
+    docs = _sifted(docs, alike)
     segments = stored(docs.join(alike, docs["doc_id"] == alike["first_doc"]).select("id", "text", "n")
                       .mapInArrow(_segments(shingle_words), SEGMENTS).where("size(shingles) > 0")
                       .dropDuplicates(["id", "fragment"]), "segments")
@@ -72,6 +73,28 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, similarity:
     return _named(sets, stored(named, "named"))
 
 
+def _sifted(docs: DataFrame, alike: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """``docs`` without most of those that the join with ``alike`` would drop, so that their texts aren't shuffled.
+    The bitmap of hashed ids takes 8 MB at most; among very many ids it lets more texts pass, but never drops one
+    that is needed."""
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(bits)) + 1
+    rows = alike.select(place("first_doc").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")).collect()
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for r in rows:
+        first = (r["bucket"] - 1) * len(r["bitmap"])
+        bitmap[first:first + len(r["bitmap"])] = np.frombuffer(r["bitmap"], np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy() - 1
+            kept = (sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(kept))
+
+    return docs.withColumn("place", place("doc_id")).mapInArrow(sift, docs.schema)
+
+
 def _named(sets: DataFrame, named: DataFrame) -> DataFrame:
     name = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("doc_id"))
     return sets.join(named, "class", "left").select(
