@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BYTES = np.arange(256)
 #: Everything but the six ASCII white-space characters.
 SPACED = ~np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
