@@ -49,6 +49,23 @@ def test_json_types_and_malformed_lines(spark):
     assert sorted(r["line_no"] for r in malformed.collect()) == [4, 5]
 
 
+def test_json_values_of_another_type_and_trailing_text(spark):
+    # Made-up profile lines whose values have the wrong types, or with text after the object.
+    lines = spark.createDataFrame([
+        (1, '{"_id": 5, "name": true, "about": "x", "tags": ["a", 1]}'),
+        (2, '{"_id": "a"} junk'), (3, '{"_id": "a"}, {"_id": "b"}'), (4, '{"_id": "a"}] junk'), (5, '{"_id": "a"}} junk'),
+        (6, ' {"_id": "]}", "registered": "2014-09-01T10:00:00.5+02:00", "tags": []} '),
+        (7, None), (8, ""), (9, '{"_id": "1", "tags": {"a": "b"}}')], "line_no long, value string")
+    records, malformed = JS.parse_json(lines, "value", JS.PROFILE_SCHEMA, ["line_no"])
+    got = {r["line_no"]: r for r in records.collect()}
+    assert sorted(got) == [1, 6, 9]
+    assert [got[1][c] for c in ("_id", "name", "about", "tags")] == [None, None, "x", None]
+    assert got[6]["_id"] == "]}" and got[6]["tags"] == []
+    assert got[6]["registered"] == datetime.datetime(2014, 9, 1, 8, 0, 0, 500_000)
+    assert got[9]["_id"] == "1" and got[9]["tags"] is None
+    assert sorted(r["line_no"] for r in malformed.collect()) == [2, 3, 4, 5, 7, 8]
+
+
 def test_schema_round_trip(spark):
     root = scratch_folder(spark, "schema_test")
     JS.save_schema(spark, JS.PROFILE_SCHEMA, f"{root}/s")
