@@ -87,13 +87,16 @@ def accepted_prefix(q: DataFrame, s: int, n: int, vol: float,
 
 
 def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str,
-           users_only: bool = False, buckets: int = 1) -> DataFrame:
+           users_only: bool = False, buckets: int = 1, first_user: int | None = None) -> DataFrame:
     """Run the expansion on compact edges ``(item_id, user_id, w)`` and
     return the audience, read back from ``state_dir/result`` (or
     ``state_dir/users_result``). The graph is written once under
     ``state_dir/graph`` in ``buckets`` hash buckets per side (see
     :func:`graph.materialize`).
 
+    With ``first_user`` the edges are ``(a, b, w)`` between vertices of one id
+    space, in which that id and all above it are users.
+
     Columns: ``rank, kind, vertex_id, score, degree, step``; with
     ``users_only`` the prefix's first k users, ranked among users:
     ``rank, user_id, score, degree, step``.
@@ -105,7 +108,10 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     if done:
         return spark.read.parquet(done)
 
-    graph, deg = G.materialize(spark, compact, f"{state_dir}/graph", buckets)
+    if first_user is None:
+        graph, deg = G.materialize(spark, compact, f"{state_dir}/graph", buckets)
+    else:
+        graph, deg = G.materialize_one_space(spark, compact, f"{state_dir}/graph", first_user)
     stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("vol"),
                     F.count(F.when(F.col("kind") == G.USER, 1)).alias("users")).first()
     n, vol = int(stats["n"]), float(stats["vol"] or 0.0)

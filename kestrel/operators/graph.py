@@ -137,6 +137,14 @@ class WalkGraph:
     buckets: int = 0
 
 
+@dataclass
+class OneSpaceGraph:
+    """A graph whose vertices share one id space: every edge in both
+    directions as ``(from_id, kind, vertex_id, w, degree)``, with the kind
+    and degree of the vertex that it leads to."""
+    edges: DataFrame
+
+
 def in_memory(edges: DataFrame) -> WalkGraph:
     """A walk graph over annotated edges as they are (no bucket folders)."""
     return WalkGraph(edges, edges, 0)
@@ -146,6 +154,27 @@ def bucket_of(col: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def _once(spark, path: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as written under ``path``, by this run or an earlier one."""
+    done = fs.committed_attempt(spark, path)
+    if done is None:
+        done = fs.new_attempt(path)
+        rows.write.parquet(done)
+    return spark.read.parquet(done)
+
+
+def materialize_one_space(spark, edges: DataFrame, folder: str, first_user: int) -> tuple[OneSpaceGraph, DataFrame]:
+    """Write the graph of undirected edges ``a, b, w`` under ``folder`` and
+    return ``(graph, degrees)``. Repeated edges add weight, an edge from a
+    vertex to itself counts twice, and ids from ``first_user`` on are users."""
+    kind = F.when(F.col("vertex_id") >= first_user, USER).otherwise(ITEM).alias("kind")
+    ends = lambda a, b: edges.select(F.col(a).alias("from_id"), F.col(b).alias("vertex_id"), "w")
+    both = ends("a", "b").unionByName(ends("b", "a")).groupBy("from_id", "vertex_id").agg(F.sum("w").alias("w"))
+    deg = _once(spark, f"{folder}/degrees",
+                both.groupBy("vertex_id").agg(F.sum("w").alias("degree")).select(kind, "vertex_id", "degree"))
+    return OneSpaceGraph(_once(spark, f"{folder}/edges", both.join(deg, "vertex_id"))), deg
+
+
 def materialize(spark, compact: DataFrame, folder: str, buckets: int) -> tuple[WalkGraph, DataFrame]:
     """Write the degrees and the bucketed annotated edges under ``folder``
     once (each write in its own attempt folder; a committed one is reused by
@@ -184,7 +213,7 @@ def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
 
-def spread(mass: DataFrame, graph: WalkGraph, rows: int | None = None,
+def spread(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None = None,
            value: Column | None = None, with_degree: bool = False) -> DataFrame:
     """Push ``value`` (default ``mass``) of each vertex along its edges,
     scaled by edge weight: ``(kind, vertex_id, c)`` contributions, unsummed;
@@ -194,6 +223,9 @@ def spread(mass: DataFrame, graph: WalkGraph, rows: int | None = None,
     """
     value = F.col("mass") if value is None else value
     src = mass.select("kind", "vertex_id", value.alias("p")).filter(F.col("p") != 0)
+    if isinstance(graph, OneSpaceGraph):
+        moved = graph.edges.join(src.select(F.col("vertex_id").alias("from_id"), "p"), "from_id")
+        return moved.select("kind", "vertex_id", (F.col("w") * F.col("p")).alias("c"), *["degree"] * with_degree)
     items = src.filter(F.col("kind") == ITEM).select(F.col("vertex_id").alias("item_id"), "p")
     users = src.filter(F.col("kind") == USER).select(F.col("vertex_id").alias("user_id"), "p")
     item_keys, user_keys = ["item_id"], ["user_id"]
@@ -212,7 +244,7 @@ def spread(mass: DataFrame, graph: WalkGraph, rows: int | None = None,
     return from_items.unionByName(from_users)
 
 
-def lazy_step(mass: DataFrame, graph: WalkGraph, rows: int | None = None) -> DataFrame:
+def lazy_step(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None = None) -> DataFrame:
     """One lazy walk step ``q = M r``:
     ``q(v) = r(v)/2 + sum_x A(v, x) r(x) / (2 d(x))``.
 

@@ -39,12 +39,12 @@ def test_edge_lines(spark):
     lines = [("pair", "1 2"), ("pair", "1 2 3"), ("weighted", "3 4 0.5"), ("weighted", "3 4 0.0"), ("log", "1,5,a,b"),
              ("log", "0,5,x"), ("pair", "# 1 2"), ("pair", ""), ("log", "6,7")]
     got = parse_edges(spark.createDataFrame(lines, "layout string, value string")).collect()
-    assert sorted(map(tuple, got)) == [(0, 4), (1, 2), (3, 4)]
+    assert sorted(map(tuple, got)) == [(0, 4, 1.0), (1, 2, 1.0), (3, 4, 0.5)]
 
 
 def test_edge_list_components(spark):
     folder = data_dir()
-    edges = [tuple(r) for r in parse_edges(spark.read.parquet(f"{folder}/edge_lines.parquet")).collect()]
+    edges = [tuple(r) for r in parse_edges(spark.read.parquet(f"{folder}/edge_lines.parquet")).select("a", "b").collect()]
     assert 0.9 * pq.read_metadata(f"{folder}/edge_lines.parquet").num_rows < len(edges)
     part, expected = union_find(edges), {}
     for x, c in part.items():
