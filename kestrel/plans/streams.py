@@ -25,9 +25,16 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str):
     return stream_files(spark, data_dir, name_glob=f"{name}.parquet", max_files=FILES_PER_TRIGGER)
 
 
+def _input(spark: SparkSession, data_dir: str, name: str):
+    """What a stream's checkpoint belongs to. A folder gains files, which the
+    stream takes up where it stopped; a single file can only be replaced."""
+    path = table_path(data_dir, name)
+    return path if fs.is_folder(spark, path) else table_signature(spark, data_dir, name)
+
+
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every space-separated word of the message lines."""
-    state = state_folder(spark, "streaming_word_count", table_signature(spark, data_dir, "messages"))
+    state = state_folder(spark, "streaming_word_count", _input(spark, data_dir, "messages"))
     lines = _table_stream(spark, data_dir, "messages").select(F.col("line").alias("value"))
     run_complete(word_counts(lines), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")
@@ -36,8 +43,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rows, click sums and last event time per item."""
-    state = state_folder(spark, "streaming_clicks_per_item",
-                         table_signature(spark, data_dir, "feedback_log"))
+    state = state_folder(spark, "streaming_clicks_per_item", _input(spark, data_dir, "feedback_log"))
     log = _table_stream(spark, data_dir, "feedback_log").select("item_id", "clicks", "logged_at")
     run_complete(clicks_by_item(log), f"{state}/result", f"{state}/checkpoint")
     out = latest_result(spark, f"{state}/result")

@@ -1,8 +1,9 @@
 """Streaming counts equal the batch counts, and a restarted query neither
 loses nor double counts what it already processed."""
 
-from pyspark.sql import functions as F
+import pytest
 
+from kestrel.plans.streams import streaming_word_count
 from kestrel.session import scratch_folder
 from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
 
@@ -32,5 +33,23 @@ def test_clicks_stream_equals_batch(spark):
     from kestrel.plans.streams import streaming_clicks_per_item
     got = {r["item_id"]: tuple(r)[1:] for r in streaming_clicks_per_item(spark, data_dir()).collect()}
     log = spark.read.parquet(f"{data_dir()}/feedback_log.parquet")
-    want = clicks_by_item(log).select("item_id", "rows", F.round("clicks", 9), "last_seen")
-    assert got == {r[0]: tuple(r)[1:] for r in want.collect()}
+    want = {r["item_id"]: r for r in clicks_by_item(log).collect()}
+    assert got.keys() == want.keys()
+    for item, (rows, clicks, last_seen) in got.items():
+        assert (rows, last_seen) == (want[item]["rows"], want[item]["last_seen"])
+        total = want[item]["clicks"]  # null if the item has no clicks; sums differ by the order of their rows
+        assert clicks is None if total is None else clicks == pytest.approx(total, rel=1e-12)
+
+
+def test_word_count_goes_on_when_a_file_arrives(spark, tmp_path):
+    table = str(tmp_path / "messages.parquet")
+    add = lambda *lines: spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1) \
+        .write.mode("append").parquet(table)
+    counts = lambda: {r["word"]: r["count"] for r in streaming_word_count(spark, str(tmp_path)).collect()}
+    add("a b a")
+    assert counts() == {"a": 2, "b": 1}
+    first = next(tmp_path.glob("messages.parquet/*.parquet"))
+    add("b c")
+    first.unlink()  # a stream that started over would miss these words
+    assert counts() == {"a": 2, "b": 2, "c": 1}
+    assert counts() == {"a": 2, "b": 2, "c": 1}
