@@ -48,7 +48,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int =
     found = docs.mapInArrow(_document_counts(words), "word int, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = {r["word"]: r["n"] for r in found.collect()}
     index.weigh(np.array([counts.get(i, 0) for i in range(len(index.words))]), counts.get(-1, 0))
-    model = spark.sparkContext.broadcast(index.tables())
+    model = spark.sparkContext.broadcast(index)
     return docs.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(_scorer(model, nearest), SCORES)
 
 
@@ -130,17 +130,36 @@ class ExampleIndex:
         place = np.lexsort((self.doc_id, heaviest))[:int((~blank).sum())]
         to = np.full(len(self.doc_id), -1)
         to[place] = np.arange(len(place))
-        order = np.lexsort((to[self.of], self.word))
-        self.word, self.example, self.weight = self.word[order], to[self.of][order], weight[order]
+        example = to[self.of]
+        order = np.lexsort((self.word, example // self.BLOCK))
+        self.word, self.example, self.weight = self.word[order], example[order], weight[order]
         self.doc_id, self.toxic = self.doc_id[place], self.toxic[place]
         blocks = -(-len(place) // self.BLOCK)
+        self.start = np.searchsorted(self.example // self.BLOCK, np.arange(blocks + 1))
         self.largest = np.zeros((len(self.words), blocks))
         np.maximum.at(self.largest, (self.word, self.example // self.BLOCK), self.weight)
 
-    def tables(self) -> tuple:
-        start = np.searchsorted(self.word, np.arange(len(self.words) + 1))
-        return (self.words, self.idf, start, self.example, self.weight, self.largest, self.doc_id,
-                self.toxic, self.vote, self.blank, self.BLOCK)
+    def nearest(self, texts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest examples of each text (a row of word weights, of length 1) and their cosines, nearest
+        first, ties by their place; -1 where a text has fewer. A block is scored for those texts only whose ``count``
+        examples so far it may still improve."""
+        bound = texts @ self.largest
+        # One number holds a cosine, in steps of 2 ** -40, and the example's place: the order of both at once.
+        best = np.zeros((len(texts), count), np.int64)
+        for b in np.argsort(-bound.sum(0), kind="stable"):
+            open_ = np.flatnonzero((bound[:, b] > 0) & (bound[:, b] + 1e-9 >= (best.min(1) >> 22) / 2 ** 40))
+            if not len(open_):
+                continue
+            own = slice(self.start[b], self.start[b + 1])
+            words, at = np.unique(self.word[own], return_inverse=True)
+            postings = np.zeros((len(words), self.BLOCK))
+            postings[at, self.example[own] - b * self.BLOCK] = self.weight[own]
+            cosine = np.rint(texts[open_].take(words, 1) @ postings * 2 ** 40).astype(np.int64)
+            place = (1 << 22) - 1 - np.arange(b * self.BLOCK, (b + 1) * self.BLOCK)
+            found = np.where(cosine > 0, (cosine << 22) + place, 0)
+            best[open_] = np.partition(np.concatenate([best[open_], found], 1), -count, 1)[:, -count:]
+        best = -np.sort(-best, 1)
+        return np.where(best > 0, (1 << 22) - 1 - (best & ((1 << 22) - 1)), -1), (best >> 22) / 2 ** 40
 
 
 def _g_statistic(by_label: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -151,53 +170,28 @@ def _g_statistic(by_label: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return 2 * (cells * np.log(np.where(cells > 0, cells / np.maximum(expected, 1e-12), 1))).sum(0)
 
 
-def nearest_examples(word: np.ndarray, weight: np.ndarray, tables: tuple, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` nearest examples of a text and their cosines, nearest first, ties by their place."""
-    _, _, start, example, weights, largest, *_, block = tables
-    bound = weight @ largest[word]
-    best, cosine = np.empty(0, np.int64), np.empty(0)
-    lists = [(example[start[w]:start[w + 1]], weights[start[w]:start[w + 1]], x) for w, x in zip(word, weight)]
-    order = np.argsort(-bound, kind="stable")
-    for i in range(0, len(order), 4):
-        some = order[i:i + 4]
-        if bound[some[0]] <= 0 or len(best) == count and bound[some[0]] < cosine[-1] - 1e-12:
-            break
-        for b in some:
-            sums = np.zeros(block)
-            for of, w, x in lists:
-                a, z = np.searchsorted(of, [b * block, (b + 1) * block])
-                sums[of[a:z] - b * block] += w[a:z] * x
-            at = np.flatnonzero(sums)
-            best, cosine = np.append(best, at + b * block), np.append(cosine, sums[at])
-        keep = np.lexsort((best, -cosine.round(12)))[:count]
-        best, cosine = best[keep], cosine[keep]
-    return best, cosine
-
-
-def _scorer(model, nearest: int):
+def _scorer(model, nearest: int, together: int = 256):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.value
-        known, idf, *_, doc_id, toxic, vote, blank, _ = tables
-        seen: dict[bytes, tuple[float, list[int]]] = {}
+        index: ExampleIndex = model.value
+        prior = 0.5 * index.vote.min()  # what no example speaks of is left to the blank ones
         for batch in batches:
             for first, last in text_slices(batch, "text"):
                 part = batch.slice(first, last - first)
-                row, word, times = _terms(part.column("text"), known)
-                edges = np.searchsorted(row, np.arange(len(part) + 1))
-                scores, evidence = np.full(len(part), blank), [[] for _ in range(len(part))]
-                for i in np.flatnonzero(np.diff(edges)):
-                    own = slice(edges[i], edges[i + 1])
-                    key = word[own].tobytes() + times[own].tobytes()
-                    if key not in seen:
-                        if len(seen) > 50_000:
-                            seen.clear()
-                        weight = (1 + np.log(times[own])) * idf[word[own]]
-                        near, cosine = nearest_examples(word[own], weight / np.linalg.norm(weight), tables, nearest)
-                        votes = cosine ** 2 * vote[toxic[near]]
-                        prior = 0.5 * vote.min()  # what no example speaks of is left to the blank ones
-                        seen[key] = (float((votes @ toxic[near] + prior * blank) / max(votes.sum() + prior, 1e-12)),
-                                     doc_id[near].tolist())
-                    scores[i], evidence[i] = seen[key]
+                row, word, times = _terms(part.column("text"), index.words)
+                weight = (1 + np.log(times)) * index.idf[word]
+                scores, evidence = np.full(len(part), index.blank), [[] for _ in range(len(part))]
+                some = np.unique(row)
+                for i in range(0, len(some), together):
+                    rows = some[i:i + together]
+                    own = slice(*np.searchsorted(row, [rows[0], rows[-1] + 1]))
+                    texts = np.zeros((len(rows), len(index.words)))
+                    texts[np.searchsorted(rows, row[own]), word[own]] = weight[own]
+                    near, cosine = index.nearest(texts / np.linalg.norm(texts, axis=1, keepdims=True), nearest)
+                    votes = cosine ** 2 * index.vote[index.toxic[near]]
+                    scores[rows] = ((votes * index.toxic[near]).sum(1) + prior * index.blank) \
+                        / np.maximum(votes.sum(1) + prior, 1e-12)
+                    for r, of in zip(rows, near):
+                        evidence[r] = index.doc_id[of[of >= 0]].tolist()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), part.column("held_out"), pa.array(scores),
                      pa.array(scores >= 0.5).cast(pa.int32()), pa.array(evidence, pa.list_(pa.int64()))],
