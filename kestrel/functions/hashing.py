@@ -3,9 +3,8 @@ MurmurHash3 (x86 variant, seed 42) of the term's UTF-8 bytes, the same
 function ``pyspark.ml.feature.HashingTF`` uses.
 
 Spark SQL's own ``hash()`` is a different Murmur3 variant (it mixes the
-last 1-3 bytes one by one), so rows-form jobs hash each *distinct* term
-once with the small helper below and join the buckets back; the helper
-runs in Arrow batches on the executors.
+last 1-3 bytes one by one), so rows-form jobs use the small helper below.
+It runs in Arrow batches on the executors and hashes each term of a batch once.
 """
 
 from __future__ import annotations
@@ -52,5 +51,7 @@ def term_bucket(term: str, buckets: int = 5000, seed: int = 42) -> int:
 def bucket_column(term: Column, buckets: int = 5000, seed: int = 42) -> Column:
     """Vectorized UDF: bucket of each term (null stays null)."""
     def fn(s: pd.Series) -> pd.Series:
-        return s.map(lambda t: None if t is None else term_bucket(t, buckets, seed)).astype("Int32")
+        codes, terms = pd.factorize(s)  # null has code -1, which takes the last entry
+        found = pd.array([*(term_bucket(t, buckets, seed) for t in terms), None], "Int32")
+        return pd.Series(found.take(codes))
     return F.pandas_udf(fn, "int")(term)

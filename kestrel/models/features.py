@@ -1,8 +1,8 @@
 """Hashed term features, in rows form ``(doc, bucket, count)`` and in vector
 form for ``pyspark.ml`` estimators.
 
-Rows form: tokens are exploded, each distinct term is hashed once, and the
-counts are summed per document and bucket. Vector form: ``HashingTF`` with
+Rows form: tokens are exploded and hashed, and counted per document and
+bucket. Vector form: ``HashingTF`` with
 the same hash and bucket count, then ``IDF`` fitted on the rows chosen for
 training. In both, ``idf = ln((N + 1) / (df + 1))`` with no length
 normalization.
@@ -22,12 +22,9 @@ BUCKETS = 5000
 def term_counts(docs: DataFrame, doc: str, tokens: str, buckets: int = BUCKETS) -> DataFrame:
     """``(doc, bucket, count)`` for every document and bucket holding at
     least one token."""
-    per_term = (docs.select(doc, F.explode(tokens).alias("term"))
-                .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("n")))
-    vocab = per_term.select("term").distinct()
-    vocab = vocab.select("term", bucket_column(F.col("term"), buckets).alias("bucket"))
-    return (per_term.join(vocab, "term").groupBy(doc, "bucket")
-            .agg(F.sum("n").cast("long").alias("count")))
+    terms = docs.select(doc, F.explode(tokens).alias("term")).filter(F.col("term").isNotNull())
+    return (terms.select(doc, bucket_column(F.col("term"), buckets).alias("bucket"))
+            .groupBy(doc, "bucket").agg(F.count(F.lit(1)).alias("count")))
 
 
 def idf_weights(counts: DataFrame, doc: str, n_docs: int | Column) -> DataFrame:

@@ -12,27 +12,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.matrix import matmul, transpose
-
-# Largest Gram matrix (cells) that may be solved on the driver.
-MAX_GRAM_CELLS = 36_000_000
+from kestrel.operators.matrix import half_gram
 
 
 def gram_dense(entries: DataFrame) -> tuple[np.ndarray, list[int]]:
     """``A^T A`` of coordinate entries ``(i, j, v)`` as a dense matrix over
-    the columns that hold any entry, with those column ids."""
-    g = matmul(transpose(entries), entries)
+    the columns that hold any entry, with those column ids. It is solved on the
+    driver, so the number of columns must have a bound, like that of term buckets."""
     cols = sorted(r[0] for r in entries.select("j").distinct().collect())
-    if len(cols) ** 2 > MAX_GRAM_CELLS:
-        raise ValueError(f"{len(cols)} active columns: the Gram matrix is too large to solve locally")
     pos = {c: k for k, c in enumerate(cols)}
     dense = np.zeros((len(cols), len(cols)))
-    # At most (active columns)^2 cells, fetched in Arrow batches.
-    cells = g.toPandas()
+    # At most half of (active columns)^2 cells, fetched in Arrow batches.
+    cells = half_gram(entries).toPandas()
     if len(cells):
-        rows = cells["i"].map(pos).to_numpy()
-        cols_ = cells["j"].map(pos).to_numpy()
-        dense[rows, cols_] = cells["v"].to_numpy()
+        a, b = (cells[c].map(pos).to_numpy() for c in ("j1", "j2"))
+        dense[a, b] = dense[b, a] = cells["v"].to_numpy()
     return dense, cols
 
 
@@ -112,13 +106,10 @@ def fit_sparse_pca(entries: DataFrame, n_rows: int, k: int) -> dict:
             sd.append(np.sqrt(var))
     kept = entries.join(entries.sparkSession.createDataFrame([(c,) for c in cols], "j int"), "j", "left_semi")
     dense, active = gram_dense(kept)
-    pos = {c: a for a, c in enumerate(active)}
+    pos = {c: a for a, c in enumerate(cols)}
+    at = [pos[c] for c in active]
     g = np.zeros((len(cols), len(cols)))
-    idx = [pos.get(c) for c in cols]
-    for a, ia in enumerate(idx):
-        for b, ib in enumerate(idx):
-            if ia is not None and ib is not None:
-                g[a, b] = dense[ia, ib]
+    g[np.ix_(at, at)] = dense
     mu_a, sd_a = np.array(mu), np.array(sd)
     cov = (g - n * np.outer(mu_a, mu_a)) / (n - 1) / np.outer(sd_a, sd_a)
     vals, vecs = principal_components(cov)

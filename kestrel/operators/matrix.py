@@ -95,10 +95,20 @@ def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
             .select(F.col("r").alias("i"), F.col("c").alias("j"), "v"))
 
 
+def half_gram(entries: DataFrame) -> DataFrame:
+    """``A^T A`` as ``(j1, j2, v)`` for column pairs sharing a row, ``j1 <= j2``
+    only: the product is symmetric."""
+    a = entries.select("i", F.col("j").cast("int").alias("j1"), F.col("v").alias("v1"))
+    b = entries.select("i", F.col("j").cast("int").alias("j2"), F.col("v").alias("v2"))
+    return (a.join(b, "i").filter("j1 <= j2").groupBy("j1", "j2")
+            .agg(F.sum(F.col("v1") * F.col("v2")).alias("v")))
+
+
 def gram(m: SparseMatrix) -> DataFrame:
     """``A^T A`` as ``(j1, j2, v)`` for column pairs sharing a row."""
-    p = matmul(transpose(m.entries), m.entries)
-    return p.select(F.col("i").cast("int").alias("j1"), F.col("j").cast("int").alias("j2"), "v")
+    cell, mirrored = F.struct("j1", "j2"), F.struct(F.col("j2").alias("j1"), F.col("j1").alias("j2"))
+    both = F.when(F.col("j1") < F.col("j2"), F.array(cell, mirrored)).otherwise(F.array(cell))
+    return half_gram(m.entries).select(F.explode(both).alias("c"), "v").select("c.j1", "c.j2", "v")
 
 
 def scale(entries: DataFrame, c: float) -> DataFrame:
