@@ -1,253 +1,259 @@
 """Language-model scores of texts under a probabilistic suffix tree of words.
 
-Symbols are the frequent words, the end of a text, and one class for all other
-words. A context of up to three symbols becomes a state if it predicts the
-training texts better than its own shorter context when each word is left out
-in turn. The text's words are dealt out by context, so that every state is
-trained, tested and used in the task that holds it; no task or driver ever
-holds the tree. Words outside the frequent ones are dealt out by hash.
+Symbols are all words and the end of a text, known by their hashes. A context of
+two or three symbols becomes a state if it predicts the training texts better
+than its own shorter context when each word is left out in turn. Words and pairs
+of words are counted first: each slice of the texts sends those it holds, once
+each, to the tasks that add them up, and gets their counts back. Then the words
+whose context of two repeats are dealt out by that context, so that every state
+is trained, tested and used in the task that holds it; no task or driver ever
+holds the tree or the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import LOWER, SPACED, find_words, text_bytes, text_slices
+from kestrel.llm.words import LOWER, SPACED, find_words, mix, text_bytes, text_slices
 from kestrel.session import scratch_folder
 
-START, END, OTHER, FIRST = 0, 1, 2, 3  # symbols; the frequent words follow
+START, END = 0, 1  # symbols; those of words are their hashes
 DEALT = "part int, slice long, kind int, items binary, docs binary"
-FOUND = "slice long, kind int, docs binary, a binary, b binary, words long"
+COUNTED = "slice long, kind int, part int, items binary, tokens long, words long"
+FOUND = "slice long, kind int, items binary, docs binary"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
 
-def score_texts(docs: DataFrame, held_out, frequent: int = 30_000, weight: float = 2.0, gain: float = 1.0,
-                sample: int = 5_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, weight: float = 2.0, gain: float = 1.0) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``doc_id, text``.
 
     ``held_out`` is a condition on the columns of ``docs``; the other rows are learned from, and so are rows where
     it is null. Tokens are words, A-Z in lower case, and an end per text; null and empty texts are one end.
     ``base_score`` is the log10 probability under smoothed single-word counts. A state mixes its counts with
-    ``weight`` times its shorter context's distribution, and needs a left-out gain of ``gain`` nats. The
-    ``frequent`` words are picked by about ``sample`` texts and then counted in all of them.
+    ``weight`` times its shorter context's distribution, and needs a left-out gain of ``gain`` nats, which must be
+    over 0.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    folder = scratch_folder(spark, "suffix_lm")
-    every = max(1, docs.count() // sample)
-    picked = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & ~F.col("held_out")).mapInArrow(_counts(None), "word long, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(frequent).collect()
-    known = np.sort(np.array([r["word"] for r in picked], np.int64).view(np.uint64))
-    words = spark.sparkContext.broadcast(known)
-    counts = np.zeros(len(known) + FIRST)
-    for row in docs.where("NOT held_out").mapInArrow(_counts(words), "word long, n long") \
-            .groupBy("word").agg(F.sum("n").alias("n")).collect():
-        counts[row["word"]] = row["n"]
-    total = int(counts.sum())
-    root = (counts + 0.5) / (total + 0.5 * (len(counts) - 1))  # START is never a next symbol
-    model = spark.sparkContext.broadcast((known, counts, root))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs.mapInArrow(_deal(model, parts), DEALT).repartition(parts, "part").sortWithinPartitions("part", "kind") \
-        .mapInArrow(_score_part(model, weight, gain), FOUND).write.parquet(f"{folder}/found")
-    found = spark.read.schema(FOUND).parquet(f"{folder}/found")
-    # Distinct training tokens: the other words, the frequent ones and the end.
-    distinct = (found.agg(F.sum("words")).first()[0] or 0) + len(known) + int(counts[END] > 0)
-    return found.drop("words").repartition("slice").sortWithinPartitions("slice", "kind") \
-        .mapInArrow(_sum_up(counts, total, distinct), SCORES)
-
-
-def _symbols(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.full(len(hashes), OTHER)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where(known[at] == hashes, at + FIRST, OTHER)
-
-
-def _counts(words):
-    """Per task, how often each word stands in the texts; with ``words``, by symbol and with the ends."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None if words is None else np.zeros(len(words.value) + FIRST, np.int64)
-        for batch in batches:
-            for first, last in text_slices(batch, "text"):
-                data, offsets = text_bytes(batch.column("text")[first:last])
-                hashes = find_words(LOWER[data], offsets, SPACED).hash
-                if sums is None:
-                    word, n = np.unique(hashes, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
-                else:
-                    sums += np.bincount(_symbols(hashes, words.value), minlength=len(sums))
-                    sums[END] += last - first
-        if sums is not None:
-            at = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], ["word", "n"])
-    return count
-
-
-def _deal(model, parts: int):
-    """Rows of kind 0 hold a slice's texts, of kind 1 its other words by hash, and of kind 2 its words in context."""
+    folder, parts = scratch_folder(spark, "suffix_lm"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.mapInArrow(_deal_counts(parts), DEALT).repartition(parts, "part").sortWithinPartitions("part", "kind") \
+        .mapInArrow(_by("part", "kind", _add_up), COUNTED).write.parquet(f"{folder}/counted")
+    counted = spark.read.schema(COUNTED).parquet(f"{folder}/counted")
+    total, distinct = (n or 0 for n in counted.agg(F.sum("tokens"), F.sum("words")).first())
+    return counted.drop("tokens", "words").repartition(parts, "slice").sortWithinPartitions("slice", "kind", "part") \
+        .mapInArrow(_by("slice", None, _deal_contexts(parts, total, distinct, weight)), DEALT) \
+        .repartition(parts, "part").sortWithinPartitions("part", "kind") \
+        .mapInArrow(_by("part", "kind", _score_part(weight, gain)), FOUND) \
+        .repartition(parts, "slice").sortWithinPartitions("slice", "kind") \
+        .mapInArrow(_by("slice", None, _sum_up(total)), SCORES)
+
+
+def _by(key: str, second: str | None, results: Callable[[list[dict]], pa.RecordBatch]):
+    """``results`` of each run of rows that agree in ``key`` and ``second``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for row in (r for b in batches for i in range(0, len(b), 16) for r in b[i:i + 16].to_pylist()):
+            if rows and (row[key] != rows[0][key] or second and row[second] != rows[0][second]):
+                yield results(rows)
+                rows = []
+            rows.append(row)
+        if rows:
+            yield results(rows)
+    return run
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], list(names))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(1, count) or 1}").astype(np.int64)
+
+
+def _stored(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _loaded(data: bytes) -> pa.RecordBatch:
+    with pa.ipc.open_stream(data) as stream:
+        return stream.read_next_batch()
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts the keys of each part together, and the parts' edges in it."""
+    to = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    return order, np.searchsorted(to[order], np.arange(parts + 1))
+
+
+class _Line:
+    """The tokens of a slice's texts in a row, each text after a start, with its distinct symbols and pairs."""
+
+    def __init__(self, symbols: np.ndarray, token: np.ndarray, size: np.ndarray):
+        self.symbols, self.size = symbols, size
+        self.row = np.repeat(np.arange(len(size)), size)
+        self.token = token
+        first = np.cumsum(size) - size
+        self.place = np.arange(len(token)) - first[self.row]
+        self.before = np.where(self.place > 0, np.roll(token, 1), START)
+        pairs, self.pair = np.unique(self.before * len(symbols) + token, return_inverse=True)
+        self.pairs = mix(mix(symbols[pairs // len(symbols)] + np.uint64(1)) + symbols[pairs % len(symbols)])
+
+
+def _deal_counts(parts: int):
+    """Rows of kind 0 hold a slice's texts, of kind 1 its symbols and of kind 2 its pairs, with their counts in the
+    training texts."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        (known, counts, root), number = model.value, TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, last in text_slices(batch, "text"):
                 part, n = batch.slice(first, last - first), last - first
                 data, offsets = text_bytes(part.column("text"))
                 words = find_words(LOWER[data], offsets, SPACED)
-                symbol = _symbols(words.hash, known)
-                size = np.bincount(words.row, minlength=n)
-                train = ~part.column("held_out").to_numpy(zero_copy_only=False)
-                # Each text as three starts, its symbols and its end.
-                at = np.concatenate([[0], np.cumsum(size + 4)])
-                line = np.zeros(at[-1], np.uint64)
-                line[at[1:] - 1] = END
-                line[np.arange(len(symbol)) + 4 * words.row + 3] = symbol
-                row = np.repeat(np.arange(n), size + 4)
-                here = np.flatnonzero(np.arange(at[-1]) - at[row] >= 3)
-                x, a, b, c = (line[here - i] for i in range(4))
-                row = row[here]
-                state = (a >= FIRST) & (b != OTHER)
-                plain = np.bincount(row[~state], np.log10(root[x[~state].astype(np.int64)]), n)
-                other = symbol == OTHER
-                fixed = np.log10(counts[END] + 0.5) + np.bincount(
-                    words.row[~other], np.log10(counts[symbol[~other]] + 0.5), n)
-                sink = pa.BufferOutputStream()
-                own = pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(~train), pa.array(size + 1), pa.array(plain),
-                     pa.array(fixed), pa.array(np.bincount(words.row[other], minlength=n))],
-                    ["doc_id", "held_out", "n_tokens", "plain", "fixed", "others"])
-                with pa.ipc.new_stream(sink, own.schema) as stream:
-                    stream.write_batch(own)
-                out = [(number % parts, 0, sink.getvalue().to_pybytes(), b"")]
-                a, b, c, x = a[state], b[state], c[state], x[state]
-                packed = (b << np.uint64(48)) | (a << np.uint64(32)) | (c << np.uint64(16)) | x
-                spread = ((b * np.uint64(0x9E3779B1) + a) * np.uint64(0x85EBCA6B)) >> np.uint64(16)
-                for kind, items, of, to in ((1, words.hash[other], words.row[other], words.hash[other] >> np.uint64(20)),
-                                            (2, packed, row[state], spread)):
-                    to = (to % np.uint64(parts)).astype(np.int64)
-                    order = np.lexsort((items, to))
-                    items, of, edges = items[order], of[order], np.searchsorted(to[order], np.arange(parts + 1))
-                    of = (of * 2 + train[of]).astype(np.uint32)
-                    if n < 1 << 15:
-                        of = of.astype(np.uint16)
-                    out += [(p, kind, items[i:j].tobytes(), of[i:j].tobytes())
+                size = np.bincount(words.row, minlength=n) + 1
+                token = np.full(size.sum(), END, np.uint64)
+                token[np.arange(len(words.row)) + words.row] = words.hash
+                symbols, token = np.unique(np.append(token, np.uint64(START)), return_inverse=True)
+                line = _Line(symbols, token[:-1], size)
+                held_out = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+                train = ~held_out[line.row]
+                texts = pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), pa.array(held_out), pa.array(size)],
+                    ["doc_id", "held_out", "n_tokens"])
+                content = len(symbols).to_bytes(8, "little") + symbols.tobytes() + _packed(line.token)
+                out = [(number % parts, number, 0, _stored(texts), content)]
+                for kind, keys, of in ((1, symbols[1:], line.token - 1), (2, line.pairs, line.pair)):
+                    counts = np.bincount(of[train], minlength=len(keys))
+                    order, edges = _dealt(keys, parts)
+                    keys, counts = keys[order], counts[order]
+                    out += [(p, number, kind, keys[i:j].tobytes(), _packed(counts[i:j]))
                             for p, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
-                p, kind, items, of = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(p, pa.int32()), pa.array([number] * len(out), pa.int64()), pa.array(kind, pa.int32()),
-                     pa.array(items, pa.binary()), pa.array(of, pa.binary())], ["part", "slice", "kind", "items", "docs"])
+                yield _batch(out, DEALT)
                 number += 1
     return deal
 
 
-def _group(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each entry, whose keys are sorted, and each group's training entries."""
-    new = np.append(True, keys[1:] != keys[:-1])
-    group = np.cumsum(new) - 1
-    return group, np.bincount(group, train)
-
-
-def state_probabilities(items: np.ndarray, train: np.ndarray, root: np.ndarray, weight: float,
-                        gain: float) -> np.ndarray:
-    """The probability of each next symbol under the longest state that fits, for sorted entries of
-    (context word 2, 1, 3, next)."""
-    x = (items & np.uint64(0xFFFF)).astype(np.int64)
-    out = root[x]
-    for size, context, with_next in ((2, items >> np.uint64(32), (items >> np.uint64(32) << np.uint64(16)) | x.astype(np.uint64)),
-                                     (3, items >> np.uint64(16), items)):
-        order = np.argsort(with_next, kind="stable")
-        pair, pairs = _group(with_next[order], train[order])
-        together = np.empty(len(items))
-        together[order] = pairs[pair]
-        state, alone = _group(context, train)
-        n = alone[state]
-        left_out = np.log((together - 1 + weight * out) / (n - 1 + weight) / out, where=train & (n > 1),
-                          out=np.zeros(len(items)))
-        kept = (np.bincount(state, left_out * train) >= gain)[state]
+def _add_up(rows: list[dict]) -> pa.RecordBatch:
+    """The counts over all slices, for each slice in the order in which it sent its own."""
+    kind, part, tokens, words = rows[0]["kind"], rows[0]["part"], 0, 0
+    if kind == 0:
+        return _batch([(r["slice"], 0, i, r[c], 0, 0) for r in rows for i, c in enumerate(("items", "docs"))], COUNTED)
+    keys = [np.frombuffer(r["items"], np.uint64) for r in rows]
+    edges = np.cumsum([0, *map(len, keys)])
+    own = np.concatenate([_unpacked(r["docs"], len(k)) for r, k in zip(rows, keys)])
+    _, of = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(of, own).astype(np.int64)
+    if kind == 1:
+        tokens, words = int(sums.sum()), int((sums > 0).sum())
+    return _batch([(r["slice"], kind, part, _packed(sums[of[i:j]]), 0 if i else tokens, 0 if i else words)
+                   for r, i, j in zip(rows, edges, edges[1:])], COUNTED)
+
+
+def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
+    """Rows of kind 0 hold a slice's texts with what is known of them so far, and of kind 1 its tokens by context."""
+    def deal(rows: list[dict]) -> pa.RecordBatch:
+        number, texts, data = rows[0]["slice"], _loaded(rows[0]["items"]), rows[1]["items"]
+        size, edge = texts.column("n_tokens").to_numpy(), 8 + 8 * int.from_bytes(data[:8], "little")
+        symbols = np.frombuffer(data[8:edge], np.uint64)
+        line = _Line(symbols, _unpacked(data[edge:], size.sum()), size)
+        counts = []
+        for kind, keys in ((1, symbols[1:]), (2, line.pairs)):
+            order, edges = _dealt(keys, parts)
+            n = np.zeros(len(keys), np.int64)
+            for r in rows[2:]:
+                if r["kind"] == kind:
+                    own = order[edges[r["part"]]:edges[r["part"] + 1]]
+                    n[own] = _unpacked(r["items"], len(own))
+            counts.append(n)
+        single, pair = np.append(counts[0][0], counts[0]), counts[1][line.pair]  # as many starts as ends
+        base = (single[line.token] + 0.5) / (total + 0.5 * (distinct + 1))
+        short = base
+        # The pair before a token is its context; one that doesn't repeat in training can't be a state.
+        context = np.roll(line.pair, 1)
+        deep = (line.place > 0) & (np.roll(pair, 1) > 1)
+        sums = [np.bincount(line.row[of], v[of], len(size)) for v, of in (
+            (single[line.token] > 0, slice(None)), (np.log10(base), slice(None)), (np.log10(short), ~deep))]
+        for name, values in zip(("n_known", "base_score", "score"), sums):
+            texts = texts.append_column(name, pa.array(values))
+        out = [(number % parts, number, 0, _stored(texts), b"")]
+        third = np.where(line.place > 1, np.roll(line.token, 2), START)[deep]
+        keys, third, following = line.pairs[context[deep]], symbols[third], symbols[line.token[deep]]
+        docs = line.row[deep] * 2 + ~texts.column("held_out").to_numpy(zero_copy_only=False).astype(bool)[line.row[deep]]
+        to = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((keys, to))
+        edges = np.searchsorted(to[order], np.arange(parts + 1))
+        columns = [x[order] for x in (keys, third.astype(np.uint32), following.astype(np.uint32),
+                                      short[deep].astype(np.float32))]
+        docs = docs[order]
+        out += [(p, number, 1, b"".join(x[i:j].tobytes() for x in columns), _packed(docs[i:j]))
+                for p, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
+        return _batch(out, DEALT)
+    return deal
+
+
+def state_probabilities(context: np.ndarray, third: np.ndarray, following: np.ndarray, short: np.ndarray,
+                        train: np.ndarray, weight: float, gain: float) -> np.ndarray:
+    """The probability of each next symbol under the longest state that fits, for entries of a context of two, the
+    symbol before it, the next symbol and its probability under the shorter context."""
+    out, state = short, np.unique(context, return_inverse=True)[1]
+    for size in (2, 3):
         if size == 3:
-            kept &= (context & np.uint64(0xFFFF)) != OTHER
+            state = np.unique((state.astype(np.uint64) << np.uint64(32)) | third, return_inverse=True)[1]
+        pair = np.unique((state.astype(np.uint64) << np.uint64(32)) | following, return_inverse=True)[1]
+        together, n = np.bincount(pair, train)[pair], np.bincount(state, train)[state]
+        left_out = np.log((together - 1 + weight * out) / (n - 1 + weight) / out, where=train & (n > 1),
+                          out=np.zeros(len(out)))
+        kept = (np.bincount(state, left_out) >= gain)[state]
         out = np.where(kept, (together + weight * out) / (n + weight), out)
     return out
 
 
-def _score_part(model, weight: float, gain: float):
-    def results(rows: list[dict], root: np.ndarray) -> pa.RecordBatch:
-        kind, words = rows[0]["kind"], 0
-        if kind == 0:
-            found = [(r["slice"], 0, r["items"], b"", b"") for r in rows]  # the texts themselves pass through
-        else:
-            items = np.concatenate([np.frombuffer(r["items"], np.uint64) for r in rows])
-            docs = [np.frombuffer(r["docs"], np.uint16 if len(r["docs"]) * 4 == len(r["items"]) else np.uint32)
-                    for r in rows]
-            edges = np.cumsum([0, *map(len, docs)])
-            docs = np.concatenate(docs).astype(np.int64)
-            order = np.argsort(items, kind="stable")
-            train = (docs & 1 == 1)[order]
-            a, b = np.empty(len(items)), np.zeros(len(items))
-            if kind == 1:
-                group, n = _group(items[order], train)
-                words = int((n > 0).sum())
-                a[order], b[order] = np.log10(n + 0.5)[group], (n > 0)[group]
-            else:
-                a[order] = np.log10(state_probabilities(items[order], train, root, weight, gain))
-            found = []
-            for r, i, j in zip(rows, edges, edges[1:]):
-                doc, local = np.unique(docs[i:j] >> 1, return_inverse=True)
-                found.append((r["slice"], kind, doc.astype(np.uint32).tobytes(), np.bincount(local, a[i:j]).tobytes(),
-                              np.bincount(local, b[i:j]).astype(np.uint32).tobytes() if kind == 1 else b""))
-        columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.int32(), *[pa.binary()] * 3])]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([words] + [0] * (len(found) - 1), pa.int64())],
-                                          ["slice", "kind", "docs", "a", "b", "words"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
-            if rows and (row["part"], row["kind"]) != (rows[0]["part"], rows[0]["kind"]):
-                yield results(rows, model.value[2])
-                rows = []
-            rows.append(row)
-        if rows:
-            yield results(rows, model.value[2])
+def _score_part(weight: float, gain: float):
+    def score(rows: list[dict]) -> pa.RecordBatch:
+        if rows[0]["kind"] == 0:
+            return _batch([(r["slice"], 0, r["items"], b"") for r in rows], FOUND)  # the texts themselves pass through
+        sizes = [len(r["items"]) // 20 for r in rows]
+        context, third, following, short = (
+            np.concatenate([np.frombuffer(r["items"], kind, n, at * n) for r, n in zip(rows, sizes)])
+            for kind, at in ((np.uint64, 0), (np.uint32, 8), (np.uint32, 12), (np.float32, 16)))
+        docs = np.concatenate([_unpacked(r["docs"], n) for r, n in zip(rows, sizes)])
+        found = np.log10(state_probabilities(context, third, following, short.astype(float), docs & 1 == 1, weight, gain))
+        edges, out = np.cumsum([0, *sizes]), []
+        for r, i, j in zip(rows, edges, edges[1:]):
+            doc, local = np.unique(docs[i:j] >> 1, return_inverse=True)
+            out.append((r["slice"], 1, np.bincount(local, found[i:j]).tobytes(), _packed(doc)))
+        return _batch(out, FOUND)
     return score
 
 
-def _sum_up(counts: np.ndarray, total: int, distinct: int):
-    """Each slice's texts with what all parts have found. A word outside the frequent ones has its share, by the
-    single-word counts, of its class's probability."""
-    scale = np.log10(total + 0.5 * (distinct + 1))
-    others = np.log10(1 - (counts[[END, *range(FIRST, len(counts))]] + 0.5).sum() / 10 ** scale) if total else 0.0
-
+def _sum_up(total: int):
+    """Each slice's texts with what all parts have found."""
     def finish(rows: list[dict]) -> pa.RecordBatch:
-        with pa.ipc.open_stream(rows[0]["docs"]) as stream:
-            own = stream.read_next_batch()
-        sums = np.zeros((3, len(own)))
+        texts = _loaded(rows[0]["items"])
+        score = texts.column("score").to_numpy().copy()
         for r in rows[1:]:
-            docs = np.frombuffer(r["docs"], np.uint32)
-            sums[r["kind"] - 1, docs] += np.frombuffer(r["a"], float)
-            if r["kind"] == 1:
-                sums[2, docs] += np.frombuffer(r["b"], np.uint32)
-        doc_id, held_out, n, *rest = own.columns
-        plain, fixed, n_other = (x.to_numpy() for x in rest)
-        tokens = n.to_numpy()
-        known = sums[2] + (tokens - n_other if total else 0)
-        score = plain + sums[1] + sums[0] - n_other * (scale + others)
+            found = np.frombuffer(r["items"], float)
+            score[_unpacked(r["docs"], len(found))] += found
         return pa.RecordBatch.from_arrays(
-            [doc_id, held_out, n, pa.array(known.astype(np.int64)), pa.array(np.full(len(n), total)),
-             pa.array(fixed + sums[0] - tokens * scale), pa.array(score)],
+            [texts.column("doc_id"), texts.column("held_out"), texts.column("n_tokens"),
+             texts.column("n_known").cast(pa.int64()), pa.array(np.full(len(texts), total)), texts.column("base_score"),
+             pa.array(score)],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for row in (r for b in batches for i in range(0, len(b), 16) for r in b[i:i + 16].to_pylist()):
-            if rows and row["slice"] != rows[0]["slice"]:
-                yield finish(rows)
-                rows = []
-            rows.append(row)
-        if rows:
-            yield finish(rows)
-    return add
+    return finish
