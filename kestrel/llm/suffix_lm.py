@@ -1,8 +1,9 @@
 """Language-model scores of texts under a probabilistic suffix tree of words.
 
-Symbols are all words and the end of a text, known by their hashes. A context of
-two or three symbols becomes a state if it predicts the training texts better
-than its own shorter context when each word is left out in turn. Words and pairs
+Symbols are all words and the end of a text, known by their hashes. Every symbol
+that repeats is a context of one. A context of two or three symbols becomes a
+state if it predicts the training texts better than its own shorter context when
+each word is left out in turn. Words and pairs
 of words are counted first: each slice of the texts sends those it holds, once
 each, to the tasks that add them up, and gets their counts back. Then the words
 whose context of two repeats are dealt out by that context, so that every state
@@ -37,7 +38,7 @@ def score_texts(docs: DataFrame, held_out, weight: float = 2.0, gain: float = 1.
     it is null. Tokens are words, A-Z in lower case, and an end per text; null and empty texts are one end.
     ``base_score`` is the log10 probability under smoothed single-word counts. A state mixes its counts with
     ``weight`` times its shorter context's distribution, and needs a left-out gain of ``gain`` nats, which must be
-    over 0.
+    over 0. For a context of one, ``weight`` is multiplied by its count to the power of 0.7, and no gain is needed.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -184,7 +185,10 @@ def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
             counts.append(n)
         single, pair = np.append(counts[0][0], counts[0]), counts[1][line.pair]  # as many starts as ends
         base = (single[line.token] + 0.5) / (total + 0.5 * (distinct + 1))
-        short = base
+        # The more often a word stands in the texts, the more different words follow it, also new ones.
+        n = single[line.before]
+        other = weight * n ** 0.7
+        short = np.where(n > 1, (pair + other * base) / (n + other), base)
         # The pair before a token is its context; one that doesn't repeat in training can't be a state.
         context = np.roll(line.pair, 1)
         deep = (line.place > 0) & (np.roll(pair, 1) > 1)
