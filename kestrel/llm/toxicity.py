@@ -1,10 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
 A text is compared with a bounded set of labelled texts by TF-IDF cosine over
-the words that tell the labels apart. The examples lie in an inverted index
-whose postings are cut into blocks; the largest weights of a block bound what
-any example in it can reach, so most blocks are never scored, and the nearest
-examples found are exact. Their votes, weighted by closeness, give the score.
+all their words; words that tell the labels apart weigh more. The examples lie
+in an inverted index, but for the words of many examples, which are a matrix.
+Every example is scored, so the nearest ones found are exact. Their votes,
+weighted by closeness, give the score.
 """
 
 from __future__ import annotations
@@ -21,15 +21,14 @@ from kestrel.llm.words import ALPHANUMERIC, LOWER, find_words, text_bytes, text_
 SCORES = "doc_id long, held_out boolean, score double, predicted int, evidence array<long>"
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int = 4_000, nearest: int = 25,
-                   least_texts: int = 5, evidence: float = 15.0) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int = 4_000, nearest: int = 25) -> DataFrame:
     """``doc_id, held_out, score, predicted, evidence`` for every row of ``doc_id, text``.
 
     ``score`` estimates how likely the label ``toxic`` is 1. It is learned from at most ``examples`` texts of each
     label, picked by a hash among those not ``held_out`` (a condition on ``doc_id``), and its votes are weighted
-    back to the labels' true shares. Telling words stand in ``least_texts`` or more examples and differ between
-    the labels with a G-statistic over ``evidence``; their document counts are taken over all texts. A text without
-    any, also a null or empty one, gets the share of such examples that are toxic. Without labels every score is 0.
+    back to the labels' true shares. Words weigh by their count in the text, their rarity in all texts, and the
+    G-statistic of how they differ between the labels. A text without any word of the examples, also a null or empty
+    one, gets the share of labelled texts that are toxic. Without labels every score is 0.
     The column ``evidence`` names up to ``nearest`` nearest examples.
     """
     spark = docs.sparkSession
@@ -42,8 +41,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int =
         picked = some if picked is None else picked.unionByName(some)
     rows = docs.join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id") \
         .mapInArrow(_example_words, "doc_id long, toxic int, words binary").collect()
-    index = ExampleIndex(sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows), shares,
-                         least_texts, evidence)
+    index = ExampleIndex(sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows), shares)
     words = spark.sparkContext.broadcast(index.words)
     found = docs.mapInArrow(_document_counts(words), "word int, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = {r["word"]: r["n"] for r in found.collect()}
@@ -66,7 +64,7 @@ def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _terms(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The telling words of each text: rows, word numbers and how often each stands there."""
+    """The known words of each text: rows, word numbers and how often each stands there."""
     data, offsets = text_bytes(column)
     words = find_words(LOWER[data], offsets, ALPHANUMERIC)
     if not len(known):
@@ -78,7 +76,7 @@ def _terms(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _document_counts(words):
-    """In how many texts of the task each telling word stands; -1 counts the texts."""
+    """In how many texts of the task each known word stands; -1 counts the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, texts = words.value, 0
         sums = np.zeros(len(known), np.int64)
@@ -92,73 +90,58 @@ def _document_counts(words):
 
 
 class ExampleIndex:
-    """Labelled examples by telling word, in blocks of ``BLOCK``. Examples without such a word are only counted."""
+    """Labelled examples by word."""
 
-    BLOCK = 64
-
-    def __init__(self, rows: list[tuple[int, int, bytes]], shares: dict[int, int], least_texts: int, evidence: float):
+    def __init__(self, rows: list[tuple[int, int, bytes]], shares: dict[int, int]):
         counted = [np.unique(np.frombuffer(w, np.uint64), return_counts=True) for _, _, w in rows]
-        toxic = np.array([t for _, t, _ in rows], np.int64)
+        self.doc_id, self.toxic = (np.array([r[i] for r in rows], np.int64) for i in (0, 1))
+        texts = np.bincount(self.toxic, minlength=2)
         # A vote of a label counts as much as the labelled texts that each of its examples stands for.
-        self.vote = np.array([shares.get(t, 0) for t in (0, 1)]) / np.maximum(1, np.bincount(toxic, minlength=2))
+        self.vote = np.array([shares.get(t, 0) for t in (0, 1)]) / np.maximum(1, texts)
+        self.share = shares.get(1, 0) / max(1, sum(shares.values()))
         every = np.concatenate([np.empty(0, np.uint64), *(w for w, _ in counted)])
-        of = np.repeat(np.arange(len(rows)), [len(w) for w, _ in counted])
-        words, word = np.unique(every, return_inverse=True)
-        by_label = np.stack([np.bincount(word[toxic[of] == t], minlength=len(words)) for t in (0, 1)])
-        keep = (by_label.sum(0) >= least_texts) & (_g_statistic(by_label, np.bincount(toxic, minlength=2)) > evidence)
-        self.words = words[keep]
-        number = np.cumsum(keep) - 1
-        times = np.concatenate([np.empty(0, np.int64), *(n for _, n in counted)])
-        entry = keep[word]
-        self.of, self.word, self.times = of[entry], number[word[entry]], times[entry]
-        self.doc_id, self.toxic = np.array([d for d, _, _ in rows], np.int64), toxic
+        self.times = np.concatenate([np.empty(0, np.int64), *(n for _, n in counted)])
+        self.example = np.repeat(np.arange(len(rows)), [len(w) for w, _ in counted])
+        self.words, self.word = np.unique(every, return_inverse=True)
+        by_label = np.stack([np.bincount(self.word[self.toxic[self.example] == t], minlength=len(self.words))
+                             for t in (0, 1)])
+        self.telling = 1 + _g_statistic(by_label, texts)
 
     def weigh(self, texts: np.ndarray, total: int) -> None:
-        """Set the weights by the words' counts over all texts, and order the examples so that like ones share a
-        block."""
-        self.idf = np.log((total + 1) / (texts + 1)) + 1
-        weight = (1 + np.log(self.times)) * self.idf[self.word]
-        length = np.sqrt(np.bincount(self.of, weight ** 2, len(self.doc_id)))
-        weight = weight / length[self.of]
-        blank = length == 0
-        votes = self.vote[self.toxic]
-        self.blank = float((votes * self.toxic)[blank].sum() / max(votes[blank].sum(), 1e-9)) if blank.any() else \
-            float((votes * self.toxic).sum() / max(votes.sum(), 1e-9))
-        heaviest = np.full(len(self.doc_id), len(self.words))
-        order = np.argsort(weight)
-        heaviest[self.of[order]] = self.word[order]
-        place = np.lexsort((self.doc_id, heaviest))[:int((~blank).sum())]
-        to = np.full(len(self.doc_id), -1)
-        to[place] = np.arange(len(place))
-        example = to[self.of]
-        order = np.lexsort((self.word, example // self.BLOCK))
-        self.word, self.example, self.weight = self.word[order], example[order], weight[order]
-        self.doc_id, self.toxic = self.doc_id[place], self.toxic[place]
-        blocks = -(-len(place) // self.BLOCK)
-        self.start = np.searchsorted(self.example // self.BLOCK, np.arange(blocks + 1))
-        self.largest = np.zeros((len(self.words), blocks))
-        np.maximum.at(self.largest, (self.word, self.example // self.BLOCK), self.weight)
-
-    def nearest(self, texts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest examples of each text (a row of word weights, of length 1) and their cosines, nearest
-        first, ties by their place; -1 where a text has fewer. A block is scored for those texts only whose ``count``
-        examples so far it may still improve."""
-        bound = texts @ self.largest
+        """Set the weights by the words' counts over all texts."""
+        self.value = (np.log((total + 1) / (texts + 1)) + 1) * self.telling
+        weight = (1 + np.log(self.times)) * self.value[self.word]
+        weight /= np.sqrt(np.bincount(self.example, weight ** 2, len(self.doc_id)))[self.example]
+        order = np.argsort(self.word, kind="stable")
+        self.word, self.example, self.weight = self.word[order], self.example[order], weight[order]
+        self.start = np.searchsorted(self.word, np.arange(len(self.words) + 1))
+        # Words of many examples are cheaper to multiply as a matrix than to look up.
+        common = np.diff(self.start) * 16 > len(self.doc_id)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), len(self.doc_id)))
+        own = common[self.word]
+        self.matrix[self.column[self.word[own]], self.example[own]] = self.weight[own]
+
+    def nearest(self, row: np.ndarray, word: np.ndarray, weight: np.ndarray, texts: int,
+                count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest examples of each of ``texts`` texts and their cosines, nearest first, ties by their
+        place; -1 where a text has fewer. Entries are a text's row, a word and its weight in the text, whose weights
+        have length 1."""
+        size, column = len(self.doc_id), self.column[word]
+        common = column >= 0
+        dense = np.zeros((texts, len(self.matrix)))
+        dense[row[common], column[common]] = weight[common]
+        row, word, weight = row[~common], word[~common], weight[~common]
+        postings = self.start[word + 1] - self.start[word]
+        of = np.repeat(np.arange(len(word)), postings)
+        at = np.arange(len(of)) + (self.start[word] - np.cumsum(postings) + postings)[of]
+        cosine = np.bincount(row[of] * size + self.example[at], weight[of] * self.weight[at], texts * size)
+        cosine = cosine.reshape(texts, size) + dense @ self.matrix
         # One number holds a cosine, in steps of 2 ** -40, and the example's place: the order of both at once.
-        best = np.zeros((len(texts), count), np.int64)
-        for b in np.argsort(-bound.sum(0), kind="stable"):
-            open_ = np.flatnonzero((bound[:, b] > 0) & (bound[:, b] + 1e-9 >= (best.min(1) >> 22) / 2 ** 40))
-            if not len(open_):
-                continue
-            own = slice(self.start[b], self.start[b + 1])
-            words, at = np.unique(self.word[own], return_inverse=True)
-            postings = np.zeros((len(words), self.BLOCK))
-            postings[at, self.example[own] - b * self.BLOCK] = self.weight[own]
-            cosine = np.rint(texts[open_].take(words, 1) @ postings * 2 ** 40).astype(np.int64)
-            place = (1 << 22) - 1 - np.arange(b * self.BLOCK, (b + 1) * self.BLOCK)
-            found = np.where(cosine > 0, (cosine << 22) + place, 0)
-            best[open_] = np.partition(np.concatenate([best[open_], found], 1), -count, 1)[:, -count:]
-        best = -np.sort(-best, 1)
+        steps = np.rint(cosine * 2 ** 40).astype(np.int64)
+        best = np.where(steps > 0, (steps << 22) + (1 << 22) - 1 - np.arange(size), 0)
+        best = np.pad(best, ((0, 0), (0, max(0, count - size))))
+        best = -np.sort(-np.partition(best, -count, 1)[:, -count:], 1)
         return np.where(best > 0, (1 << 22) - 1 - (best & ((1 << 22) - 1)), -1), (best >> 22) / 2 ** 40
 
 
@@ -170,25 +153,24 @@ def _g_statistic(by_label: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return 2 * (cells * np.log(np.where(cells > 0, cells / np.maximum(expected, 1e-12), 1))).sum(0)
 
 
-def _scorer(model, nearest: int, together: int = 256):
+def _scorer(model, nearest: int, together: int = 128):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: ExampleIndex = model.value
-        prior = 0.5 * index.vote.min()  # what no example speaks of is left to the blank ones
+        prior = 0.5 * index.vote.min()  # what no example speaks of is left to the labels' shares
         for batch in batches:
             for first, last in text_slices(batch, "text"):
                 part = batch.slice(first, last - first)
                 row, word, times = _terms(part.column("text"), index.words)
-                weight = (1 + np.log(times)) * index.idf[word]
-                scores, evidence = np.full(len(part), index.blank), [[] for _ in range(len(part))]
+                weight = (1 + np.log(times)) * index.value[word]
+                scores, evidence = np.full(len(part), index.share), [[] for _ in range(len(part))]
+                weight /= np.sqrt(np.bincount(row, weight ** 2, len(part)))[row]
                 some = np.unique(row)
                 for i in range(0, len(some), together):
                     rows = some[i:i + together]
                     own = slice(*np.searchsorted(row, [rows[0], rows[-1] + 1]))
-                    texts = np.zeros((len(rows), len(index.words)))
-                    texts[np.searchsorted(rows, row[own]), word[own]] = weight[own]
-                    near, cosine = index.nearest(texts / np.linalg.norm(texts, axis=1, keepdims=True), nearest)
+                    near, cosine = index.nearest(np.searchsorted(rows, row[own]), word[own], weight[own], len(rows), nearest)
                     votes = cosine ** 2 * index.vote[index.toxic[near]]
-                    scores[rows] = ((votes * index.toxic[near]).sum(1) + prior * index.blank) \
+                    scores[rows] = ((votes * index.toxic[near]).sum(1) + prior * index.share) \
                         / np.maximum(votes.sum(1) + prior, 1e-12)
                     for r, of in zip(rows, near):
                         evidence[r] = index.doc_id[of[of >= 0]].tolist()
