@@ -21,10 +21,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates: five-word shingles, similarity 0.8."""
-    classes = near_duplicate_classes(docs, shingle_words=5, similarity=0.8)
-    first = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: five-word shingles, similarity 0.8.
+
+    It is the one with the smallest ``doc_id``. Rows that repeat an id are rows like others, and so are those with a
+    null id, which stay if no row with an id is in their group.
+    """
+    folder = scratch_folder(spark, "row_keys")
+    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    keyed.write.parquet(folder)  # a key must not change when rows are read again
+    keyed = spark.read.schema(keyed.schema).parquet(folder)
+    classes = near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, similarity=0.8)
+    first = classes.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row") \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
