@@ -2,7 +2,8 @@
 
 Assignments of source code and configuration files are read into pairs of a
 name and a literal. Names that stand for other names pass their literal on, so
-that ``a = "..."`` is found when ``db_password = a`` follows.
+that ``a = "..."`` is found when ``db_password = a`` follows. A type between a
+name and its value (``pwd: str = "..."``) is passed over.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ FORMS = {
 ASSIGNED = ("passw", "secret", "token", "api")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9,
              "credential": 0.9, "credentials": 0.9, "apikey": 0.9, "key": 0.6, "auth": 0.6, "private": 0.5, "pass": 0.8}
-ASSIGNMENT = r"""(?x) (?<![\w.$-]) ["']? (?P<name> [A-Za-z_$][\w.$-]* ) ["']? \s* (?: :=|=>|=|: ) \s*
+ASSIGNMENT = r"""(?x) (?<![\w.$-]) ["']? (?P<name> [A-Za-z_$][\w.$-]* ) ["']? \s*
+    (?: : \s* [A-Za-z_][\w.]* (?: \[[^]=]*]+ | <[^>=]*>+ )? (?: \s*\|\s*[A-Za-z_][\w.]* )* \s* =(?![=>]) | :=|=>|=|: ) \s*
     (?: (?P<quote> ["'`] ) (?P<literal> (?: \\. | (?!(?P=quote)) [^\\] )+ ) (?P=quote)
       | (?P<other> [A-Za-z_$][\w.$]* ) (?= \s* (?: [;,\#}] | $ ) ) | (?P<bare> [^\s"'`;,]+ ) )"""
 
@@ -92,6 +94,7 @@ def sensitive_literals(text: str, assignment: re.Pattern, least: float) -> list[
         return []
     value: dict[str, tuple[int, int]] = {}
     out, at = set(), 0
+    words: list[tuple[str, str, tuple[int, int]]] = []
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             for m in assignment.finditer(line):
@@ -100,11 +103,18 @@ def sensitive_literals(text: str, assignment: re.Pattern, least: float) -> list[
                 if span is None:
                     span = at + m.start(group), at + m.end(group)
                     if group == "other" and not any(c.isdigit() for c in m["other"]):
-                        continue  # a word, or a name that is set elsewhere
+                        words.append((m["name"], m["other"], span))
+                        continue
                 value[m["name"]] = span
                 if name_score(m["name"]) + literal_score(text[slice(*span)]) >= least:
                     out.add(span)
         at += len(line) + 1
+    # Unquoted letters are a value if they stand nowhere but behind such signs; else they name something.
+    values = Counter(word for _, word, _ in words)
+    for name, word, span in words:
+        if name_score(name) + literal_score(word) >= least and \
+                len(re.findall(rf"(?<![\w$]){re.escape(word)}(?![\w$])", text)) == values[word]:
+            out.add(span)
     return sorted(out)
 
 
