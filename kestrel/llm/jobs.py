@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.archives import read_archives, write_archives
 from kestrel.llm.decontaminate import find_leaks
+from kestrel.llm.infill import digest_pieces, infill_pieces
 from kestrel.llm.jaccard import near_duplicate_classes
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import rate_quality
@@ -91,3 +92,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from labelled ones among four fifths of them."""
     return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), fifth(0))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle text, by form and checksum, and that of the text restored from it."""
+    pieces = infill_pieces(read_table(spark, data_dir, "documents"))
+    return digest_pieces(pieces).withColumnRenamed("n_chars", "n")
