@@ -11,6 +11,7 @@ from kestrel.llm.infill import digest_pieces, infill_pieces
 from kestrel.llm.jaccard import near_duplicate_classes
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import rate_quality
+from kestrel.llm.search import rank_documents
 from kestrel.llm.secrets import find_secrets
 from kestrel.llm.suffix_lm import score_texts
 from kestrel.llm.token_files import read_tokens, write_tokens
@@ -98,3 +99,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fill-in-the-middle text, by form and checksum, and that of the text restored from it."""
     pieces = infill_pieces(read_table(spark, data_dir, "documents"))
     return digest_pieces(pieces).withColumnRenamed("n_chars", "n")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
