@@ -10,6 +10,7 @@ from kestrel.llm.decontaminate import find_leaks
 from kestrel.llm.infill import digest_pieces, infill_pieces
 from kestrel.llm.jaccard import near_duplicate_classes
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.passages import score_quality
 from kestrel.llm.quality import rate_quality
 from kestrel.llm.search import rank_documents
 from kestrel.llm.secrets import find_secrets
@@ -104,3 +105,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that rank highest for each benchmark item."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its passages, learned from labelled ones among four fifths of them."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), fifth(0))
