@@ -6,7 +6,7 @@ DataFrame API, Spark SQL, ``pyspark.ml`` or Structured Streaming so that
 Catalyst plans the work and it scales with the cluster.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
 
 
 def ship_by_value() -> None:

@@ -42,9 +42,9 @@ def unit_edges(log: DataFrame, item: str = "item_id", user: str = "user_id") ->
 
 def weighted_edges(log: DataFrame, weight: str = "clicks", item: str = "item_id",
                    user: str = "user_id") -> DataFrame:
-    """One edge per log row weighing ``weight``; null or zero weights are dropped."""
+    """One edge per log row weighing ``weight``; rows without a positive weight are dropped."""
     w = F.col(weight).cast("double")
-    return (log.filter(w.isNotNull() & (w != 0))
+    return (log.filter(w > 0)
             .select(F.col(item).alias("item_id"), F.col(user).alias("user_id"), w.alias("w")))
 
 

@@ -20,10 +20,9 @@ from kestrel.sources.tables import read_table, table_signature
 
 # The seed catalogue: items 1 to 36.
 SEED_ITEMS = tuple(range(1, 37))
-# Expansion settings: k, epsilon and c4 of the unit-edge and click-weighted
-# variants; both use at most 100 steps with b = 1 and l = 1.
-UNIT_EXPANSION = ExpansionParams(seeds=SEED_ITEMS, k=500, epsilon=0.0001, c4=420000, steps=100)
-CLICK_EXPANSION = ExpansionParams(seeds=SEED_ITEMS, k=10, epsilon=0.1, c4=140, steps=100)
+# Expansion settings, for unit and click-weighted edges alike: at most 100
+# steps with b = 1 and l = 1.
+EXPANSION = ExpansionParams(seeds=SEED_ITEMS, k=500, epsilon=0.0001, c4=420000, steps=100)
 
 
 def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -46,8 +45,8 @@ def feedback_audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame
     from the first step whose sweep accepts; the audience is written to the
     job's state folder and read back."""
     _, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
-    return expand(spark, compact, UNIT_EXPANSION, state, buckets=_buckets(spark, data_dir))
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), EXPANSION)
+    return expand(spark, compact, EXPANSION, state, buckets=_buckets(spark, data_dir))
 
 
 def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +55,9 @@ def audience_expansion_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     high enough to end an accepted prefix. Runs (or resumes) the expansion
     first, then reads its step folders; useful for choosing epsilon and c4."""
     _, compact = _unit_graph(spark, data_dir)
-    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), UNIT_EXPANSION)
-    expand(spark, compact, UNIT_EXPANSION, state, buckets=_buckets(spark, data_dir))
-    return trace(spark, state, UNIT_EXPANSION).select(
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), EXPANSION)
+    expand(spark, compact, EXPANSION, state, buckets=_buckets(spark, data_dir))
+    return trace(spark, state, EXPANSION).select(
         "step", "nonzero", "mass", "kept",
         "kept_mass", "above_threshold", "users_above_threshold")
 
@@ -68,16 +67,16 @@ def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     _, compact = _unit_graph(spark, data_dir)
     # Same walk as the unweighted expansion, so the same state folder.
     state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"),
-                         UNIT_EXPANSION)
-    return expand(spark, compact, UNIT_EXPANSION, state, users_only=True, buckets=_buckets(spark, data_dir))
+                         EXPANSION)
+    return expand(spark, compact, EXPANSION, state, users_only=True, buckets=_buckets(spark, data_dir))
 
 
 def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expansion with click weights on edges, degrees and volume."""
     log = _log(spark, data_dir, "item_id", "user_id", "clicks")
     compact = G.compact_edges(G.weighted_edges(log, "clicks"))
-    state = state_folder(spark, "click_weighted_expansion", table_signature(spark, data_dir, "feedback_log"), CLICK_EXPANSION)
-    return expand(spark, compact, CLICK_EXPANSION, state, buckets=_buckets(spark, data_dir))
+    state = state_folder(spark, "click_weighted_expansion", table_signature(spark, data_dir, "feedback_log"), EXPANSION)
+    return expand(spark, compact, EXPANSION, state, buckets=_buckets(spark, data_dir))
 
 
 def _walk_output(df: DataFrame, value: str) -> DataFrame:

@@ -33,7 +33,7 @@ def expansion_sql(k: int, epsilon: float, c4: float, weighted: bool = False,
         graph = graph.replace(
             "SELECT item_id, user_id, count(*)::DOUBLE AS w FROM feedback_log GROUP BY item_id, user_id",
             "SELECT item_id, user_id, sum(clicks)::DOUBLE AS w FROM feedback_log "
-            "WHERE clicks IS NOT NULL AND clicks <> 0 GROUP BY item_id, user_id")
+            "WHERE clicks > 0 GROUP BY item_id, user_id")
     thr = 12.0 / c4
     body = f"""WITH RECURSIVE {graph},
 walk(step, kind, vid, mass) AS (
@@ -72,7 +72,7 @@ FROM ranked JOIN first_ok USING (step) WHERE rk <= {k}"""
 
 FEEDBACK_AUDIENCE_EXPANSION_SQL = expansion_sql(500, 0.0001, 420000)
 AUDIENCE_USERS_ONLY_SQL = expansion_sql(500, 0.0001, 420000, users_only=True)
-CLICK_WEIGHTED_EXPANSION_SQL = expansion_sql(10, 0.1, 140, weighted=True)
+CLICK_WEIGHTED_EXPANSION_SQL = expansion_sql(500, 0.0001, 420000, weighted=True)
 
 
 def walk_sql(steps: int, epsilon: float | None) -> str:

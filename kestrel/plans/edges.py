@@ -44,6 +44,9 @@ def edge_list_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     folder for each layout of their lines."""
     files = f"{scratch_folder(spark, 'edge_files')}/lines"
     read_table(spark, data_dir, "edge_lines").select("layout", "value").write.partitionBy("layout").text(files, lineSep="\n")
-    edges = parse_edges(spark.read.schema("value string, layout string").text(files, lineSep="\n"))
+    lines = spark.read.text(files, lineSep="\n")
+    if "layout" not in lines.columns:  # no lines, so no folders
+        lines = lines.withColumn("layout", F.lit(None).cast("string"))
+    edges = parse_edges(lines)
     state = state_folder(spark, "edge_list_expansion", table_signature(spark, data_dir, "edge_lines"), EXPANSION)
     return expand(spark, edges, EXPANSION, state, first_user=SEEDS + 1).drop("kind")
