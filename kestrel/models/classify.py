@@ -7,8 +7,10 @@ counts, accuracy, and the area under the ROC curve of a score.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,15 @@ def fit_svm(train: DataFrame, features: str = "features", label: str = "label",
     return svm.fit(train)
 
 
+def fit_text_classifier(train: DataFrame, tokens: str, label: str, buckets: int = 5000, reg: float = 0.001,
+                        iters: int = 100) -> PipelineModel:
+    """Hashed term counts, their inverse document frequencies in ``train``,
+    and logistic regression as one pipeline that starts from an array of tokens."""
+    return Pipeline(stages=[
+        HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=buckets), IDF(inputCol="_tf", outputCol="_weights"),
+        LogisticRegression(featuresCol="_weights", labelCol=label, regParam=reg, maxIter=iters)]).fit(train)
+
+
 def score(model, df: DataFrame, kind: str = "logistic") -> DataFrame:
     """Add ``score`` (probability of class 1, or the SVM margin) and
     ``predicted`` (threshold 0.5, or margin > 0)."""

@@ -11,7 +11,8 @@ from kestrel.functions import text as T
 from kestrel.models import classify as C
 from kestrel.models import features as FE
 from kestrel.models import spectrum as SP
-from kestrel.session import state_folder
+from kestrel.operators.lexicon import lemma_usage, lemmas_in_order
+from kestrel.session import scratch_folder, state_folder
 from kestrel.sources import fs
 from kestrel.sources.tables import read_table, table_signature
 
@@ -22,11 +23,14 @@ SPECTRUM_SIZE = 100
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(msg_id, label, y, text)`` for every messages row."""
-    line = F.col("line")
-    label = T.parse_label(line)
-    return read_table(spark, data_dir, "messages").select(
-        "msg_id", label.alias("label"), T.binary_label(label).alias("y"),
-        T.parse_text(line).alias("text"))
+    return parse_messages(read_table(spark, data_dir, "messages"))
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """``(msg_id, label, y, text)`` of messages rows, read as a table or a stream."""
+    label = T.parse_label(F.col("line"))
+    return messages.select("msg_id", label.alias("label"), T.binary_label(label).alias("y"),
+                           T.parse_text(F.col("line")).alias("text"))
 
 
 def _clean(spark, data_dir):
@@ -49,6 +53,18 @@ def message_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir).select("msg_id", "tokens")
 
 
+def message_lemma_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lemma's use in ham and spam. The messages' lemmas, without stop
+    words and in text order, are first written to a table of their own, which
+    a classifier can start from."""
+    tokens = parsed_messages(spark, data_dir).select("msg_id", "y", T.tokenize(F.col("text")).alias("tokens"))
+    folder = scratch_folder(spark, "message_lemmas")
+    lemmas = lemmas_in_order(tokens, "msg_id", "tokens", read_table(spark, data_dir, "lemma_lexicon"),
+                             read_table(spark, data_dir, "stop_words"))
+    lemmas.write.parquet(folder)
+    return lemma_usage(spark.read.schema(lemmas.schema).parquet(folder))
+
+
 def message_term_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-token counts per message and hash bucket."""
     return FE.term_counts(_clean(spark, data_dir), "msg_id", "tokens")

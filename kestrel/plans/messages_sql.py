@@ -26,3 +26,13 @@ SELECT y::INT AS y,
             THEN 'test' ELSE 'train' END AS split,
        count(*)::BIGINT AS rows
 FROM parsed GROUP BY ALL"""
+
+
+MESSAGE_LEMMA_VOCABULARY_SQL = "WITH " + TOKENS_CTE + r""",
+words AS (SELECT msg_id, y, unnest(tokens) AS form FROM tok),
+lemmas AS (SELECT msg_id, y, coalesce(lemma, form) AS lemma FROM words LEFT JOIN lemma_lexicon USING (form))
+SELECT lemma, count(*) AS occurrences, count(DISTINCT CASE WHEN y = 0 THEN msg_id END) AS ham_messages,
+       count(DISTINCT CASE WHEN y = 1 THEN msg_id END) AS spam_messages,
+       ln(((SELECT count(*) FROM messages) + 1) / (count(DISTINCT msg_id) + 1)) AS idf
+FROM lemmas WHERE regexp_full_match(lemma, '[\p{L}\p{Nd}]{2,}') AND lemma NOT IN (SELECT word FROM stop_words)
+GROUP BY lemma"""

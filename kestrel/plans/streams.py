@@ -1,16 +1,21 @@
-"""Streaming jobs: running word counts over message lines and running click
-totals per item over the feedback log, each emitting its complete result on
-every trigger and keeping its state in a checkpoint folder."""
+"""Streaming jobs, which keep their state in a checkpoint folder: running word
+counts over message lines and click totals per item, each emitting its complete
+result on every trigger, and spam scores of new messages, appended once each."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions import text as T
+from kestrel.models.classify import fit_text_classifier
+from kestrel.plans.messages import parse_messages
 from kestrel.session import state_folder
 from kestrel.sources import fs
 from kestrel.sources.tables import read_table, table_path, table_signature
 from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
+from kestrel.streaming.scoring import append_rows, appended_rows, saved_pipeline
 
 # New files taken per micro-batch: each trigger rewrites the complete
 # result, so few large triggers beat many small ones.
@@ -50,3 +55,32 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     if out is None:
         out = spark.createDataFrame([], "item_id bigint, rows bigint, clicks double, last_seen timestamp")
     return out.select("item_id", "rows", "clicks", "last_seen")
+
+
+#: From this instant on, messages are new: they are scored, and none of them teaches the model.
+SCORED_FROM = "2024-05-14T00:00:00+00:00"
+
+
+def spam_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every new message's probability of being spam.
+
+    The model is trained on past messages once, saved, and loaded again to
+    score new ones as a stream. Without past messages each gets 0.5."""
+    state = state_folder(spark, "spam_stream_scoring", _input(spark, data_dir, "messages"), SCORED_FROM)
+    stream = _table_stream(spark, data_dir, "messages")
+    score_new_messages(read_table(spark, data_dir, "messages"), stream, state)
+    return appended_rows(spark, f"{state}/scores", "msg_id bigint, y int, probability double, predicted int")
+
+
+def score_new_messages(past: DataFrame, stream: DataFrame, state: str) -> None:
+    """Score the new messages of ``stream`` into ``state/scores``, with a model of the past ones of ``past``."""
+    start = F.to_timestamp(F.lit(SCORED_FROM))
+    tokens = T.clean_tokens(T.tokenize(F.col("text"))).alias("tokens")
+    train = parse_messages(past.where(F.col("received_at") < start)).select("y", tokens)
+    new = parse_messages(stream.where(F.col("received_at") >= start)).select("msg_id", "y", tokens)
+    spam = F.lit(0.5)
+    if not train.isEmpty():
+        model = saved_pipeline(past.sparkSession, f"{state}/model", lambda: fit_text_classifier(train, "tokens", "y"))
+        new, spam = model.transform(new), vector_to_array("probability")[1]
+    append_rows(new.select("msg_id", "y", spam.alias("probability"), (spam > 0.5).cast("int").alias("predicted")),
+                f"{state}/scores", f"{state}/checkpoint")

@@ -5,7 +5,8 @@ import math
 import os
 
 TABLES = ["feedback_log", "messages", "wine_lines", "student_lines", "profiles", "site_stats",
-          "campaigns", "export_rows", "device_hours", "type_links", "staff", "sparse_rows"]
+          "campaigns", "export_rows", "device_hours", "type_links", "staff", "sparse_rows",
+          "edge_lines", "stop_words", "lemma_lexicon"]
 
 
 def data_dir(sf: str = "0.01") -> str:
