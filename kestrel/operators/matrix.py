@@ -9,7 +9,7 @@ count is within a fixed bound, otherwise it is shuffle-joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.sources.sparse import ZERO, SparseMatrix
@@ -111,6 +111,28 @@ def gram(m: SparseMatrix) -> DataFrame:
     return half_gram(m.entries).select(F.explode(both).alias("c"), "v").select("c.j1", "c.j2", "v")
 
 
+def unit_columns(entries: DataFrame) -> DataFrame:
+    """The matrix with every column divided by its length (the root of its sum of squares): the product with the
+    inverse of the diagonal matrix of lengths, which needs one join, as each column meets one number."""
+    lengths = entries.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("d")).withColumnRenamed("j", "i")
+    factors = inverse_diagonal(lengths).select("j", F.col("v").alias("_factor"))
+    return entries.join(factors, "j").select("i", "j", (F.col("v") * F.col("_factor")).alias("v"))
+
+
+def nearest_columns(unit: DataFrame, count: int = 10, places: int = 12) -> DataFrame:
+    """``j, rank, neighbour, cosine``: for each column of a matrix of unit columns, the ``count`` others that are most
+    like it, by their cosine rounded to ``places``, ties by the lower column. Only cosines above 0 count.
+
+    Each pair is summed once and then given to both columns. Tasks keep their own best of each column before the
+    shuffle that ranks them."""
+    pairs = half_gram(unit).where("j1 < j2").withColumn("_rounded", F.round("v", places)).where("_rounded > 0")
+    one_way = lambda a, b: F.struct(F.col(a).alias("j"), F.col(b).alias("neighbour"))
+    both = pairs.select(F.explode(F.array(one_way("j1", "j2"), one_way("j2", "j1"))).alias("p"), "v", "_rounded")
+    place = Window.partitionBy("j").orderBy(F.desc("_rounded"), "neighbour")
+    return both.select("p.*", "v", "_rounded").withColumn("rank", F.row_number().over(place)) \
+        .where(F.col("rank") <= count).select("j", "rank", "neighbour", F.col("v").alias("cosine"))
+
+
 def scale(entries: DataFrame, c: float) -> DataFrame:
     """Scalar multiple."""
     return entries.withColumn("v", F.col("v") * F.lit(c))

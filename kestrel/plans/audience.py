@@ -79,6 +79,29 @@ def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand(spark, compact, EXPANSION, state, buckets=_buckets(spark, data_dir))
 
 
+#: Feedback from this instant on judges an audience that was found before it.
+JUDGED_FROM = "2024-05-14T00:00:00+00:00"
+
+
+def audience_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the users of the audience come back to the seed items more often
+    than others? The audience is found on earlier feedback alone and judged
+    on later feedback. Users who are seen only later belong to neither group."""
+    log, start = _log(spark, data_dir, "item_id", "user_id", "logged_at"), F.to_timestamp(F.lit(JUDGED_FROM))
+    early, late = log.where(F.col("logged_at") < start), log.where(F.col("logged_at") >= start)
+    state = state_folder(spark, "audience_holdout_lift", table_signature(spark, data_dir, "feedback_log"), EXPANSION, JUDGED_FROM)
+    audience = expand(spark, G.compact_edges(G.unit_edges(early)), EXPANSION, state, users_only=True,
+                      buckets=_buckets(spark, data_dir)).select("user_id")
+    back = late.where(F.col("item_id").isin(*SEED_ITEMS)).select("user_id").distinct()
+    users = early.select("user_id").distinct().join(back.withColumn("back", F.lit(1)), "user_id", "left")
+
+    def group(name, members):
+        counts = members.agg(F.count("*").alias("users"), F.count("back").alias("returned"))
+        return counts.select(F.lit(name).alias("grp"), "users", "returned", F.try_divide("returned", "users").alias("rate"))
+    return group("audience", users.join(audience, "user_id", "left_semi")) \
+        .unionByName(group("others", users.join(audience, "user_id", "left_anti")))
+
+
 def _walk_output(df: DataFrame, value: str) -> DataFrame:
     return df.select("step", "kind", "vertex_id", F.col("mass").alias(value))
 

@@ -163,3 +163,14 @@ FROM q, last_step
 WHERE q.step <= last_step.last
   AND (SELECT count(*) FROM deg WHERE kind = 'user') >= 500 AND 500 < (SELECT n FROM g)
 GROUP BY q.step"""
+
+AUDIENCE_HOLDOUT_LIFT_SQL = """
+WITH early AS (SELECT item_id, user_id FROM feedback_log WHERE logged_at < TIMESTAMPTZ '2024-05-14 00:00:00+00'),
+audience AS (""" + expansion_sql(500, 0.0001, 420000, users_only=True).replace("feedback_log", "early") + """),
+back AS (SELECT DISTINCT user_id FROM feedback_log
+         WHERE logged_at >= TIMESTAMPTZ '2024-05-14 00:00:00+00' AND item_id BETWEEN 1 AND 36),
+judged AS (SELECT user_id, CASE WHEN user_id IN (SELECT user_id FROM audience) THEN 'audience' ELSE 'others' END AS grp,
+                  user_id IN (FROM back) AS back FROM (SELECT DISTINCT user_id FROM early))
+SELECT g.grp, count(user_id) AS users, count(CASE WHEN back THEN 1 END) AS returned,
+       count(CASE WHEN back THEN 1 END) / nullif(count(user_id), 0) AS rate
+FROM (VALUES ('audience'), ('others')) g(grp) LEFT JOIN judged USING (grp) GROUP BY g.grp"""

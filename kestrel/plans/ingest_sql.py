@@ -71,3 +71,21 @@ SELECT (SELECT count(*) FROM profiles)::BIGINT AS lines, count(*)::BIGINT AS rec
        ((SELECT count(*) FROM profiles) - count(*))::BIGINT AS malformed,
        count(*) FILTER (WHERE registered > TIMESTAMPTZ '2014-08-26 00:00:00+00')::BIGINT AS after_cutoff
 FROM r"""
+
+
+def _column_profile_sql(table: str) -> str:
+    """The profile of one table: its header's fields, each with the values at its place."""
+    return f"""
+SELECT '{table}' AS source, h.position::INT AS position, h.name, count(d.f) AS rows,
+       count(nullif(trim(d.f[h.position]), '')) AS filled,
+       count(CASE WHEN regexp_full_match(trim(d.f[h.position]), '-?[0-9]+([.][0-9]+)?') THEN 1 END) AS numbers,
+       count(DISTINCT nullif(trim(d.f[h.position]), '')) AS distinct_values
+FROM (SELECT unnest(range(1, len(f) + 1)) AS position, trim(unnest(f)) AS name
+      FROM (SELECT string_split(arg_min(replace(value, '"', ''), line_no), ';') AS f FROM {table})) h
+LEFT JOIN (SELECT string_split(replace(value, '"', ''), ';') AS f FROM {table}
+           WHERE trim(replace(value, '"', '')) <> ''
+             AND replace(value, '"', '') <> (SELECT arg_min(replace(value, '"', ''), line_no) FROM {table})) d ON true
+GROUP BY h.position, h.name"""
+
+
+DELIMITED_COLUMN_PROFILE_SQL = _column_profile_sql("wine_lines") + " UNION ALL " + _column_profile_sql("student_lines")

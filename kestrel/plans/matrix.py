@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import matrix as M
+from kestrel.session import scratch_folder
 from kestrel.sources.sparse import SparseMatrix, parse_sparse_lines
 from kestrel.sources.tables import read_table
 
@@ -44,3 +45,12 @@ def sparse_column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``A^T A`` for every column pair that shares a row."""
     return M.gram(load_matrix(spark, data_dir))
+
+
+def similar_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten columns most like each column, by cosine. The matrix scaled to
+    unit columns is written first, as entries."""
+    folder = scratch_folder(spark, "unit_columns")
+    unit = M.unit_columns(load_matrix(spark, data_dir).entries)
+    unit.write.parquet(folder)
+    return M.nearest_columns(spark.read.schema(unit.schema).parquet(folder))

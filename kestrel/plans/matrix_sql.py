@@ -33,3 +33,12 @@ FROM range(5000) c(j) LEFT JOIN entries e ON e.j = c.j GROUP BY c.j"""
 SPARSE_GRAM_MATRIX_SQL = "WITH " + MATRIX_CTES + """
 SELECT a.j::INT AS j1, b.j::INT AS j2, round(sum(a.v * b.v), 9) AS v
 FROM entries a JOIN entries b USING (i) GROUP BY a.j, b.j"""
+
+SIMILAR_MATRIX_COLUMNS_SQL = "WITH " + MATRIX_CTES + """,
+lengths AS (SELECT j, sqrt(sum(v * v)) AS d FROM entries GROUP BY j),
+unit AS (SELECT i, j, v / d AS v FROM entries JOIN lengths USING (j)),
+pairs AS (SELECT a.j, b.j AS neighbour, sum(a.v * b.v) AS cosine
+          FROM unit a JOIN unit b ON a.i = b.i AND a.j <> b.j GROUP BY a.j, b.j),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY j ORDER BY round(cosine, 12) DESC, neighbour) AS rank
+           FROM pairs WHERE round(cosine, 12) > 0)
+SELECT j, rank::INT AS rank, neighbour, cosine FROM ranked WHERE rank <= 10"""

@@ -9,7 +9,7 @@ import pytest
 
 from support import data_dir
 
-MODULES = ["audience", "feedback", "calendar", "lookups", "matrix", "messages", "wine", "ingest"]
+MODULES = ["audience", "feedback", "calendar", "lookups", "matrix", "messages", "wine", "ingest", "campaigns"]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 

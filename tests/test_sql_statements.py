@@ -9,7 +9,7 @@ import pytest
 from support import assert_same_rows, data_dir, duck, odd_dir
 
 PLAN_MODULES = ["audience", "feedback", "calendar", "lookups", "matrix", "messages", "wine",
-                "ingest", "streams"]
+                "ingest", "streams", "campaigns"]
 
 
 def _cases():
