@@ -61,3 +61,22 @@ def ranked_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Co
         out = out.withColumn(n, F.sum(f"_x_{n}").over(running) + F.col(f"_off_{n}"))
     drop = ["_part", "_off_n"] + [f"_x_{n}" for n in names] + [f"_off_{n}" for n in names]
     return out.drop(*drop)
+
+
+def positions_in_groups(df: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
+    """Add each row's position (from 1) within its ``key``, in ``order``.
+
+    Rows are dealt in ranges of the key and the order together, so a hot key is spread over many tasks. Only the first
+    key of a range can have begun in an earlier one; its rows are shifted by those that stand there. ``order`` must be
+    a total order within a key."""
+    checkpoint_root(df.sparkSession)
+    # Materialized for the same reason as above.
+    ranged = df.repartitionByRange(F.col(key), *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("_part", key).count().withColumn("_before", F.sum("count").over(before)) \
+        .where("_before > 0").select("_part", F.col(key).alias("_key"), "_before")
+    within = F.row_number().over(Window.partitionBy("_part", key).orderBy(*order))
+    # At most one row per range, so small enough to broadcast.
+    return ranged.withColumn("_within", within).alias("r") \
+        .join(F.broadcast(shifts).alias("s"), F.expr(f"r._part = s._part AND r.{key} <=> s._key"), "left") \
+        .select("r.*", (F.col("_within") + F.coalesce("_before", F.lit(0))).alias(name)).drop("_part", "_within")

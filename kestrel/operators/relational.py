@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.ranking import positions_in_groups
+
 
 def totals(df: DataFrame, col: str) -> DataFrame:
     """Global row count, non-null count, sum and mean of ``col``."""
@@ -43,6 +45,15 @@ def merge_in_order(df: DataFrame, key: str, col: str, order: str, sep: str = ","
     return df.groupBy(key).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias("merged"))
 
 
+def lists_in_parts(df: DataFrame, key: str, col: str, order: list[Column], size: int) -> DataFrame:
+    """``key, part, values``: each key's values in ``order``, cut into parts of ``size`` (numbered from 1; only a key's
+    last part may be shorter). However many values a key has, no row and no task holds them all."""
+    placed = positions_in_groups(df, key, order, "_place")
+    part = (F.floor((F.col("_place") - 1) / size) + 1).cast("int").alias("part")
+    listed = F.array_sort(F.collect_list(F.struct("_place", col)))
+    return placed.groupBy(key, part).agg(listed.alias("_rows")).select(key, "part", F.col(f"_rows.{col}").alias("values"))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with their 1-based rank. Each task keeps
     only its own best k rows before the final merge, so nothing is fully sorted."""

@@ -3,7 +3,7 @@ counts, top lists, active hours and month folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import expand_hours, utc_date, utc_hour
@@ -11,9 +11,11 @@ from kestrel.operators import relational as R
 from kestrel.session import scratch_folder
 from kestrel.sources.periods import month_label, read_periods, write_by_period
 from kestrel.sources.tables import read_table
+from kestrel.sources.text import read_lines, write_lines
 
 TOP_ITEMS = 100
 LATEST_ROWS = 20
+UPLOAD_SIZE = 1000
 
 
 def _log(spark, data_dir, *cols):
@@ -87,3 +89,33 @@ def month_range_read(spark: SparkSession, data_dir: str, first: str = "2024-3",
     got = read_periods(spark, root, "month", first, last, schema)
     return got.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
                                     F.sum("clicks").alias("clicks"))
+
+
+def item_upload_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's users, latest first, in numbered lists of 1,000. The lists
+    are written as lines ``item<TAB>part<TAB>users`` and read back."""
+    latest = _log(spark, data_dir, "item_id", "user_id", "logged_at").groupBy("item_id", "user_id") \
+        .agg(F.max("logged_at").alias("seen"))
+    lists = R.lists_in_parts(latest, "item_id", "user_id", [F.desc("seen"), F.asc("user_id")], UPLOAD_SIZE)
+    root = scratch_folder(spark, "item_upload_lists")
+    write_lines(lists.select(F.concat_ws("\t", "item_id", "part", F.array_join("values", ",")).alias("value")), root)
+    field = F.split("value", "\t")
+    return read_lines(spark, root).select(
+        field[0].cast("long").alias("item_id"), field[1].cast("int").alias("part"),
+        F.split(field[2], ",").cast("array<bigint>").alias("users")) \
+        .select("item_id", "part", F.size("users").alias("n_users"), "users")
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first week come back in each later week. Weeks
+    start on Monday in UTC."""
+    week = F.trunc(utc_date(F.col("logged_at")), "week")
+    active = _log(spark, data_dir, "user_id", "logged_at").select("user_id", week.alias("week")).distinct()
+    first = active.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
+    counts = first.groupBy("cohort", (F.date_diff("week", "cohort") / 7).cast("int").alias("weeks_later")) \
+        .agg(F.count("*").alias("active_users"))
+    # All users of a cohort are active in its own week.
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", everyone) \
+        .select("cohort", "weeks_later", "cohort_users", "active_users",
+                (F.col("active_users") / F.col("cohort_users")).alias("rate"))

@@ -45,3 +45,17 @@ FROM feedback_log
 WHERE (logged_at AT TIME ZONE 'UTC') >= TIMESTAMP '2024-03-01'
   AND (logged_at AT TIME ZONE 'UTC') < TIMESTAMP '2024-05-01'
 GROUP BY 1"""
+
+ITEM_UPLOAD_LISTS_SQL = """
+WITH latest AS (SELECT item_id, user_id, max(logged_at) AS seen FROM feedback_log GROUP BY item_id, user_id),
+placed AS (SELECT item_id, user_id, row_number() OVER (PARTITION BY item_id ORDER BY seen DESC, user_id) AS place FROM latest)
+SELECT item_id, ((place - 1) // 1000 + 1)::INT AS part, count(*)::INT AS n_users, list(user_id ORDER BY place) AS users
+FROM placed GROUP BY ALL"""
+
+USER_RETENTION_COHORTS_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('week', logged_at AT TIME ZONE 'UTC')::DATE AS week FROM feedback_log),
+cohorts AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM cohorts GROUP BY cohort)
+SELECT cohort, ((week - cohort) // 7)::INT AS weeks_later, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS rate
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, week, cohort_users"""

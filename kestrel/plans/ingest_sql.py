@@ -89,3 +89,9 @@ GROUP BY h.position, h.name"""
 
 
 DELIMITED_COLUMN_PROFILE_SQL = _column_profile_sql("wine_lines") + " UNION ALL " + _column_profile_sql("student_lines")
+
+PROFILE_MASTER_RECORDS_SQL = "WITH " + _PROFILES + """
+SELECT _id, count(*) AS versions, max(line_no) AS last_line, """ + ", ".join(
+    f"arg_max({c}, line_no) FILTER ({c} IS NOT NULL) AS {c}" for c in (
+        "about", "address", "age", "company", "email", "eyeColor", "favoriteFruit", "gender", "name", "phone",
+        "registered", "tags")) + " FROM r WHERE _id IS NOT NULL GROUP BY _id"

@@ -14,7 +14,7 @@ from kestrel.plans.messages import parse_messages
 from kestrel.session import state_folder
 from kestrel.sources import fs
 from kestrel.sources.tables import read_table, table_path, table_signature
-from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
+from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, user_sessions, word_counts
 from kestrel.streaming.scoring import append_rows, appended_rows, saved_pipeline
 
 # New files taken per micro-batch: each trigger rewrites the complete
@@ -57,6 +57,16 @@ def streaming_clicks_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("item_id", "rows", "clicks", "last_seen")
 
 
+def streaming_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feedback log, read as a stream, cut into user sessions."""
+    state = state_folder(spark, "streaming_user_sessions", _input(spark, data_dir, "feedback_log"))
+    log = _table_stream(spark, data_dir, "feedback_log").select("item_id", "user_id", "clicks", "logged_at")
+    run_complete(user_sessions(log), f"{state}/result", f"{state}/checkpoint")
+    out = latest_result(spark, f"{state}/result")
+    return out if out is not None else spark.createDataFrame(
+        [], "user_id bigint, started_at timestamp, ended_at timestamp, rows bigint, items bigint, clicks double")
+
+
 #: From this instant on, messages are new: they are scored, and none of them teaches the model.
 SCORED_FROM = "2024-05-14T00:00:00+00:00"
 

@@ -2,10 +2,12 @@
 loses nor double counts what it already processed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans.streams import streaming_word_count
 from kestrel.session import scratch_folder
-from kestrel.streaming.counts import clicks_by_item, latest_result, run_complete, stream_files, word_counts
+from kestrel.streaming.counts import (clicks_by_item, latest_result, run_complete, stream_files, user_sessions,
+                                        word_counts)
 
 
 def test_word_count_stream_equals_batch_across_restarts(spark):
@@ -53,3 +55,19 @@ def test_word_count_goes_on_when_a_file_arrives(spark, tmp_path):
     first.unlink()  # a stream that started over would miss these words
     assert counts() == {"a": 2, "b": 2, "c": 1}
     assert counts() == {"a": 2, "b": 2, "c": 1}
+
+
+def test_late_rows_join_sessions_after_a_restart(spark, tmp_path):
+    folder, out, state = (f"{tmp_path}/{x}" for x in ("log", "out", "state"))
+
+    def arrive(*rows):
+        df = spark.createDataFrame([(1, u, c, f"2024-05-01 {t}") for u, t, c in rows], "item_id long, user_id long, clicks double, t string")
+        df.select("item_id", "user_id", "clicks", F.to_timestamp("t").alias("logged_at")).coalesce(1).write.mode("append").parquet(folder)
+        run_complete(user_sessions(stream_files(spark, folder)), out, state)
+        return sorted((r["user_id"], f"{r['started_at']:%H:%M}", f"{r['ended_at']:%H:%M}", r["rows"], r["items"], r["clicks"])
+                      for r in latest_result(spark, out).collect())
+
+    assert arrive((1, "10:00:00", 1.0), (1, "10:50:00", 2.0), (2, "10:00:00", None), (2, "10:30:00", None)) == [
+        (1, "10:00", "10:00", 1, 1, 1.0), (1, "10:50", "10:50", 1, 1, 2.0), (2, "10:00", "10:00", 1, 1, None),
+        (2, "10:30", "10:30", 1, 1, None)]
+    assert arrive((3, "23:00:00", 0.5), (1, "10:25:00", None))[0] == (1, "10:00", "10:50", 3, 1, 3.0)
