@@ -48,11 +48,13 @@ def clicks_by_item(log: DataFrame) -> DataFrame:
                                       F.max("logged_at").alias("last_seen"))
 
 
-def user_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each user's sessions: runs of rows less than ``gap`` apart, with their
+def user_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's sessions: runs of rows less than ``gap_minutes`` apart, with their
     rows, distinct items and clicks. There is no watermark, so a row counts
     however late it comes, and may join two sessions into one; in turn every
     session stays in the state."""
+    # Spark also joins rows that are exactly the gap apart.
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
     return log.groupBy("user_id", F.session_window("logged_at", gap)).agg(
         F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), F.count("*").alias("rows"),
         F.size(F.collect_set("item_id")).cast("long").alias("items"), F.sum("clicks").alias("clicks")) \
