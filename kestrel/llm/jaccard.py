@@ -77,22 +77,14 @@ def _sifted(docs: DataFrame, alike: DataFrame, bits: int = 1 << 26) -> DataFrame
     """``docs`` without most of those that the join with ``alike`` would drop, so that their texts aren't shuffled.
     The bitmap of hashed ids takes 8 MB at most; among very many ids it lets more texts pass, but never drops one
     that is needed."""
-    place = lambda name: F.pmod(F.xxhash64(name), F.lit(bits)) + 1
-    rows = alike.select(place("first_doc").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")).collect()
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for r in rows:
-        first = (r["bucket"] - 1) * len(r["bitmap"])
-        bitmap[first:first + len(r["bitmap"])] = np.frombuffer(r["bitmap"], np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy() - 1
-            kept = (sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(kept))
-
-    return docs.withColumn("place", place("doc_id")).mapInArrow(sift, docs.schema)
+    place = lambda name: (F.pmod(F.xxhash64(name), F.lit(bits)) + 1).alias("place")
+    bitmaps = alike.select(place("first_doc")).groupBy(F.bitmap_bucket_number("place").alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("place", place("doc_id")).withColumn("bucket", F.bitmap_bucket_number("place")) \
+        .join(F.broadcast(bitmaps), "bucket").where(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0) \
+        .select("doc_id", "text")
 
 
 def _named(sets: DataFrame, named: DataFrame) -> DataFrame:
