@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.columns import apart_from
 from kestrel.llm.words import Words, find_words, span_hashes, text_bytes, text_slices, window_hashes
 
 COLUMN = "quality"
@@ -139,4 +140,4 @@ def suffix_array(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The rows that the rules keep, as they were."""
-    return rate_quality(docs, **limits).where(F.col(f"{COLUMN}.kept")).drop(COLUMN)
+    return apart_from(COLUMN, lambda df: rate_quality(df, **limits).where(F.col(f"{COLUMN}.kept")), docs)

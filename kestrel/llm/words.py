@@ -2,7 +2,8 @@
 
 A word is a run of bytes of one class (``SPACED`` or ``ALPHANUMERIC``) inside
 one text. Words are compared by a 64-bit hash of their bytes: a polynomial
-whose prefix sums give every word's hash without a loop over words.
+whose prefix sums give every word's hash without a loop over words, or
+XXH3 for words that are very long.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from typing import Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 20
+LONG_BYTES = 512
 _BYTES = np.arange(256)
 #: Everything but the six ASCII white-space characters.
 SPACED = ~np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
@@ -73,7 +76,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+    out = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+    # Regular texts of 1,024 letters can agree in any such polynomial, so long spans get another kind of hash.
+    for i in np.flatnonzero(end - start >= LONG_BYTES):
+        out[i] = xxhash.xxh3_64_intdigest(data[start[i]:end[i]])
+    return out
 
 
 def find_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
