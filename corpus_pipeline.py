@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.columns import apart_from, free_name
 from kestrel.llm.decontaminate import find_leaks
 from kestrel.llm.jaccard import near_duplicate_classes
 from kestrel.llm.packing import pack_documents
@@ -27,24 +28,25 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     null id, which stay if no row with an id is in their group.
     """
     folder = scratch_folder(spark, "row_keys")
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, F.monotonically_increasing_id())
     keyed.write.parquet(folder)  # a key must not change when rows are read again
     keyed = spark.read.schema(keyed.schema).parquet(folder)
-    classes = near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, similarity=0.8)
-    first = classes.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row") \
-        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    classes = near_duplicate_classes(keyed.select(F.col(row).alias("doc_id"), "text"), shingle_words=5, similarity=0.8)
+    first = classes.select(F.col("doc_id").alias(row), "component_id").join(keyed.select(row, "doc_id"), row) \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row))
+    return keyed.join(first, row, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take benchmark passages out of the texts."""
-    clean = find_leaks(docs, read_table(spark, data_dir, "benchmark"), remove=True)
-    return _resized(clean.drop("leaks"), docs)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _resized(apart_from("leaks", lambda df: find_leaks(df, benchmark, remove=True), docs), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask secret values."""
-    return _resized(find_secrets(docs, mask="[SECRET]").drop(SECRETS), docs)
+    return _resized(apart_from(SECRETS, lambda df: find_secrets(df, mask="[SECRET]"), docs), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
