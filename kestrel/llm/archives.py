@@ -14,6 +14,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True, range
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     files = max(1, manifest.count())
-    ranges = manifest.repartition(files).mapInArrow(_ranges(range_bytes), "file string, first long, size long")
+    ranges = manifest.repartition(files).mapInArrow(_ranges(range_bytes), "file string, first long, sizes array<long>")
     return ranges.repartition(max(files, spark.sparkContext.defaultParallelism)).mapInArrow(_reader(payloads), RECORDS)
 
 
@@ -149,18 +150,16 @@ def _ranges(range_bytes: int):
                 members = stored_members(f)
                 at, size = members[INDEX]
                 f.seek(at)
-                first, ranges = 0, []
+                ranges: list[tuple[int, list[int]]] = []
                 for line in f.read(size).splitlines():
-                    end = sum(map(int, line.split()))
-                    if end - first >= range_bytes:
-                        ranges.append((first, end - first))
-                        first = end
-                if members[DATA][1] > first:
-                    ranges.append((first, members[DATA][1] - first))
+                    begin, length = map(int, line.split())
+                    if not ranges or begin - ranges[-1][0] >= range_bytes:
+                        ranges.append((begin, []))
+                    ranges[-1][1].append(length)
             yield pa.RecordBatch.from_pydict({
                 "file": pa.array([name] * len(ranges), pa.string()),
                 "first": pa.array([members[DATA][0] + r[0] for r in ranges], pa.int64()),
-                "size": pa.array([r[1] for r in ranges], pa.int64())})
+                "sizes": pa.array([r[1] for r in ranges], pa.list_(pa.int64()))})
     return find
 
 
@@ -186,11 +185,9 @@ def _reader(payloads: bool):
         for part in (r for b in batches for r in b.to_pylist()):
             with open_input(part["file"]) as f:
                 f.seek(part["first"])
-                data, rows = f.read(part["size"]), []
-            while data:
-                member = zlib.decompressobj(wbits=31)
-                rows.append(_parse(member.decompress(data)))
-                data = member.unused_data
+                data, rows = memoryview(f.read(sum(part["sizes"]))), []
+            for end, size in zip(accumulate(part["sizes"]), part["sizes"]):
+                rows.append(_parse(zlib.decompress(data[end - size:end], wbits=31)))
                 if not payloads:
                     rows[-1]["payload"] = None
             yield pa.RecordBatch.from_pylist(rows, schema)

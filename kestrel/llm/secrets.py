@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,9 +83,14 @@ def secret_spans(text: str, forms: dict, assignment: re.Pattern, least: float) -
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= length:
                 found.append((m.start(), m.end(), kind, *m.span(group)))
-    for a, b in sensitive_literals(text, assignment, least):
-        if not any(a < y and x < b for x, y, *_ in found):
-            found.append((a, b, "literal", a, b))
+    literals = sensitive_literals(text, assignment, least)
+    if literals:
+        starts = sorted(x for x, *_ in found)
+        reach = [*accumulate((y for _, y in sorted(x[:2] for x in found)), max)]
+        for a, b in literals:
+            before = bisect_left(starts, b)  # the spans that start before the literal's end
+            if not before or reach[before - 1] <= a:
+                found.append((a, b, "literal", a, b))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
@@ -110,14 +117,23 @@ def sensitive_literals(text: str, assignment: re.Pattern, least: float) -> list[
                     out.add(span)
         at += len(line) + 1
     # Unquoted letters are a value if they stand nowhere but behind such signs; else they name something.
-    values = Counter(word for _, word, _ in words)
-    for name, word, span in words:
-        if name_score(name) + literal_score(word) >= least and \
-                len(re.findall(rf"(?<![\w$]){re.escape(word)}(?![\w$])", text)) == values[word]:
-            out.add(span)
+    values = Counter(word.rstrip(".") for _, word, _ in words)
+    meant = [(word.rstrip("."), span) for name, word, span in words if name_score(name) + literal_score(word) >= least]
+    uses = name_uses(text, {word.count(".") + 1 for word, _ in meant})
+    out.update(span for word, span in meant if uses[word] == values[word])
     return sorted(out)
 
 
+def name_uses(text: str, parts: set[int]) -> Counter:
+    """How often each name of so many dotted ``parts`` (1 for ``a``, 2 for ``a.b``) stands in a text."""
+    uses = Counter()
+    for name in re.findall(r"[\w$]+(?:\.[\w$]+)*", text) if parts else ():
+        names = name.split(".")
+        for n in parts:
+            uses.update(".".join(names[i:i + n]) for i in range(len(names) - n + 1))
+    return uses
+
+
 def name_score(name: str) -> float:
     """How surely a name is one of a secret, by its words (``dbPassword``, ``db_password``, ``DB.PASSWORD``)."""
     words = re.sub(r"([a-z0-9])([A-Z])", r"\1 \2", name).lower()
