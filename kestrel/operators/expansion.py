@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
@@ -154,6 +154,35 @@ def expand(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_di
     return result
 
 
+def seed_credit(spark: SparkSession, compact: DataFrame, p: ExpansionParams, state_dir: str, buckets: int = 1) -> DataFrame:
+    """Which seeds the users of an audience come from: ``item_id, degree, mass, share, users_reached, users_led`` for
+    every seed in the graph, or no rows if there is no audience.
+
+    The walk is taken again up to the accepted step with each seed's mass apart. What the truncation of a step keeps was
+    decided on the sum over seeds, so it is read from the expansion's own steps."""
+    users = expand(spark, compact, p, state_dir, users_only=True, buckets=buckets)
+    accepted = users.agg(F.max("step")).first()[0]
+    graph, deg = G.materialize(spark, compact, f"{state_dir}/graph", buckets)
+    seeds = G.seed_vector(deg, list(p.seeds))
+    mass = seeds.withColumn("seed", F.col("vertex_id"))
+    for step in range(1, (accepted or 0) + 1):
+        mass = G.lazy_step(mass, graph, also=("seed",))
+        if step < accepted:
+            kept = G.truncate(_committed_step(spark, state_dir, step)[0], p.epsilon)
+            path = fs.new_attempt(f"{state_dir}/credit/step={step}")
+            mass.join(kept.select(*G.KEY), G.KEY, "left_semi").write.parquet(path)
+            mass = spark.read.parquet(path)
+    credit = mass.where(F.col("kind") == G.USER).join(users.select(F.col("user_id").alias("vertex_id")), "vertex_id", "left_semi")
+    lead = credit.groupBy("vertex_id").agg(F.max_by("seed", F.struct(F.round("mass", 12), -F.col("seed"))).alias("seed")) \
+        .groupBy("seed").agg(F.count("*").alias("users_led"))
+    sums = credit.groupBy("seed").agg(F.sum("mass").alias("mass"), F.count("*").alias("users_reached"))
+    known = seeds.where(F.lit(accepted is not None)).select(F.col("vertex_id").alias("seed"), "degree")
+    # One row per seed, so the total over all of them needs no more than one task.
+    return known.join(sums, "seed", "left").join(lead, "seed", "left").fillna(0, ["mass", "users_reached", "users_led"]) \
+        .select(F.col("seed").alias("item_id"), F.col("degree").cast("long").alias("degree"), "mass",
+                (F.col("mass") / F.sum("mass").over(Window.partitionBy())).alias("share"), "users_reached", "users_led")
+
+
 def _write_empty(spark, result_path, users_only):
     schema = USERS_RESULT_SCHEMA if users_only else RESULT_SCHEMA
     path = fs.new_attempt(result_path)

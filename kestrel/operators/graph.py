@@ -214,20 +214,21 @@ def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
 
 
 def spread(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None = None,
-           value: Column | None = None, with_degree: bool = False) -> DataFrame:
+           value: Column | None = None, with_degree: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Push ``value`` (default ``mass``) of each vertex along its edges,
     scaled by edge weight: ``(kind, vertex_id, c)`` contributions, unsummed;
-    with ``with_degree`` also the target's ``degree``.
+    with ``with_degree`` also the target's ``degree``, and the columns ``also``
+    of ``mass`` go along.
 
     ``rows`` is the known row count of ``mass``; it decides the broadcast.
     """
     value = F.col("mass") if value is None else value
-    src = mass.select("kind", "vertex_id", value.alias("p")).filter(F.col("p") != 0)
+    src = mass.select("kind", "vertex_id", *also, value.alias("p")).filter(F.col("p") != 0)
     if isinstance(graph, OneSpaceGraph):
-        moved = graph.edges.join(src.select(F.col("vertex_id").alias("from_id"), "p"), "from_id")
-        return moved.select("kind", "vertex_id", (F.col("w") * F.col("p")).alias("c"), *["degree"] * with_degree)
-    items = src.filter(F.col("kind") == ITEM).select(F.col("vertex_id").alias("item_id"), "p")
-    users = src.filter(F.col("kind") == USER).select(F.col("vertex_id").alias("user_id"), "p")
+        moved = graph.edges.join(src.select(F.col("vertex_id").alias("from_id"), *also, "p"), "from_id")
+        return moved.select("kind", "vertex_id", *also, (F.col("w") * F.col("p")).alias("c"), *["degree"] * with_degree)
+    items = src.filter(F.col("kind") == ITEM).select(F.col("vertex_id").alias("item_id"), *also, "p")
+    users = src.filter(F.col("kind") == USER).select(F.col("vertex_id").alias("user_id"), *also, "p")
     item_keys, user_keys = ["item_id"], ["user_id"]
     if graph.buckets:
         items = items.withColumn("ib", bucket_of(F.col("item_id"), graph.buckets))
@@ -236,24 +237,26 @@ def spread(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None =
     to_user = [F.col("d_user").alias("degree")] if with_degree else []
     to_item = [F.col("d_item").alias("degree")] if with_degree else []
     from_items = (graph.by_item.join(_maybe_broadcast(items, rows), item_keys)
-                  .select(F.lit(USER).alias("kind"), F.col("user_id").alias("vertex_id"),
+                  .select(F.lit(USER).alias("kind"), F.col("user_id").alias("vertex_id"), *also,
                           (F.col("w") * F.col("p")).alias("c"), *to_user))
     from_users = (graph.by_user.join(_maybe_broadcast(users, rows), user_keys)
-                  .select(F.lit(ITEM).alias("kind"), F.col("item_id").alias("vertex_id"),
+                  .select(F.lit(ITEM).alias("kind"), F.col("item_id").alias("vertex_id"), *also,
                           (F.col("w") * F.col("p")).alias("c"), *to_item))
     return from_items.unionByName(from_users)
 
 
-def lazy_step(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None = None) -> DataFrame:
+def lazy_step(mass: DataFrame, graph: WalkGraph | OneSpaceGraph, rows: int | None = None,
+              also: tuple[str, ...] = ()) -> DataFrame:
     """One lazy walk step ``q = M r``:
     ``q(v) = r(v)/2 + sum_x A(v, x) r(x) / (2 d(x))``.
 
     ``mass`` is ``(kind, vertex_id, mass, degree)``; the result has the same
     columns and holds the vertices with nonzero ``q``. One shuffle: the
-    keyed sum (partially combined before it)."""
-    moved = spread(mass, graph, rows, F.col("mass") / (2 * F.col("degree")), with_degree=True)
-    stay = mass.select("kind", "vertex_id", (F.col("mass") / 2).alias("c"), "degree")
-    q = moved.unionByName(stay).groupBy(*KEY).agg(F.sum("c").alias("mass"), F.max("degree").alias("degree"))
+    keyed sum (partially combined before it). Mass that differs in the columns
+    ``also`` is walked apart."""
+    moved = spread(mass, graph, rows, F.col("mass") / (2 * F.col("degree")), True, also)
+    stay = mass.select("kind", "vertex_id", *also, (F.col("mass") / 2).alias("c"), "degree")
+    q = moved.unionByName(stay).groupBy(*KEY, *also).agg(F.sum("c").alias("mass"), F.max("degree").alias("degree"))
     return q.filter(F.col("mass") != 0)
 
 

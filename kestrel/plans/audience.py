@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
-from kestrel.operators.expansion import ExpansionParams, expand, trace
+from kestrel.operators.expansion import ExpansionParams, expand, seed_credit, trace
 from kestrel.operators.ranking import ranked_running_totals
 from kestrel.operators.walks import iterate
 from kestrel.session import state_folder
@@ -71,6 +71,13 @@ def audience_users_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand(spark, compact, EXPANSION, state, users_only=True, buckets=_buckets(spark, data_dir))
 
 
+def audience_seed_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which seed items the users of the audience come from."""
+    _, compact = _unit_graph(spark, data_dir)
+    state = state_folder(spark, "feedback_audience_expansion", table_signature(spark, data_dir, "feedback_log"), EXPANSION)
+    return seed_credit(spark, compact, EXPANSION, state, _buckets(spark, data_dir))
+
+
 def click_weighted_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expansion with click weights on edges, degrees and volume."""
     log = _log(spark, data_dir, "item_id", "user_id", "clicks")

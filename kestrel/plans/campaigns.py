@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_date
 from kestrel.functions.udfs import means_by_key
+from kestrel.session import scratch_folder
+from kestrel.sources.deliveries import load_delivery, stored_rows
+from kestrel.sources.export import export_search_index, read_bulk_summary, write_bulk_files, write_partitioned
 from kestrel.sources.tables import read_table
 
 #: The action that each counted column of the delivery report sums.
 ACTIONS = {"impressions": "imp", "clicks": "clk", "conversions": "conv"}
+#: The columns of an index document.
+EXPORT_COLUMNS = ["campaign_id", "std_time", "std_brand", "action", "offset", "std_cnt", "batch_no"]
+INDEX_PREFIX = "campaign_std"
+#: The first delivery ends before the one batch number, the second begins with the other; between them batches come twice.
+FIRST_DELIVERY_BEFORE, SECOND_DELIVERY_FROM = "b20240514", "b20240501"
 
 
 def campaign_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +46,29 @@ def campaign_typical_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     user aggregates called from SQL."""
     read_table(spark, data_dir, "export_rows").select("campaign_id", "action", "std_cnt").createOrReplaceTempView("exported_counts")
     return means_by_key(spark, "exported_counts", ["campaign_id", "action"], "std_cnt")
+
+
+def campaign_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the export rows out in campaign folders, write each folder as bulk
+    files of its own search index, and sum up what was written."""
+    root = scratch_folder(spark, "campaign_index_export")
+    schema = write_partitioned(read_table(spark, data_dir, "export_rows"), f"{root}/folders", "campaign_id")
+    export_search_index(spark, f"{root}/folders", "campaign_id", INDEX_PREFIX, EXPORT_COLUMNS, f"{root}/bulk",
+                        routing="offset", schema=schema)
+    return read_bulk_summary(spark, f"{root}/bulk").select("index", "documents", "routings", "cnt_sum")
+
+
+def export_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two overlapping deliveries of export batches one after the other,
+    and write anew only the indexes of campaigns that the second one touches."""
+    rows, batch, root = read_table(spark, data_dir, "export_rows"), F.col("batch_no"), scratch_folder(spark, "export_index_refresh")
+    second = rows.where(batch >= SECOND_DELIVERY_FROM)
+    load_delivery(rows.where(batch < FIRST_DELIVERY_BEFORE), f"{root}/store", "campaign_id", "batch_no")
+    load_delivery(second, f"{root}/store", "campaign_id", "batch_no")
+    stored = stored_rows(spark, f"{root}/store", rows, "batch_no")
+    touched = second.select("campaign_id").distinct()
+    write_bulk_files(stored.join(touched, "campaign_id", "left_semi"), "campaign_id", INDEX_PREFIX, EXPORT_COLUMNS,
+                     f"{root}/bulk", routing="offset")
+    totals = stored.groupBy("campaign_id").agg(F.count("*").alias("rows"), F.count_distinct("batch_no").alias("batches"),
+                                               F.sum("std_cnt").alias("cnt_sum"))
+    return totals.join(touched.withColumn("refreshed", F.lit(True)), "campaign_id", "left").fillna(False, "refreshed")

@@ -18,3 +18,13 @@ CAMPAIGN_TYPICAL_COUNTS_SQL = """
 SELECT campaign_id, action, count(*) AS rows, avg(std_cnt) AS average,
        exp(avg(CASE WHEN std_cnt > 0 THEN ln(std_cnt) END)) AS geometric_mean
 FROM export_rows GROUP BY campaign_id, action"""
+
+CAMPAIGN_INDEX_EXPORT_SQL = """
+SELECT 'campaign_std_' || campaign_id AS index, count(*)::BIGINT AS documents,
+       count(DISTINCT "offset")::BIGINT AS routings, sum(std_cnt)::BIGINT AS cnt_sum
+FROM export_rows GROUP BY campaign_id"""
+
+EXPORT_INDEX_REFRESH_SQL = """
+SELECT campaign_id, count(*) AS rows, count(DISTINCT batch_no) AS batches, sum(std_cnt)::BIGINT AS cnt_sum,
+       max(batch_no) >= 'b20240501' AS refreshed
+FROM export_rows GROUP BY campaign_id"""

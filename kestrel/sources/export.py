@@ -41,9 +41,14 @@ def export_search_index(spark: SparkSession, root: str, key: str, prefix: str, c
     ``out/index=<prefix>_<value>/``. ``schema`` (data and key columns)
     lets an empty tree be read."""
     src = (spark.read.schema(schema) if schema is not None else spark.read).parquet(root)
+    write_bulk_files(src, key, prefix, columns, out, routing)
+
+
+def write_bulk_files(rows: DataFrame, key: str, prefix: str, columns: list[str], out: str, routing: str | None = None) -> None:
+    """Write the rows of each ``key`` as bulk files of index ``<prefix>_<key>``, straight from the tasks that have
+    them: rows read from folders of one key each already lie together."""
     index = F.concat(F.lit(f"{prefix}_"), F.col(key).cast("string"))
-    lines = bulk_lines(src, index, columns, routing)
-    lines.hint("rebalance", "index").write.partitionBy("index").text(out)
+    bulk_lines(rows, index, columns, routing).write.partitionBy("index").text(out)
 
 
 def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
