@@ -5,7 +5,8 @@ that repeats is a context of one. A context of two or three symbols becomes a
 state if it predicts the training texts better than its own shorter context when
 each word is left out in turn. Words and pairs
 of words are counted first: each slice of the texts sends those it holds, once
-each, to the tasks that add them up, and gets their counts back. Then the words
+each, to the tasks that add them up, and gets their counts back. The slice's
+tokens wait in a file in the run's folder meanwhile. Then the words
 whose context of two repeats are dealt out by that context, so that every state
 is trained, tested and used in the task that holds it; no task or driver ever
 holds the tree or the vocabulary.
@@ -17,13 +18,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.files import create, open_input
 from kestrel.llm.words import LOWER, SPACED, find_words, mix, text_bytes, text_slices
 from kestrel.session import scratch_folder
 
 START, END = 0, 1  # symbols; those of words are their hashes
+SYMBOL_BITS, PAIR_BITS = 64, 52
+TOGETHER = 4 << 20  # bytes of text in a slice: the larger, the fewer words and pairs are sent
+STEPS = 4096  # a log10 probability travels in steps of 1 / STEPS
 DEALT = "part int, slice long, kind int, items binary, docs binary"
 COUNTED = "slice long, kind int, part int, items binary, tokens long, words long"
 FOUND = "slice long, kind int, items binary, docs binary"
@@ -36,6 +42,7 @@ def score_texts(docs: DataFrame, held_out, weight: float = 2.0, gain: float = 1.
 
     ``held_out`` is a condition on the columns of ``docs``; the other rows are learned from, and so are rows where
     it is null. Tokens are words, A-Z in lower case, and an end per text; null and empty texts are one end.
+    Rows that repeat, or share an id, count and are scored each.
     ``base_score`` is the log10 probability under smoothed single-word counts. A state mixes its counts with
     ``weight`` times its shorter context's distribution, and needs a left-out gain of ``gain`` nats, which must be
     over 0. For a context of one, ``weight`` is multiplied by its count to the power of 0.7, and no gain is needed.
@@ -43,7 +50,8 @@ def score_texts(docs: DataFrame, held_out, weight: float = 2.0, gain: float = 1.
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     folder, parts = scratch_folder(spark, "suffix_lm"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs.mapInArrow(_deal_counts(parts), DEALT).repartition(parts, "part").sortWithinPartitions("part", "kind") \
+    docs.mapInArrow(_deal_counts(parts, f"{folder}/tokens"), DEALT) \
+        .repartition(parts, "part").sortWithinPartitions("part", "kind") \
         .mapInArrow(_by("part", "kind", _add_up), COUNTED).write.parquet(f"{folder}/counted")
     counted = spark.read.schema(COUNTED).parquet(f"{folder}/counted")
     total, distinct = (n or 0 for n in counted.agg(F.sum("tokens"), F.sum("words")).first())
@@ -75,13 +83,26 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], list(names))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs: that many, then all lowest bytes, all second ones..."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :len(planes)] = planes.T
+    return out.view("<i8")[:, 0]
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys by their distances; there must be one."""
+    return keys[:1].tobytes() + pack_numbers(np.diff(keys))
 
 
-def _unpacked(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // max(1, count) or 1}").astype(np.int64)
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.append(np.frombuffer(data, np.uint64, 1), unpack_numbers(data[8:]).astype(np.uint64)))
 
 
 def _stored(batch: pa.RecordBatch) -> bytes:
@@ -96,11 +117,9 @@ def _loaded(data: bytes) -> pa.RecordBatch:
         return stream.read_next_batch()
 
 
-def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts the keys of each part together, and the parts' edges in it."""
-    to = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(to, kind="stable")
-    return order, np.searchsorted(to[order], np.arange(parts + 1))
+def _edges(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
+    """Where each part's keys begin among ascending ones of so many bits; a part has an even share of their range."""
+    return np.searchsorted((keys >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
 
 
 class _Line:
@@ -113,80 +132,109 @@ class _Line:
         first = np.cumsum(size) - size
         self.place = np.arange(len(token)) - first[self.row]
         self.before = np.where(self.place > 0, np.roll(token, 1), START)
-        pairs, self.pair = np.unique(self.before * len(symbols) + token, return_inverse=True)
-        self.pairs = mix(mix(symbols[pairs // len(symbols)] + np.uint64(1)) + symbols[pairs % len(symbols)])
-
-
-def _deal_counts(parts: int):
-    """Rows of kind 0 hold a slice's texts, of kind 1 its symbols and of kind 2 its pairs, with their counts in the
-    training texts."""
+        pairs, pair = np.unique(self.before * len(symbols) + token, return_inverse=True)
+        keys = mix(mix(symbols[pairs // len(symbols)] + np.uint64(1)) + symbols[pairs % len(symbols)])
+        self.pairs, of = np.unique(keys >> np.uint64(64 - PAIR_BITS), return_inverse=True)
+        self.pair = of[pair]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Texts that take about ``TOGETHER`` bytes: their rows, with the number of tokens, and all their tokens."""
+    texts, hashes, taken = [], [], 0
+    for batch in batches:
+        for first, last in text_slices(batch, "text"):
+            part = batch.slice(first, last - first)
+            data, offsets = text_bytes(part.column("text"))
+            words = find_words(LOWER[data], offsets, SPACED)
+            texts.append(pa.RecordBatch.from_arrays(
+                [part.column("doc_id").cast(pa.int64()), part.column("held_out"),
+                 pa.array(np.bincount(words.row, minlength=len(part)) + 1)], ["doc_id", "held_out", "n_tokens"]))
+            hashes.append(words.hash)
+            taken += len(data)
+            if taken >= TOGETHER:
+                yield _with_ends(texts, hashes)
+                texts, hashes, taken = [], [], 0
+    if texts:
+        yield _with_ends(texts, hashes)
+
+
+def _with_ends(texts: list[pa.RecordBatch], hashes: list[np.ndarray]) -> tuple[pa.RecordBatch, np.ndarray]:
+    rows = pa.Table.from_batches(texts).combine_chunks().to_batches()[0]
+    ends = np.cumsum(rows.column("n_tokens").to_numpy()) - 1
+    token = np.full(ends[-1] + 1, END, np.uint64)
+    is_word = np.ones(len(token), bool)
+    is_word[ends] = False
+    token[is_word] = np.concatenate(hashes)
+    return rows, token
+
+
+def _deal_counts(parts: int, folder: str):
+    """Rows of kind 0 hold a slice's texts and where its tokens lie, of kind 1 its symbols and of kind 2 its pairs,
+    with their counts in the training texts. A task writes the tokens of all its slices to one file."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, last in text_slices(batch, "text"):
-                part, n = batch.slice(first, last - first), last - first
-                data, offsets = text_bytes(part.column("text"))
-                words = find_words(LOWER[data], offsets, SPACED)
-                size = np.bincount(words.row, minlength=n) + 1
-                token = np.full(size.sum(), END, np.uint64)
-                token[np.arange(len(words.row)) + words.row] = words.hash
+        number, path, stream = TaskContext.get().partitionId() << 32, "", None
+        try:
+            for texts, token in _slices(batches):
+                if stream is None:
+                    path, stream = create(folder, ".tokens")
                 symbols, token = np.unique(np.append(token, np.uint64(START)), return_inverse=True)
-                line = _Line(symbols, token[:-1], size)
-                held_out = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-                train = ~held_out[line.row]
-                texts = pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(held_out), pa.array(size)],
-                    ["doc_id", "held_out", "n_tokens"])
-                content = len(symbols).to_bytes(8, "little") + symbols.tobytes() + _packed(line.token)
-                out = [(number % parts, number, 0, _stored(texts), content)]
-                for kind, keys, of in ((1, symbols[1:], line.token - 1), (2, line.pairs, line.pair)):
-                    counts = np.bincount(of[train], minlength=len(keys))
-                    order, edges = _dealt(keys, parts)
-                    keys, counts = keys[order], counts[order]
-                    out += [(p, number, kind, keys[i:j].tobytes(), _packed(counts[i:j]))
+                line = _Line(symbols, token[:-1], texts.column("n_tokens").to_numpy())
+                train = ~texts.column("held_out").to_numpy(zero_copy_only=False).astype(bool)[line.row]
+                keys, tokens = (zstandard.compress(x) for x in (pack_keys(symbols), pack_numbers(line.token)))
+                place = np.array([stream.tell(), len(keys), len(tokens)])
+                stream.write(keys + tokens)
+                out = [(number % parts, number, 0, _stored(texts), place.tobytes() + path.encode())]
+                for kind, keys, of, bits in ((1, symbols[1:], line.token - 1, SYMBOL_BITS),
+                                             (2, line.pairs, line.pair, PAIR_BITS)):
+                    counts, edges = np.bincount(of[train], minlength=len(keys)), _edges(keys, bits, parts)
+                    out += [(p, number, kind, pack_keys(keys[i:j]), pack_numbers(counts[i:j]))
                             for p, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
                 yield _batch(out, DEALT)
                 number += 1
+        finally:
+            if stream is not None:
+                stream.close()
     return deal
 
 
+def _read_line(place: bytes, size: np.ndarray) -> _Line:
+    at, keys, tokens = np.frombuffer(place, np.int64, 3).tolist()
+    with open_input(place[24:].decode()) as file:
+        data = file.read_at(keys + tokens, at)
+    return _Line(unpack_keys(zstandard.decompress(data[:keys])), unpack_numbers(zstandard.decompress(data[keys:])), size)
+
+
 def _add_up(rows: list[dict]) -> pa.RecordBatch:
     """The counts over all slices, for each slice in the order in which it sent its own."""
     kind, part, tokens, words = rows[0]["kind"], rows[0]["part"], 0, 0
     if kind == 0:
         return _batch([(r["slice"], 0, i, r[c], 0, 0) for r in rows for i, c in enumerate(("items", "docs"))], COUNTED)
-    keys = [np.frombuffer(r["items"], np.uint64) for r in rows]
+    keys = [unpack_keys(r["items"]) for r in rows]
     edges = np.cumsum([0, *map(len, keys)])
-    own = np.concatenate([_unpacked(r["docs"], len(k)) for r, k in zip(rows, keys)])
+    own = np.concatenate([unpack_numbers(r["docs"]) for r in rows])
     _, of = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(of, own).astype(np.int64)
     if kind == 1:
         tokens, words = int(sums.sum()), int((sums > 0).sum())
-    return _batch([(r["slice"], kind, part, _packed(sums[of[i:j]]), 0 if i else tokens, 0 if i else words)
+    return _batch([(r["slice"], kind, part, pack_numbers(sums[of[i:j]]), 0 if i else tokens, 0 if i else words)
                    for r, i, j in zip(rows, edges, edges[1:])], COUNTED)
 
 
 def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
     """Rows of kind 0 hold a slice's texts with what is known of them so far, and of kind 1 its tokens by context."""
     def deal(rows: list[dict]) -> pa.RecordBatch:
-        number, texts, data = rows[0]["slice"], _loaded(rows[0]["items"]), rows[1]["items"]
-        size, edge = texts.column("n_tokens").to_numpy(), 8 + 8 * int.from_bytes(data[:8], "little")
-        symbols = np.frombuffer(data[8:edge], np.uint64)
-        line = _Line(symbols, _unpacked(data[edge:], size.sum()), size)
-        counts = []
-        for kind, keys in ((1, symbols[1:]), (2, line.pairs)):
-            order, edges = _dealt(keys, parts)
-            n = np.zeros(len(keys), np.int64)
-            for r in rows[2:]:
-                if r["kind"] == kind:
-                    own = order[edges[r["part"]]:edges[r["part"] + 1]]
-                    n[own] = _unpacked(r["items"], len(own))
-            counts.append(n)
-        single, pair = np.append(counts[0][0], counts[0]), counts[1][line.pair]  # as many starts as ends
+        number, texts = rows[0]["slice"], _loaded(rows[0]["items"])
+        size = texts.column("n_tokens").to_numpy()
+        line = _read_line(rows[1]["items"], size)
+        symbols = line.symbols
+        # The parts hold ascending ranges of the keys, so their counts follow each other as the keys do.
+        single, pair = (np.concatenate([unpack_numbers(r["items"]) for r in rows[2:] if r["kind"] == kind])
+                        for kind in (1, 2))
+        single, pair = np.append(single[0], single), pair[line.pair]  # as many starts as ends
         base = (single[line.token] + 0.5) / (total + 0.5 * (distinct + 1))
         # The more often a word stands in the texts, the more different words follow it, also new ones.
-        n = single[line.before]
+        n = np.maximum(single[line.before], 1)
         other = weight * n ** 0.7
         short = np.where(n > 1, (pair + other * base) / (n + other), base)
         # The pair before a token is its context; one that doesn't repeat in training can't be a state.
@@ -197,17 +245,20 @@ def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
         for name, values in zip(("n_known", "base_score", "score"), sums):
             texts = texts.append_column(name, pa.array(values))
         out = [(number % parts, number, 0, _stored(texts), b"")]
-        third = np.where(line.place > 1, np.roll(line.token, 2), START)[deep]
-        keys, third, following = line.pairs[context[deep]], symbols[third], symbols[line.token[deep]]
-        docs = line.row[deep] * 2 + ~texts.column("held_out").to_numpy(zero_copy_only=False).astype(bool)[line.row[deep]]
-        to = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((keys, to))
-        edges = np.searchsorted(to[order], np.arange(parts + 1))
-        columns = [x[order] for x in (keys, third.astype(np.uint32), following.astype(np.uint32),
-                                      short[deep].astype(np.float32))]
-        docs = docs[order]
-        out += [(p, number, 1, b"".join(x[i:j].tobytes() for x in columns), _packed(docs[i:j]))
-                for p, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
+        deep = np.flatnonzero(deep)
+        deep = deep[np.argsort(context[deep], kind="stable")]
+        context, row = context[deep], line.row[deep]
+        third = symbols[np.where(line.place[deep] > 1, line.token[deep - 2], START)].astype(np.uint32)
+        following = symbols[line.token[deep]].astype(np.uint32)
+        steps = np.rint(-np.log10(short[deep]) * STEPS).astype(np.uint16)
+        train = ~texts.column("held_out").to_numpy(zero_copy_only=False).astype(bool)[row]
+        new = np.append(True, context[1:] != context[:-1])[:len(context)]
+        edges = np.searchsorted(context, _edges(line.pairs, PAIR_BITS, parts))
+        for p, (i, j) in enumerate(zip(edges, edges[1:])):
+            if i < j:
+                keys = pack_keys(line.pairs[context[i:j][new[i:j]]])
+                out.append((p, number, 1, b"".join(x[i:j].tobytes() for x in (third, following, steps)) + keys,
+                            pack_numbers(row[i:j] * 4 + new[i:j] * 2 + train[i:j])))
         return _batch(out, DEALT)
     return deal
 
@@ -233,16 +284,18 @@ def _score_part(weight: float, gain: float):
     def score(rows: list[dict]) -> pa.RecordBatch:
         if rows[0]["kind"] == 0:
             return _batch([(r["slice"], 0, r["items"], b"") for r in rows], FOUND)  # the texts themselves pass through
-        sizes = [len(r["items"]) // 20 for r in rows]
-        context, third, following, short = (
-            np.concatenate([np.frombuffer(r["items"], kind, n, at * n) for r, n in zip(rows, sizes)])
-            for kind, at in ((np.uint64, 0), (np.uint32, 8), (np.uint32, 12), (np.float32, 16)))
-        docs = np.concatenate([_unpacked(r["docs"], n) for r, n in zip(rows, sizes)])
-        found = np.log10(state_probabilities(context, third, following, short.astype(float), docs & 1 == 1, weight, gain))
-        edges, out = np.cumsum([0, *sizes]), []
-        for r, i, j in zip(rows, edges, edges[1:]):
-            doc, local = np.unique(docs[i:j] >> 1, return_inverse=True)
-            out.append((r["slice"], 1, np.bincount(local, found[i:j]).tobytes(), _packed(doc)))
+        marks = [unpack_numbers(r["docs"]) for r in rows]
+        third, following, steps = (
+            np.concatenate([np.frombuffer(r["items"], kind, len(m), at * len(m)) for r, m in zip(rows, marks)])
+            for kind, at in ((np.uint32, 0), (np.uint32, 4), (np.uint16, 8)))
+        context = np.concatenate([unpack_keys(r["items"][10 * len(m):])[np.cumsum(m >> 1 & 1) - 1]
+                                  for r, m in zip(rows, marks)])
+        train = np.concatenate([m & 1 == 1 for m in marks])
+        found = np.log10(state_probabilities(context, third, following, 10 ** (steps / -STEPS), train, weight, gain))
+        edges, out = np.cumsum([0, *map(len, marks)]), []
+        for r, m, i, j in zip(rows, marks, edges, edges[1:]):
+            doc, local = np.unique(m >> 2, return_inverse=True)
+            out.append((r["slice"], 1, np.bincount(local, found[i:j]).tobytes(), pack_numbers(doc)))
         return _batch(out, FOUND)
     return score
 
@@ -254,7 +307,7 @@ def _sum_up(total: int):
         score = texts.column("score").to_numpy().copy()
         for r in rows[1:]:
             found = np.frombuffer(r["items"], float)
-            score[_unpacked(r["docs"], len(found))] += found
+            score[unpack_numbers(r["docs"])] += found
         return pa.RecordBatch.from_arrays(
             [texts.column("doc_id"), texts.column("held_out"), texts.column("n_tokens"),
              texts.column("n_known").cast(pa.int64()), pa.array(np.full(len(texts), total)), texts.column("base_score"),
