@@ -2,8 +2,9 @@
 
 A text is compared with a bounded set of labelled texts by TF-IDF cosine over
 all their words; words that tell the labels apart weigh more. The examples lie
-in an inverted index, but for the words of many examples, which are a matrix.
-Every example is scored, so the nearest ones found are exact. Their votes,
+in an inverted index that holds, for each common word, the largest weight in
+each block of examples. A block whose largest weights can't reach the nearest
+examples found so far is skipped, so the nearest ones are exact. Their votes,
 weighted by closeness, give the score.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.words import ALPHANUMERIC, LOWER, find_words, text_bytes, text_slices
 
+BLOCK = 16  # examples that share a bound
 SCORES = "doc_id long, held_out boolean, score double, predicted int, evidence array<long>"
 
 
@@ -28,7 +30,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int =
     label, picked by a hash among those not ``held_out`` (a condition on ``doc_id``), and its votes are weighted
     back to the labels' true shares. Words weigh by their count in the text, their rarity in all texts, and the
     G-statistic of how they differ between the labels. A text without any word of the examples, also a null or empty
-    one, gets the share of labelled texts that are toxic. Without labels every score is 0.
+    one, gets the share of labelled texts that are toxic. Without labels every score is 0. Rows that repeat are
+    scored each; an id with both labels counts as toxic.
     The column ``evidence`` names up to ``nearest`` nearest examples.
     """
     spark = docs.sparkSession
@@ -39,7 +42,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, examples: int =
     for toxic in (0, 1):
         some = labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
         picked = some if picked is None else picked.unionByName(some)
-    rows = docs.join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id") \
+    rows = docs.join(F.broadcast(picked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))), "doc_id") \
         .mapInArrow(_example_words, "doc_id long, toxic int, words binary").collect()
     index = ExampleIndex(sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows), shares)
     words = spark.sparkContext.broadcast(index.words)
@@ -112,37 +115,70 @@ class ExampleIndex:
         self.value = (np.log((total + 1) / (texts + 1)) + 1) * self.telling
         weight = (1 + np.log(self.times)) * self.value[self.word]
         weight /= np.sqrt(np.bincount(self.example, weight ** 2, len(self.doc_id)))[self.example]
+        # Examples that share their heaviest word lie side by side, so that a block's bound is close to its cosines.
+        heavy = np.lexsort((self.word, -weight, self.example))
+        heavy = heavy[np.diff(self.example[heavy], prepend=-1) > 0]
+        main = np.full(len(self.doc_id), -1)
+        main[self.example[heavy]] = self.word[heavy]
+        place = np.argsort(main, kind="stable")
+        self.doc_id, self.toxic = self.doc_id[place], self.toxic[place]
+        self.example = np.argsort(place)[self.example]
         order = np.argsort(self.word, kind="stable")
         self.word, self.example, self.weight = self.word[order], self.example[order], weight[order]
         self.start = np.searchsorted(self.word, np.arange(len(self.words) + 1))
-        # Words of many examples are cheaper to multiply as a matrix than to look up.
+        # Words of many examples lie in blocks of examples, each with the largest weight in it.
         common = np.diff(self.start) * 16 > len(self.doc_id)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((int(common.sum()), len(self.doc_id)))
+        blocks = np.zeros((int(common.sum()), -(-len(self.doc_id) // BLOCK) * BLOCK))
         own = common[self.word]
-        self.matrix[self.column[self.word[own]], self.example[own]] = self.weight[own]
+        blocks[self.column[self.word[own]], self.example[own]] = self.weight[own]
+        blocks = blocks.reshape(len(blocks), -1, BLOCK)
+        self.blocks, self.highest = np.ascontiguousarray(blocks.transpose(1, 0, 2)), blocks.max(2, initial=0)
 
     def nearest(self, row: np.ndarray, word: np.ndarray, weight: np.ndarray, texts: int,
                 count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` nearest examples of each of ``texts`` texts and their cosines, nearest first, ties by their
         place; -1 where a text has fewer. Entries are a text's row, a word and its weight in the text, whose weights
-        have length 1."""
-        size, column = len(self.doc_id), self.column[word]
-        common = column >= 0
-        dense = np.zeros((texts, len(self.matrix)))
+        have length 1.
+
+        The lists of rare words are summed first. With the common words' largest weights they bound the cosines in
+        each block. The blocks of the highest bounds set a floor for the nearest, and blocks below it are skipped."""
+        blocks, column = len(self.blocks), self.column[word]
+        size, common = blocks * BLOCK, column >= 0
+        dense = np.zeros((texts, len(self.highest)))
         dense[row[common], column[common]] = weight[common]
         row, word, weight = row[~common], word[~common], weight[~common]
         postings = self.start[word + 1] - self.start[word]
         of = np.repeat(np.arange(len(word)), postings)
         at = np.arange(len(of)) + (self.start[word] - np.cumsum(postings) + postings)[of]
         cosine = np.bincount(row[of] * size + self.example[at], weight[of] * self.weight[at], texts * size)
-        cosine = cosine.reshape(texts, size) + dense @ self.matrix
+        cosine = cosine.astype(float, copy=False).reshape(texts, blocks, BLOCK)  # empty counts are whole
+        bound = cosine.max(2, initial=0) + dense @ self.highest + 1e-9
+        first = np.zeros(bound.shape, bool)
+        best = min(blocks, -(-2 * count // BLOCK))
+        np.put_along_axis(first, np.argpartition(-bound, best - 1, 1)[:, :best], True, 1)
+        self._add_common(cosine, dense, first)
+        seen = cosine[first].reshape(texts, -1)
+        floor = np.partition(seen, -count, 1)[:, -count] if seen.shape[1] >= count else np.zeros(texts)
+        rest = ~first & (bound >= floor[:, None])
+        self._add_common(cosine, dense, rest)
         # One number holds a cosine, in steps of 2 ** -40, and the example's place: the order of both at once.
-        steps = np.rint(cosine * 2 ** 40).astype(np.int64)
-        best = np.where(steps > 0, (steps << 22) + (1 << 22) - 1 - np.arange(size), 0)
-        best = np.pad(best, ((0, 0), (0, max(0, count - size))))
-        best = -np.sort(-np.partition(best, -count, 1)[:, -count:], 1)
-        return np.where(best > 0, (1 << 22) - 1 - (best & ((1 << 22) - 1)), -1), (best >> 22) / 2 ** 40
+        text, block = np.nonzero(first | rest)
+        steps = np.rint(cosine[text, block] * 2 ** 40).astype(np.int64)
+        place = block[:, None] * BLOCK + np.arange(BLOCK)
+        held = np.bincount(text, minlength=texts)
+        keys = np.zeros((texts, max(held.max(), -(-count // BLOCK)), BLOCK), np.int64)
+        keys[text, np.arange(len(text)) - (np.cumsum(held) - held)[text]] = \
+            np.where(steps > 0, (steps << 22) + (1 << 22) - 1 - place, 0)
+        keys = keys.reshape(texts, -1)
+        keys = -np.sort(-np.partition(keys, -count, 1)[:, -count:], 1)
+        return np.where(keys > 0, (1 << 22) - 1 - (keys & ((1 << 22) - 1)), -1), (keys >> 22) / 2 ** 40
+
+    def _add_common(self, cosine: np.ndarray, dense: np.ndarray, chosen: np.ndarray) -> None:
+        """Add what common words give in the ``chosen`` blocks of each text."""
+        for block in np.flatnonzero(chosen.any(0)):
+            texts = np.flatnonzero(chosen[:, block])
+            cosine[texts, block] += dense[texts] @ self.blocks[block]
 
 
 def _g_statistic(by_label: np.ndarray, texts: np.ndarray) -> np.ndarray:
