@@ -248,7 +248,7 @@ def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
         deep = np.flatnonzero(deep)
         deep = deep[np.argsort(context[deep], kind="stable")]
         context, row = context[deep], line.row[deep]
-        third = symbols[np.where(line.place[deep] > 1, line.token[deep - 2], START)].astype(np.uint32)
+        third = symbols[np.where(line.place[deep] > 2, line.token[deep - 3], START)].astype(np.uint32)
         following = symbols[line.token[deep]].astype(np.uint32)
         steps = np.rint(-np.log10(short[deep]) * STEPS).astype(np.uint16)
         train = ~texts.column("held_out").to_numpy(zero_copy_only=False).astype(bool)[row]
@@ -257,8 +257,9 @@ def _deal_contexts(parts: int, total: int, distinct: int, weight: float):
         for p, (i, j) in enumerate(zip(edges, edges[1:])):
             if i < j:
                 keys = pack_keys(line.pairs[context[i:j][new[i:j]]])
-                out.append((p, number, 1, b"".join(x[i:j].tobytes() for x in (third, following, steps)) + keys,
-                            pack_numbers(row[i:j] * 4 + new[i:j] * 2 + train[i:j])))
+                content = b"".join(x[i:j].tobytes() for x in (third, following, steps)) + keys
+                marks = pack_numbers(row[i:j] * 4 + new[i:j] * 2 + train[i:j])
+                out.append((p, number, 1, zstandard.compress(content), zstandard.compress(marks)))
         return _batch(out, DEALT)
     return deal
 
@@ -284,12 +285,13 @@ def _score_part(weight: float, gain: float):
     def score(rows: list[dict]) -> pa.RecordBatch:
         if rows[0]["kind"] == 0:
             return _batch([(r["slice"], 0, r["items"], b"") for r in rows], FOUND)  # the texts themselves pass through
-        marks = [unpack_numbers(r["docs"]) for r in rows]
+        data = [zstandard.decompress(r["items"]) for r in rows]
+        marks = [unpack_numbers(zstandard.decompress(r["docs"])) for r in rows]
         third, following, steps = (
-            np.concatenate([np.frombuffer(r["items"], kind, len(m), at * len(m)) for r, m in zip(rows, marks)])
+            np.concatenate([np.frombuffer(d, kind, len(m), at * len(m)) for d, m in zip(data, marks)])
             for kind, at in ((np.uint32, 0), (np.uint32, 4), (np.uint16, 8)))
-        context = np.concatenate([unpack_keys(r["items"][10 * len(m):])[np.cumsum(m >> 1 & 1) - 1]
-                                  for r, m in zip(rows, marks)])
+        context = np.concatenate([unpack_keys(d[10 * len(m):])[np.cumsum(m >> 1 & 1) - 1]
+                                  for d, m in zip(data, marks)])
         train = np.concatenate([m & 1 == 1 for m in marks])
         found = np.log10(state_probabilities(context, third, following, 10 ** (steps / -STEPS), train, weight, gain))
         edges, out = np.cumsum([0, *map(len, marks)]), []
