@@ -147,9 +147,12 @@ def walk_count_propagation(spark: SparkSession, data_dir: str, steps: int = 19)
 
 
 def _one_step(spark, data_dir):
-    _, compact = _unit_graph(spark, data_dir)
-    deg = G.degrees(compact)
-    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), G.in_memory(G.annotate(compact, deg)), len(SEED_ITEMS))
+    """Degrees, and the vertices that one step from the seeds reaches. Only the seeds' own edges carry mass in it, so
+    the scan leaves the others out."""
+    edges = G.unit_edges(_log(spark, data_dir, "item_id", "user_id"))
+    deg = G.degrees(edges)
+    near = G.compact_edges(edges.where(F.col("item_id").isin(*SEED_ITEMS)))
+    q = G.lazy_step(G.seed_vector(deg, list(SEED_ITEMS)), G.in_memory(G.annotate(near, deg)), len(SEED_ITEMS))
     return deg, G.with_score(q)
 
 
