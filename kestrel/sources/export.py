@@ -91,12 +91,14 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
     per_part = per_file.groupBy(key).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
                                          F.sum("size").alias("bytes"))
     jvm = spark.sparkContext._jvm
-    fsys, _ = fs._fs_and_path(spark, root)
+    fsys, path = fs._fs_and_path(spark, root)
+    start = f"{fsys.makeQualified(path).toString()}/{key}="
 
     def folders(inside: str = "") -> set[str]:
-        found = fsys.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{key}=*{inside}")) or []
-        paths = [h.getPath().getParent() if inside else h.getPath() for h in found]
-        return {unquote(p.getName().split("=", 1)[1]) for p in paths}
+        found = fsys.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{key}=*{inside}"))
+        # All paths come in one string, "{a,b}": a call for each would take longer than the listing.
+        paths = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return {unquote(p[:-1].removesuffix(inside)) for p in paths[1:].split(start)[1:]}
 
     unfinished = folders("/_temporary")
     known = spark.createDataFrame([(v, v in unfinished) for v in sorted(folders())], "value string, unfinished boolean")

@@ -95,6 +95,18 @@ def test_partition_audit_counts_rows_and_flags_unfinished(spark):
     assert all(r["files"] >= 1 and r["bytes"] > 0 for r in got.values())
 
 
+def test_partition_audit_lists_folders_in_one_call(spark, monkeypatch):
+    """Keys with signs that paths escape or that part a list, and a number of calls that many folders don't raise."""
+    root, odd = scratch_folder(spark, "audit_names"), ["a,b", "a, {c}", "x=y/z", "é %41", "comma,", None]
+    write_partitioned(spark.createDataFrame([(k, 1) for k in odd + [f"k{i}" for i in range(60)]], "key string, v long"), root, "key")
+    calls, send = [], type(spark._jvm._gateway_client).send_command
+    monkeypatch.setattr(type(spark._jvm._gateway_client), "send_command",
+                        lambda self, command, *args, **more: calls.append("getName" in command) or send(self, command, *args, **more))
+    got = audit_partitions(spark, root, "key").collect()
+    assert {r["key"] for r in got} >= {*odd} and len(got) == 66 and all(r["rows"] == 1 for r in got)
+    assert sum(calls) < 10
+
+
 def test_jdbc_bounds_set_strides_only(spark):
     url = J.derby_url(scratch_folder(spark, "jdbc_test"))
     df = spark.createDataFrame([(k, f"n{k}") for k in range(-5, 3000, 7)], "id long, name string")
