@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import many_folders
 from kestrel.sources import fs
 
 
@@ -40,7 +41,8 @@ def export_search_index(spark: SparkSession, root: str, key: str, prefix: str, c
     starting with ``_`` or ``.`` are skipped by the scan) into
     ``out/index=<prefix>_<value>/``. ``schema`` (data and key columns)
     lets an empty tree be read."""
-    src = (spark.read.schema(schema) if schema is not None else spark.read).parquet(root)
+    with many_folders(spark):
+        src = (spark.read.schema(schema) if schema is not None else spark.read).parquet(root)
     write_bulk_files(src, key, prefix, columns, out, routing)
 
 
@@ -48,13 +50,15 @@ def write_bulk_files(rows: DataFrame, key: str, prefix: str, columns: list[str],
     """Write the rows of each ``key`` as bulk files of index ``<prefix>_<key>``, straight from the tasks that have
     them: rows read from folders of one key each already lie together."""
     index = F.concat(F.lit(f"{prefix}_"), F.col(key).cast("string"))
-    bulk_lines(rows, index, columns, routing).write.partitionBy("index").text(out)
+    with many_folders(rows.sparkSession):
+        bulk_lines(rows, index, columns, routing).write.partitionBy("index").text(out)
 
 
 def read_bulk_summary(spark: SparkSession, out: str) -> DataFrame:
     """Per index: documents, distinct routing values and the sum of the
     documents' ``std_cnt``, read back from written bulk files."""
-    lines = spark.read.text(out)
+    with many_folders(spark):
+        lines = spark.read.text(out)
     if "index" not in lines.columns:
         # An empty export has no index folders to discover.
         lines = lines.withColumn("index", F.lit(None).cast("string"))
@@ -71,7 +75,8 @@ def write_partitioned(df: DataFrame, root: str, key: str):
     """Parquet in ``key=value`` folders. Rows are rebalanced by key first:
     few files per folder, and a hot key is split over several tasks.
     Returns the schema to read the tree back with (key last)."""
-    df.hint("rebalance", key).write.partitionBy(key).parquet(root)
+    with many_folders(df.sparkSession):
+        df.hint("rebalance", key).write.partitionBy(key).parquet(root)
     from pyspark.sql import types as T
     return T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
 
@@ -85,8 +90,9 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
     folders and unfinished writes are found by one glob each.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    scan = reader.parquet(root).select(
-        key, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    with many_folders(spark):
+        tree = reader.parquet(root)
+    scan = tree.select(key, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
     per_file = scan.groupBy(key, "file", "size").agg(F.count(F.lit(1)).alias("rows"))
     per_part = per_file.groupBy(key).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
                                          F.sum("size").alias("bytes"))
