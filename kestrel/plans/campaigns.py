@@ -67,8 +67,9 @@ def export_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load_delivery(second, f"{root}/store", "campaign_id", "batch_no")
     stored = stored_rows(spark, f"{root}/store", rows, "batch_no")
     touched = second.select("campaign_id").distinct()
-    write_bulk_files(stored.join(touched, "campaign_id", "left_semi"), "campaign_id", INDEX_PREFIX, EXPORT_COLUMNS,
-                     f"{root}/bulk", routing="offset")
+    # A campaign's rows lie in a file of each delivery: brought together, they become one bulk file.
+    write_bulk_files(stored.join(touched, "campaign_id", "left_semi").hint("rebalance", "campaign_id"), "campaign_id",
+                     INDEX_PREFIX, EXPORT_COLUMNS, f"{root}/bulk", routing="offset")
     totals = stored.groupBy("campaign_id").agg(F.count("*").alias("rows"), F.count_distinct("batch_no").alias("batches"),
                                                F.sum("std_cnt").alias("cnt_sum"))
     return totals.join(touched.withColumn("refreshed", F.lit(True)), "campaign_id", "left").fillna(False, "refreshed")

@@ -3,6 +3,7 @@
 import pathlib
 
 from kestrel.session import many_folders
+from kestrel.sources.deliveries import load_delivery
 from kestrel.sources.export import export_search_index, read_bulk_summary, write_partitioned
 
 KEYS = 120
@@ -33,6 +34,11 @@ def test_folders_are_shared_out_and_listed_in_few_tasks(spark, tmp_path):
     assert {tuple(r)[1:] for r in summary.collect()} == {(3, 3, 3)} and summary.count() == KEYS
 
 
+def test_deliveries_share_out_their_folders(spark, tmp_path):
+    load_delivery(rows(spark), f"{tmp_path}/store", "key", "batch")
+    assert len(writers(f"{tmp_path}/store/rows")) > 4
+
+
 def test_settings_are_put_back(spark):
     names = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
     before = [spark.conf.get(n, None) for n in names]
