campaign_index_export: bulk files are written without a sort

Symptom: On large campaigns the write of the bulk files spills to disk. 6 million rows in 2,955 campaigns spilled 174 MB (923 MB in memory), and one task held 537 MB.
Evidence: Spark's event log puts all of the spill in that write. To have one folder at a time, Spark sorts the finished lines by index, and those are many times as large as the Parquet files they come from.
Fix: Each file that the export reads has rows of one campaign, so a task meets few indexes. It now keeps up to 32 bulk files open and sends each line straight to its own; only lines after more indexes than that are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1811 -> 1887 s, shuffle 0.31 -> 0.31 GB, spill 0.13 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 8985 -> 8382 s, shuffle 1.85 -> 1.85 GB, spill 0.71 -> 0.00 GB, read 9.39 -> 9.39 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1649 -> 1733 s, shuffle 0.31 -> 0.31 GB, spill 0.13 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -77,16 +77,22 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
 
 
 @contextmanager
-def many_folders(spark: SparkSession):
+def many_folders(spark: SparkSession, open_files: int = 0):
     """Settings for writing or opening a table of very many small folders,
     where each folder costs far more than its bytes.
 
     Shuffled rows stay in all their partitions, so that every core makes its
     share of the folders (merged by size, a few tasks would make them all),
     and a listing takes a few tasks a core, not one for each folder.
+
+    A task that writes keeps up to ``open_files`` files open and sends each
+    row straight to its own; only rows that come after a task has met more
+    folders than that are sorted first, as all rows are by default.
     """
     wanted = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
               "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 4 * spark.sparkContext.defaultParallelism))}
+    if open_files:
+        wanted["spark.sql.maxConcurrentOutputFileWriters"] = str(open_files)
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)

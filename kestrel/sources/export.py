@@ -20,6 +20,8 @@ from kestrel.sources import fs
 
 #: The folder of rows whose key is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: Bulk files that a task writes at the same time: one for each of the small files that a task reads with Spark's usual settings.
+OPEN_FILES = 32
 
 
 def bulk_lines(df: DataFrame, index: F.Column, columns: list[str], routing: str | None = None,
@@ -40,10 +42,13 @@ def export_search_index(spark: SparkSession, root: str, key: str, prefix: str, c
     """Write bulk files for every ``key=value`` folder under ``root`` (folders
     starting with ``_`` or ``.`` are skipped by the scan) into
     ``out/index=<prefix>_<value>/``. ``schema`` (data and key columns)
-    lets an empty tree be read."""
-    with many_folders(spark):
+    lets an empty tree be read.
+
+    Each file holds rows of one key, so a task writes few indexes and needs
+    no sort, which would hold its lines, many times the size of its input."""
+    with many_folders(spark, OPEN_FILES):
         src = (spark.read.schema(schema) if schema is not None else spark.read).parquet(root)
-    write_bulk_files(src, key, prefix, columns, out, routing)
+        write_bulk_files(src, key, prefix, columns, out, routing)
 
 
 def write_bulk_files(rows: DataFrame, key: str, prefix: str, columns: list[str], out: str, routing: str | None = None) -> None:

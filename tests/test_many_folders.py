@@ -3,8 +3,9 @@
 import pathlib
 
 from kestrel.session import many_folders
+from kestrel.sources import export
 from kestrel.sources.deliveries import load_delivery
-from kestrel.sources.export import export_search_index, read_bulk_summary, write_partitioned
+from kestrel.sources.export import export_search_index, read_bulk_summary, write_bulk_files, write_partitioned
 
 KEYS = 120
 
@@ -39,6 +40,31 @@ def test_deliveries_share_out_their_folders(spark, tmp_path):
     assert len(writers(f"{tmp_path}/store/rows")) > 4
 
 
+def test_an_export_does_not_sort_its_lines(spark, tmp_path, monkeypatch):
+    plans, bulk_lines = [], export.bulk_lines
+
+    def explained(*args):
+        """The lines, after a look at how they would be written to a table with the same folders."""
+        lines = bulk_lines(*args)
+        lines.createOrReplaceTempView("lines_to_write")
+        spark.sql(f"CREATE TABLE written_lines (value string, index string) USING text PARTITIONED BY (index) LOCATION '{tmp_path}/table'")
+        plans.append(spark.sql("EXPLAIN INSERT INTO written_lines SELECT value, index FROM lines_to_write").first()[0])
+        spark.sql("DROP TABLE written_lines")
+        return lines
+
+    schema = write_partitioned(rows(spark), f"{tmp_path}/folders", "key")
+    monkeypatch.setattr(export, "bulk_lines", explained)
+    export_search_index(spark, f"{tmp_path}/folders", "key", "made_up", ["key", "std_cnt"], f"{tmp_path}/bulk", "offset", schema)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0], plans[0]
+
+
+def test_more_folders_than_open_files(spark, tmp_path):
+    with many_folders(spark, open_files=2):
+        write_bulk_files(rows(spark).coalesce(1), "key", "made_up", ["key", "std_cnt"], f"{tmp_path}/bulk", "offset")
+    assert len(writers(f"{tmp_path}/bulk")) == 1
+    assert {tuple(r)[1:] for r in read_bulk_summary(spark, f"{tmp_path}/bulk").collect()} == {(3, 3, 3)}
+
+
 def test_settings_are_put_back(spark):
     names = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
     before = [spark.conf.get(n, None) for n in names]
