@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_date
 from kestrel.functions.udfs import means_by_key
-from kestrel.session import scratch_folder
+from kestrel.session import scratch_folder, small_files
 from kestrel.sources.deliveries import load_delivery, stored_rows
 from kestrel.sources.export import export_search_index, read_bulk_summary, write_bulk_files, write_partitioned
 from kestrel.sources.tables import read_table
@@ -67,9 +67,11 @@ def export_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load_delivery(second, f"{root}/store", "campaign_id", "batch_no")
     stored = stored_rows(spark, f"{root}/store", rows, "batch_no")
     touched = second.select("campaign_id").distinct()
-    # A campaign's rows lie in a file of each delivery: brought together, they become one bulk file.
-    write_bulk_files(stored.join(touched, "campaign_id", "left_semi").hint("rebalance", "campaign_id"), "campaign_id",
-                     INDEX_PREFIX, EXPORT_COLUMNS, f"{root}/bulk", routing="offset")
-    totals = stored.groupBy("campaign_id").agg(F.count("*").alias("rows"), F.count_distinct("batch_no").alias("batches"),
-                                               F.sum("std_cnt").alias("cnt_sum"))
+    with small_files(spark):
+        # A campaign's rows lie in a file of each delivery: brought together, they become one bulk file.
+        write_bulk_files(stored.join(touched, "campaign_id", "left_semi").hint("rebalance", "campaign_id"), "campaign_id",
+                         INDEX_PREFIX, EXPORT_COLUMNS, f"{root}/bulk", routing="offset")
+        # Summed up here, while the settings hold.
+        totals = stored.groupBy("campaign_id").agg(F.count("*").alias("rows"), F.count_distinct("batch_no").alias("batches"),
+                                                   F.sum("std_cnt").alias("cnt_sum")).checkpoint()
     return totals.join(touched.withColumn("refreshed", F.lit(True)), "campaign_id", "left").fillna(False, "refreshed")

@@ -2,6 +2,7 @@
 
 import pathlib
 
+from kestrel.plans.campaigns import export_index_refresh
 from kestrel.session import many_folders
 from kestrel.sources import export
 from kestrel.sources.deliveries import load_delivery
@@ -40,6 +41,37 @@ def test_deliveries_share_out_their_folders(spark, tmp_path):
     assert len(writers(f"{tmp_path}/store/rows")) > 4
 
 
+def most_tasks(spark, run):
+    """What ``run`` returns, and the most tasks that one of its stages took, where a task reads 4 MB at most."""
+    sc, name = spark.sparkContext, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4m")
+    sc.setJobGroup(run.__name__, "counts tasks")
+    try:
+        found = run()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(name, before)
+    tracker = sc.statusTracker()
+    infos = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(run.__name__) for s in tracker.getJobInfo(j).stageIds]
+    return found, max(i.numTasks for i in infos if i)
+
+
+def test_a_refresh_reads_many_small_files_in_few_tasks(spark, tmp_path):
+    # Made-up rows: each campaign has a repeated row in the first delivery, every other one a row in both; some lack counts.
+    spark.range(3 * KEYS).selectExpr(
+        f"id % {KEYS} AS campaign_id", "'2024050100' AS std_time", "'a' AS std_brand", "'imp' AS action", "1L AS offset",
+        "IF(id % 3 = 0, NULL, 2L) AS std_cnt", f"IF(id < {2 * KEYS} OR id % 2 = 0, 'b20240401', 'b20240510') AS batch_no") \
+        .write.parquet(f"{tmp_path}/export_rows.parquet")
+
+    def refresh():
+        return export_index_refresh(spark, str(tmp_path)).collect()
+
+    found, tasks = most_tasks(spark, refresh)
+    assert sorted(map(tuple, found)) == [(k, 3, 1 + k % 2, None if k % 3 == 0 else 6, k % 2 == 1) for k in range(KEYS)]
+    assert tasks <= max(32, 4 * spark.sparkContext.defaultParallelism) < KEYS
+
+
 def test_an_export_does_not_sort_its_lines(spark, tmp_path, monkeypatch):
     plans, bulk_lines = [], export.bulk_lines
 
