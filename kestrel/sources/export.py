@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import many_folders
+from kestrel.session import checkpoint_root, many_folders, small_files
 from kestrel.sources import fs
 
 
@@ -92,7 +92,8 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
 
     Every folder has a row, with zeros where it holds no data file. Rows,
     files and sizes come from one scan of the file metadata columns; the
-    folders and unfinished writes are found by one glob each.
+    folders and unfinished writes are found by one glob each. The scan runs
+    at once, and its result is kept as a checkpoint.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     with many_folders(spark):
@@ -101,6 +102,9 @@ def audit_partitions(spark: SparkSession, root: str, key: str, schema=None) -> D
     per_file = scan.groupBy(key, "file", "size").agg(F.count(F.lit(1)).alias("rows"))
     per_part = per_file.groupBy(key).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
                                          F.sum("size").alias("bytes"))
+    checkpoint_root(spark)  # names the folder for checkpoints if nothing has yet
+    with small_files(spark):
+        per_part = per_part.checkpoint()
     jvm = spark.sparkContext._jvm
     fsys, path = fs._fs_and_path(spark, root)
     start = f"{fsys.makeQualified(path).toString()}/{key}="

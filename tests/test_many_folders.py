@@ -6,7 +6,7 @@ from kestrel.plans.campaigns import export_index_refresh
 from kestrel.session import many_folders
 from kestrel.sources import export
 from kestrel.sources.deliveries import load_delivery
-from kestrel.sources.export import export_search_index, read_bulk_summary, write_bulk_files, write_partitioned
+from kestrel.sources.export import audit_partitions, export_search_index, read_bulk_summary, write_bulk_files, write_partitioned
 
 KEYS = 120
 
@@ -72,6 +72,18 @@ def test_a_refresh_reads_many_small_files_in_few_tasks(spark, tmp_path):
     assert tasks <= max(32, 4 * spark.sparkContext.defaultParallelism) < KEYS
 
 
+def test_an_audit_reads_many_small_files_in_few_tasks(spark, tmp_path):
+    schema = write_partitioned(rows(spark), f"{tmp_path}/folders", "key")
+
+    def audit():
+        return audit_partitions(spark, f"{tmp_path}/folders", "key", schema).collect()
+
+    found, tasks = most_tasks(spark, audit)
+    sizes = {k: sum(f.stat().st_size for f in pathlib.Path(tmp_path, "folders", f"key={k}").glob("part-*")) for k in range(KEYS)}
+    assert sorted(map(tuple, found)) == [(k, 3, 1, sizes[k], False) for k in range(KEYS)]
+    assert tasks <= max(32, 4 * spark.sparkContext.defaultParallelism) < KEYS
+
+
 def test_an_export_does_not_sort_its_lines(spark, tmp_path, monkeypatch):
     plans, bulk_lines = [], export.bulk_lines
 
